@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.sources.schemas import TABLES
@@ -22,3 +23,25 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Append to the Parquet table at ``path`` the rows whose ``key`` it does not hold yet; return the table.
+
+    Incoming rows are first reduced to one per key, then anti-joined with the keys already
+    stored, so running the same load again (after a failure or on purpose) adds nothing. The
+    stored keys are a narrow projection of the table, so only key columns are read for the check.
+    """
+    incoming = rows.dropDuplicates(key)
+    stored = _existing(spark, path, rows.schema)
+    if stored is not None:
+        incoming = incoming.join(stored.select(*key).distinct(), key, "left_anti")
+    incoming.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
