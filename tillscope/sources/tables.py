@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +22,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None):
     """The same table as a file stream: new files in the folder become new micro-batches."""
     reader = spark.readStream.schema(TABLES[name])
+    path = table_path(tables_dir, name)
+    if os.path.isfile(path):
+        # A table stored as one file: stream its folder, restricted to that file name.
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(path)
 
 
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
