@@ -96,3 +96,35 @@ def test_stream_load_metrics_counts_exact_and_percentiles_in_rank(spark, scratch
             exact = max(1, math.ceil(p * n - 1e-9))
             slack = max(1, int(0.01 * n))
             assert any(abs(i + 1 - exact) <= slack for i, x in enumerate(values) if x == v)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_call_log_matches_batch_and_restarts_cleanly(spark, scratch, scale):
+    d = tables_dir(scale)
+    folder = os.path.join(scratch, "calls")
+    want = duck(trace_jobs.CALL_ENERGY_LOG_SQL, d)
+    assert_same_rows(jobs.stream_call_log(spark, d, folder), want, ["id_tool"])
+    assert_same_rows(jobs.stream_call_log(spark, d, folder), want, ["id_tool"])
+
+
+def test_late_samples_reach_their_call(spark, scratch):
+    from tillscope.sources.schemas import CALL_SAMPLES, EMISSIONS, REQUEST_LOG, TOOL_CALLS
+    src = os.path.join(scratch, "src")
+    t = dt.datetime(2026, 1, 1, 10)
+    spark.createDataFrame([("c1", "r1", None, 1, "analyzing_data", t, 2.0)], TOOL_CALLS).write.parquet(
+        os.path.join(src, "tool_calls.parquet", "p=1"))
+    spark.createDataFrame([], EMISSIONS).write.parquet(os.path.join(src, "emissions.parquet", "p=1"))
+    spark.createDataFrame([], REQUEST_LOG).write.parquet(os.path.join(src, "request_log.parquet"))
+    spark.createDataFrame([("c1", 1, t, 10.0, 20.0, None)], CALL_SAMPLES).write.parquet(
+        os.path.join(src, "call_samples.parquet", "p=1"))
+    folder = os.path.join(scratch, "run")
+    first = jobs.stream_call_log(spark, src, folder).first()
+    assert first.cpu_utilization == 10.0 and first.total_energy is None
+    spark.createDataFrame([("c1", 2, t, 30.0, float("nan"), 40.0)], CALL_SAMPLES).write.parquet(
+        os.path.join(src, "call_samples.parquet", "p=2"))
+    spark.createDataFrame([("emissions_r1_c1.csv", 1, t, 1.5, 0.1, 0.1, 1.0, 2.0, 3.0, 6.0)], EMISSIONS).write.parquet(
+        os.path.join(src, "emissions.parquet", "p=2"))
+    rows = jobs.stream_call_log(spark, src, folder).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.cpu_utilization, r.gpu_utilization, r.execution_time, r.total_energy) == (20.0, 30.0, 1.5, 6.0)

@@ -8,6 +8,7 @@ counts reach the Spark driver; every result stays a distributed DataFrame.
 
 from __future__ import annotations
 
+import logging
 import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -153,9 +154,19 @@ def run_candidate(spark: SparkSession, sql: str) -> tuple[str, int | None]:
 
 
 def run_candidates(spark: SparkSession, sqls: list[str], parallelism: int = 8) -> DataFrame:
-    """Status and row count of each distinct SQL text, running candidates concurrently."""
+    """Status and row count of each distinct SQL text, running candidates concurrently.
+
+    Failing candidates are an expected outcome here, so PySpark's error log of the failing
+    SQL text is kept quiet while they run; the failure is reported as the 'error' status.
+    """
     unique = sorted(set(sqls))
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(lambda s: run_candidate(spark, s), unique))
+    context_log = logging.getLogger("SQLQueryContextLogger")
+    level = context_log.level
+    context_log.setLevel(logging.CRITICAL)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(lambda s: run_candidate(spark, s), unique))
+    finally:
+        context_log.setLevel(level)
     rows = [(s, status, n) for s, (status, n) in zip(unique, results)]
     return spark.createDataFrame(rows, STATUS_SCHEMA)

@@ -47,6 +47,12 @@ def stream_load_metrics(spark: SparkSession, tables_dir: str, folder: str | None
                                     os.path.join(folder, "checkpoint"))
 
 
+def stream_call_log(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The per-call energy log built from streams of calls, tracker rows and samples."""
+    folder = folder or run_folder(spark, "stream_call_log")
+    return jobs.stream_call_log(spark, tables_dir, folder)
+
+
 # --- DuckDB statements of the same results -------------------------------------------------
 
 SALES_INGEST_MERGE_SQL = """

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tillscope.operators import ingest, traces
-from tillscope.sources.tables import append_new_keys, read_stream
+from tillscope.operators import ingest, telemetry, traces
+from tillscope.sources.schemas import TABLES
+from tillscope.sources.tables import append_new_keys, read_stream, read_table
 
 # Width of the live load-test windows, in ms of request end time.
 WINDOW_MS = 10_000
@@ -113,3 +115,44 @@ def final_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     cols = ["requests", "errors", "mean_ms", "p90_ms", "p95_ms", "p99_ms"]
     last = updates.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_w"))
     return last.select(*key, *[F.col(f"_w.{c}").alias(c) for c in cols])
+
+
+# Streams of the per-call log; the request log is a static table.
+CALL_LOG_STREAMS = ("tool_calls", "emissions", "call_samples")
+
+
+def land_stream(spark: SparkSession, tables_dir: str, name: str, folder: str, trigger: dict | None = None) -> str:
+    """Copy a table's arriving rows into ``folder/<name>``, one sub-folder per micro-batch.
+
+    A replayed batch overwrites its own sub-folder, so the landed copy never holds a batch twice.
+    """
+    target = os.path.join(folder, name)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
+
+    _run(read_stream(spark, tables_dir, name).writeStream.foreachBatch(land),
+         os.path.join(folder, "_checkpoints", name), trigger)
+    return target
+
+
+def stream_call_log(spark: SparkSession, tables_dir: str, folder: str, trigger: dict | None = None) -> DataFrame:
+    """Per-call energy and utilization log from streams of calls, tracker rows and samples.
+
+    Each stream lands its rows (checkpointed, one folder per batch, so a failing batch is retried
+    on its own without holding up the others). The log is then rebuilt from everything landed,
+    one row per call, so a tracker row or sample that arrives after its call still reaches it.
+    """
+    landed = {n: land_stream(spark, tables_dir, n, os.path.join(folder, "landed"), trigger) for n in CALL_LOG_STREAMS}
+
+    def read(name: str) -> DataFrame:
+        try:
+            return spark.read.schema(TABLES[name]).option("recursiveFileLookup", "true").parquet(landed[name])
+        except AnalysisException:  # nothing has arrived yet
+            return spark.createDataFrame([], TABLES[name])
+
+    log = telemetry.call_energy_log(read("tool_calls").dropDuplicates(["call_id"]), read("emissions"),
+                                    read("call_samples"), read_table(spark, tables_dir, "request_log"))
+    out = os.path.join(folder, "log")
+    log.write.mode("overwrite").parquet(out)
+    return spark.read.schema(log.schema).parquet(out)
