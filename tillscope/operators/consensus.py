@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 DEFAULT_MAX_DISTINCT = 1000
 DEFAULT_MAX_ROWS = 5_000_000
@@ -28,7 +28,8 @@ _FORBIDDEN = re.compile(r"\b(reflect|java_method|try_reflect)\s*\(", re.IGNORECA
 
 STATUS_SCHEMA = StructType([
     StructField("sql", StringType(), False), StructField("status", StringType(), False),
-    StructField("rows", LongType(), True),
+    StructField("rows", LongType(), True), StructField("path", StringType(), True),
+    StructField("columns", ArrayType(StringType()), True),
 ])
 
 
@@ -101,31 +102,48 @@ class MergeStep:
 
 
 def consensus_merge(frames: list[DataFrame], max_distinct: int = DEFAULT_MAX_DISTINCT,
-                    max_rows: int = DEFAULT_MAX_ROWS) -> tuple[DataFrame | None, list[MergeStep]]:
+                    max_rows: int = DEFAULT_MAX_ROWS,
+                    row_counts: list[int] | None = None) -> tuple[DataFrame | None, list[MergeStep]]:
     """Fold candidate results with natural joins, in candidate order, under two guards.
 
     A candidate is skipped when it shares no column with the current result, when a shared
     column has more than ``max_distinct`` distinct values on either side, or when the join would
     have ``max_rows`` rows or more. An empty join is accepted. No candidates gives ``None``.
+
+    ``row_counts`` (the frames' row counts, when known) settle most guards without a job: a side
+    of at most ``max_distinct`` rows cannot hold more distinct values, and a product of row
+    counts below ``max_rows`` bounds the join. Only undecided guards run their aggregation, so
+    the decisions are the same as with every count computed.
     """
     if not frames:
         return None, []
-    current, steps = frames[0], [MergeStep(0, "start")]
+    bounds = list(row_counts) if row_counts is not None else [None] * len(frames)
+    current, current_bound, steps = frames[0], bounds[0], [MergeStep(0, "start")]
     for i, frame in enumerate(frames[1:], start=1):
         shared = [c for c in current.columns if c in frame.columns]
         if not shared:
             steps.append(MergeStep(i, "no_shared_column"))
             continue
-        left_counts, right_counts = distinct_counts(current, shared), distinct_counts(frame, shared)
-        if any(v > max_distinct for v in list(left_counts.values()) + list(right_counts.values())):
+        too_many = False
+        for side, bound in ((current, current_bound), (frame, bounds[i])):
+            if bound is not None and bound <= max_distinct:
+                continue
+            if any(v > max_distinct for v in distinct_counts(side, shared).values()):
+                too_many = True
+                break
+        if too_many:
             steps.append(MergeStep(i, "too_many_distinct"))
             continue
-        size = join_size(current, frame, shared)
-        if size >= max_rows:
-            steps.append(MergeStep(i, "join_too_large", size))
-            continue
+        if current_bound is not None and bounds[i] is not None and current_bound * bounds[i] < max_rows:
+            size, exact = current_bound * bounds[i], False
+        else:
+            size, exact = join_size(current, frame, shared), True
+            if size >= max_rows:
+                steps.append(MergeStep(i, "join_too_large", size))
+                continue
         current = _join_pair(current, frame)
-        steps.append(MergeStep(i, "merged", size))
+        current_bound = size
+        steps.append(MergeStep(i, "merged", size if exact else None))
     return current, steps
 
 
@@ -134,39 +152,57 @@ def wrap_candidate(sql: str) -> str:
     return f"SELECT * FROM (\n{sql}\n) AS candidate"
 
 
-def run_candidate(spark: SparkSession, sql: str) -> tuple[str, int | None]:
-    """Run one candidate against the registered views: ('ok' | 'empty' | 'error', row count).
+def run_candidate(spark: SparkSession, sql: str, out_dir: str | None = None) -> tuple[str, int | None, list | None]:
+    """Run one candidate against the registered views: ('ok' | 'empty' | 'error', rows, columns).
 
-    Every column of every row is evaluated (rendered to JSON and measured), so run-time errors
-    in any column surface here, as they would when the result is used. Statements other than a
-    query fail to parse inside the subquery and are never executed.
+    Every column of every row is evaluated, so run-time errors in any column surface here, as
+    they would when the result is used. With ``out_dir`` the result is written there once, its
+    columns stored by position (``c0``, ``c1``, ...) so that any result name is a valid Parquet
+    name; ``read_result`` gives it back under its own names. Without it each row is rendered to
+    JSON and measured. Statements other than a query fail to parse inside the subquery and are
+    never executed.
     """
     if _FORBIDDEN.search(sql):
-        return "error", None
+        return "error", None, None
     try:
         df = spark.sql(wrap_candidate(sql))
-        row = (df.selectExpr("length(to_json(struct(*))) AS _w")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("_w").alias("w")).first())
-        n = int(row["n"])
+        columns = list(df.columns)
+        if out_dir is None:
+            row = (df.selectExpr("length(to_json(struct(*))) AS _w")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("_w").alias("w")).first())
+            n = int(row["n"])
+        else:
+            df.toDF(*[f"c{i}" for i in range(len(columns))]).write.mode("overwrite").parquet(out_dir)
+            n = spark.read.parquet(out_dir).count()
     except (PySparkException, Exception):
-        return "error", None
-    return ("ok" if n > 0 else "empty"), n
+        return "error", None, None
+    return ("ok" if n > 0 else "empty"), n, columns
+
+
+def read_result(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A candidate result written by ``run_candidate``, under its own column names."""
+    return spark.read.parquet(path).toDF(*columns)
 
 
-def run_candidates(spark: SparkSession, sqls: list[str], parallelism: int = 8) -> DataFrame:
-    """Status and row count of each distinct SQL text, running candidates concurrently.
+def run_candidates(spark: SparkSession, sqls: list[str], parallelism: int = 8,
+                   out_dir: str | None = None) -> DataFrame:
+    """Status, row count and (with ``out_dir``) stored result of each distinct SQL text.
 
+    Candidates run concurrently. With ``out_dir`` every result is written once under it (one
+    folder per distinct text) and ``path`` and ``columns`` say where and under which names.
     Failing candidates are an expected outcome here, so PySpark's error log of the failing
     SQL text is kept quiet while they run; the failure is reported as the 'error' status.
     """
     unique = sorted(set(sqls))
+    paths = [None if out_dir is None else f"{out_dir}/{i}" for i in range(len(unique))]
     context_log = logging.getLogger("SQLQueryContextLogger")
     level = context_log.level
     context_log.setLevel(logging.CRITICAL)
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(lambda s: run_candidate(spark, s), unique))
+            results = list(pool.map(lambda a: run_candidate(spark, *a), zip(unique, paths)))
     finally:
         context_log.setLevel(level)
-    rows = [(s, status, n) for s, (status, n) in zip(unique, results)]
+    rows = [(s, status, n, p if status != "error" else None, cols)
+            for s, p, (status, n, cols) in zip(unique, paths, results)]
     return spark.createDataFrame(rows, STATUS_SCHEMA)

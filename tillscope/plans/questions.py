@@ -5,7 +5,8 @@ every distinct candidate text is run once by Spark against the current sales lin
 first written once as a table in the shared folder (so each candidate scans a pruned,
 de-duplicated table instead of redoing the de-duplication). Candidates run concurrently from a
 thread pool; only SQL texts, statuses and counts pass through the Spark driver, and each
-candidate's result stays a distributed DataFrame.
+candidate's result is written once to the shared folder, so the merges read those (small)
+tables instead of running the candidates again.
 
 Per-run merging is a fold over that run's successful candidates in generation order, with the
 distinct-value and join-size guards of ``tillscope.operators.consensus``; each guard is a
@@ -69,7 +70,7 @@ def candidate_sql(spans: DataFrame) -> DataFrame:
 def _statuses(spark: SparkSession, candidates: DataFrame) -> DataFrame:
     names_table = F.lower(F.col("sql")).contains(SALES_VIEW)
     texts = [r.sql for r in candidates.where(names_table).select("sql").distinct().collect()]
-    return consensus.run_candidates(spark, texts, PARALLELISM)
+    return consensus.run_candidates(spark, texts, PARALLELISM, run_folder(spark, "candidate_results"))
 
 
 def candidate_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def candidate_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     no_table = F.col("sql").isNull() | ~F.lower(F.col("sql")).contains(SALES_VIEW)
     return out.select("span_id", "agentrun_id", "start_time", "call_id", "sql",
                       F.when(no_table, F.lit("no_table")).otherwise(F.col("status")).alias("status"),
-                      F.when(~no_table, F.col("rows")).alias("rows"))
+                      F.when(~no_table, F.col("rows")).alias("rows"), "path", "columns")
 
 
 def candidate_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,14 +105,15 @@ def candidate_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _run_merges(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame | None, list]]:
     st = candidate_statuses(spark, tables_dir).where(F.col("status") == "ok")
     per_run = (st.groupBy("agentrun_id")
-               .agg(F.array_sort(F.collect_list(F.struct("start_time", "span_id", "sql"))).alias("c"))
-               .select("agentrun_id", F.col("c").getField("sql").alias("sqls")))
-    runs = [(r.agentrun_id, list(r.sqls)) for r in per_run.collect()]
+               .agg(F.array_sort(F.collect_list(F.struct("start_time", "span_id", "path", "columns", "rows")))
+                    .alias("c"))
+               .select("agentrun_id", F.col("c").alias("results")))
+    runs = [(r.agentrun_id, [(c.path, list(c.columns), c.rows) for c in r.results]) for r in per_run.collect()]
 
     def merge(run):
-        run_id, sqls = run
-        frames = [spark.sql(consensus.wrap_candidate(s)) for s in sqls]
-        merged, steps = consensus.consensus_merge(frames)
+        run_id, results = run
+        frames = [consensus.read_result(spark, path, columns) for path, columns, _ in results]
+        merged, steps = consensus.consensus_merge(frames, row_counts=[n for _, _, n in results])
         return run_id, merged, steps
 
     with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
