@@ -63,3 +63,19 @@ def test_run_merge_joins_on_shared_columns(spark, scratch):
     ctx = jobs.result_context(spark, d).first()
     assert ctx.context.splitlines()[0] == "store_number,units,lines" and ctx.shown_rows == 2
     assert sorted(ctx.context.splitlines()[1:]) == ["1,3,1", "2,1,1"]
+
+
+def test_guard_bounds_give_the_same_decisions(spark):
+    from tillscope.operators import consensus
+    big = spark.range(1500).selectExpr("id AS k", "id * 2 AS v")          # 1,500 distinct keys
+    small = spark.range(10).selectExpr("id AS k", "id AS w")
+    other = spark.range(5).selectExpr("id AS z")                           # shares nothing
+    wide = spark.range(40).selectExpr("id % 4 AS k", "id AS u")            # join of 10 x 40 rows
+    frames = [small, big, other, wide]
+    counts = [f.count() for f in frames]
+    plain = consensus.consensus_merge(frames, max_rows=30)
+    bounded = consensus.consensus_merge(frames, max_rows=30, row_counts=counts)
+    assert [s.action for s in plain[1]] == [s.action for s in bounded[1]] == [
+        "start", "too_many_distinct", "no_shared_column", "join_too_large"]
+    loose = consensus.consensus_merge(frames, max_rows=1000, row_counts=counts)
+    assert [s.action for s in loose[1]][-1] == "merged" and loose[0].count() == 40
