@@ -107,7 +107,8 @@ def _rail_pattern(*alternatives: str) -> str:
     return "(" + "|".join(sorted(alternatives, key=len, reverse=True)) + ")"
 
 
-def _parse_for(tool: str, text: Column) -> Column:
+def rail_label(tool: str, text: Column) -> Column:
+    """The rail a judge reply names for ``tool`` by the fixed rule, or NULL when none can be told."""
     pos, neg = RAILS[tool]
     label_line = rf"(?im)^{_HSPACE}label:{_HSPACE}{_rail_pattern(pos, neg)}{_HSPACE}$"
     found = F.regexp_extract_all(text, F.lit(label_line), 1)
@@ -127,7 +128,7 @@ def judge_label_parse(evals: DataFrame) -> DataFrame:
     text = F.col("explanation")
     parsed = None
     for tool in RAILS:
-        branch = _parse_for(tool, text)
+        branch = rail_label(tool, text)
         parsed = (F.when(F.col("tool_name") == tool, branch) if parsed is None
                   else parsed.when(F.col("tool_name") == tool, branch))
     parsed = F.coalesce(parsed, F.lit(NOT_PARSABLE))
