@@ -103,3 +103,14 @@ def test_utilization_parses_commas_and_absent_gpu(spark):
     got = {(r.test_run, r.line_no): (r.cpu, r.gpu1, r.gpu2) for r in timeseries.utilization_scan(util).collect()}
     assert got == {(1, 1): (37.5, None, 0.0), (1, 2): (40.0, 1.5, 0.0), (2, 1): (1.0, 2.0, None),
                    (2, 2): (1.0, 2.0, 7.25)}
+
+
+def test_capacity_report_names_incomplete_tests(spark, caplog):
+    from tillscope.sources.schemas import CLOCK_SERIES, HOST_UTILIZATION
+    threads = spark.createDataFrame([(1, "2_1", 1, "10:00:00,0", "t", 2.0), (2, "2_1", 1, "10:00:00,0", "t", 2.0)],
+                                    CLOCK_SERIES)
+    responses = spark.createDataFrame([(1, "2_1", 1, "10:00:00,0", "r", 900.0)], CLOCK_SERIES)
+    util = spark.createDataFrame([(1, "2_1", 1, "10:00:00,0", "1", "2", None)], HOST_UTILIZATION)
+    with caplog.at_level("WARNING"):
+        ids = jobs.report_incomplete(capacity.complete_scenarios(threads, responses, util))
+    assert ids == [2] and "1 load tests lack a series" in caplog.text

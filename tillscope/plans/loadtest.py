@@ -6,12 +6,17 @@ job covers all tests at once; the test id is a grouping key, never a loop on the
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.operators import capacity, loadtest, timeseries
 from tillscope.session import run_folder
 from tillscope.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
@@ -68,11 +73,24 @@ def interval_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capacity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measured throughput and response time at peak load beside the queueing-network bounds.
 
-    Tests that lack one of the three series simply have no interval demand and no row; use
-    ``complete_scenarios`` to list them.
+    Tests that lack one of the three series have no interval demand and no row; they are named
+    in a warning (one small row per test is gathered for it) instead of failing the report.
     """
-    return capacity.capacity_report(_t(spark, tables_dir, "active_threads"), _t(spark, tables_dir, "response_times"),
-                                    _t(spark, tables_dir, "host_utilization"), _t(spark, tables_dir, "request_log"))
+    threads, responses, util = (_t(spark, tables_dir, n) for n in ("active_threads", "response_times",
+                                                                   "host_utilization"))
+    report_incomplete(capacity.complete_scenarios(threads, responses, util))
+    return capacity.capacity_report(threads, responses, util, _t(spark, tables_dir, "request_log"))
+
+
+def report_incomplete(flags: DataFrame, shown: int = 20) -> list[int]:
+    """Log the tests without all three series (up to ``shown`` ids, and how many in all)."""
+    missing = flags.where(~F.col("complete"))
+    n = missing.count()
+    ids = [r.test_run for r in missing.orderBy("test_run").limit(shown).collect()] if n else []
+    if n:
+        log.warning("%d load tests lack a series needed for the capacity report and are left out: %s%s",
+                    n, ", ".join(map(str, ids)), " ..." if n > shown else "")
+    return ids
 
 
 def asymptotic_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
