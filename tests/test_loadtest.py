@@ -26,6 +26,7 @@ CASES = [
     ("minute_utilization", ["scenario", "minute"]),
     ("request_log_ingest", None),
     ("request_report", ["test_run", "label"]),
+    ("request_errors", ["test_run", "label", "responseCode", "responseMessage"]),
     ("load_over_time", ["test_run", "label", "series", "bucket_ms"]),
     ("mean_response_time", ["test_run"]),
 ]

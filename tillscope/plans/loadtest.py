@@ -127,6 +127,10 @@ def request_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loadtest.request_report(_t(spark, tables_dir, "request_log"))
 
 
+def request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loadtest.request_errors(_t(spark, tables_dir, "request_log"))
+
+
 def request_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loadtest.request_percentiles_approx(_t(spark, tables_dir, "request_log"))
 
@@ -300,3 +304,11 @@ SELECT test_run, CAST(split_part(MIN(scenario), '_', 1) AS INTEGER) AS users,
        CAST(split_part(MIN(scenario), '_', 2) AS INTEGER) AS nodes, COUNT(*) AS requests,
        AVG(elapsed) / 1000 AS avg_response_s
 FROM {_REQ} WHERE label = 'ask_agent' GROUP BY test_run"""
+
+REQUEST_ERRORS_SQL = f"""
+WITH r AS {_REQ},
+t AS (SELECT test_run, label, COUNT(*) AS n FROM r GROUP BY 1, 2)
+SELECT r.test_run, r.label, r.responseCode, r.responseMessage, COUNT(*) AS errors,
+       COUNT(*) FILTER (WHERE r.elapsed >= 1800000) AS timeouts, 100.0 * COUNT(*) / MIN(t.n) AS pct_of_requests
+FROM r JOIN t USING (test_run, label) WHERE NOT r.success
+GROUP BY r.test_run, r.label, r.responseCode, r.responseMessage"""
