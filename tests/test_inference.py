@@ -60,3 +60,29 @@ def test_judge_classify_and_fuse(spark):
 
     fused = inference.fuse_analyses(spans, fuser).first()
     assert fused.analyses == 2 and fused.summary == "revenue rose  \n---\nstores differ"
+
+
+def test_stream_eval_log_judges_once_per_call(spark, scratch):
+    import os
+    import shutil
+
+    from conftest import tables_dir
+
+    from tillscope.streaming import jobs as streams
+
+    src = os.path.join(scratch, "tables")
+    os.makedirs(src)
+    for name in ("agent_spans", "tool_calls", "emissions", "call_samples", "request_log"):
+        shutil.copy(os.path.join(tables_dir("sf0.01"), f"{name}.parquet"), src)
+
+    def judge(prompt):  # stand-in judge made up for the test
+        return "label: correct" if "SELECT" in prompt else "label: incorrect"
+
+    folder = os.path.join(scratch, "run")
+    log = streams.stream_eval_log(spark, src, folder, judge)
+    rows = log.collect()
+    ids = [r.id_tool for r in rows]
+    assert rows and len(ids) == len(set(ids)) and log.columns[:3] == ["tool_name", "id", "id_tool"]
+    assert {r.label for r in rows} <= {"correct", "incorrect", "clear", "unclear", "runnable", "not_runnable",
+                                       "NOT_PARSABLE"}
+    assert streams.stream_eval_log(spark, src, folder, judge).count() == len(rows)

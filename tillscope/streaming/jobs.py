@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tillscope.operators import ingest, telemetry, traces
+from tillscope.operators import inference, ingest, telemetry, traces
 from tillscope.sources.schemas import TABLES
 from tillscope.sources.tables import append_new_keys, read_stream, read_table
 
@@ -156,3 +156,38 @@ def stream_call_log(spark: SparkSession, tables_dir: str, folder: str, trigger:
     out = os.path.join(folder, "log")
     log.write.mode("overwrite").parquet(out)
     return spark.read.schema(log.schema).parquet(out)
+
+
+def stream_eval_log(spark: SparkSession, tables_dir: str, folder: str, judge, trigger: dict | None = None) -> DataFrame:
+    """Judge arriving spans with ``judge`` (a caller-supplied model) and append the 14-column evaluation log.
+
+    Each micro-batch of exported spans is reduced to new spans with a non-empty input and reply
+    (empty ones are skipped), judged, linked to its call through the ``call_id`` attribute and
+    joined to the call's energy and utilization row; the log gains one row per call, the verdict
+    of the call's latest judged span. Appends are keyed on the call id, so a replayed batch or
+    a restart adds nothing, and a batch whose judge calls fail records the error text instead
+    of stopping the stream.
+    """
+    spans = read_stream(spark, tables_dir, "agent_spans")
+    table = os.path.join(folder, "eval_log")
+    calls = telemetry.call_energy_log(*[read_table(spark, tables_dir, n)
+                                        for n in ("tool_calls", "emissions", "call_samples", "request_log")])
+
+    def judge_batch(batch: DataFrame, batch_id: int) -> None:
+        usable = (batch.where((F.length(F.trim(F.coalesce("input", F.lit("")))) > 0)
+                              & (F.length(F.trim(F.coalesce("output", F.lit("")))) > 0))
+                  .withColumn("id_tool", F.col("attributes").getItem("call_id"))
+                  .where(F.col("id_tool").isNotNull()))
+        links = traces.unique_spans(usable).select("span_id", "id_tool", "start_time")
+        verdicts = (inference.judge_classify(usable, judge).join(links, "span_id")
+                    .groupBy("id_tool").agg(F.max_by(F.struct("score", "label"),
+                                                     F.struct("start_time", "span_id")).alias("_v")))
+        rows = calls.join(verdicts, "id_tool").select(
+            *[F.col(f"_v.{c}").alias(c) if c in ("score", "label") else F.col(c) for c in telemetry.LOG_COLUMNS])
+        append_new_keys(batch.sparkSession, rows, table, ["id_tool"])
+
+    _run(spans.writeStream.foreachBatch(judge_batch), os.path.join(folder, "checkpoint"), trigger)
+    try:
+        return spark.read.parquet(table)
+    except AnalysisException:  # no span has been judged yet
+        return None
