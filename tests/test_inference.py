@@ -16,9 +16,9 @@ def test_batch_generate_fills_template_and_reports_errors(spark):
 
     prompts = spark.createDataFrame([(1, "revenue by store"), (2, "boom"), (3, None)], PROMPTS)
     out = {r.prompt_id: r for r in inference.batch_generate(prompts, "Q: %s", ["prompt"], model).collect()}
-    assert out[1].prompt == "Q: revenue by store" and out[1].reply == "Q: REVENUE BY STORE" and out[1].error is None
+    assert out[1].request == "Q: revenue by store" and out[1].reply == "Q: REVENUE BY STORE" and out[1].error is None
     assert out[2].reply is None and out[2].error.startswith("ValueError")
-    assert out[3].prompt == "Q: " and out[3].duration_s >= 0
+    assert out[3].request == "Q: " and out[3].duration_s >= 0
 
 
 def test_batch_generate_uses_a_batch_call_when_offered(spark):
@@ -86,3 +86,37 @@ def test_stream_eval_log_judges_once_per_call(spark, scratch):
     assert {r.label for r in rows} <= {"correct", "incorrect", "clear", "unclear", "runnable", "not_runnable",
                                        "NOT_PARSABLE"}
     assert streams.stream_eval_log(spark, src, folder, judge).count() == len(rows)
+
+
+def test_questions_answered_end_to_end(spark):
+    from decimal import Decimal
+
+    from tillscope.plans import answers
+    from tillscope.sources.schemas import RETAIL_SALES
+
+    t = dt.datetime(2025, 3, 1, 9)
+    sales = spark.createDataFrame([
+        (1, 1, t, 1, "SK000001", "BEV", None, 2, Decimal("1.00"), Decimal("0.00"), Decimal("2.00"), False, t),
+        (2, 2, t, 2, "SK000002", "SNK", None, 1, Decimal("1.00"), Decimal("0.00"), Decimal("1.00"), False, t)],
+        RETAIL_SALES)
+    prompts = spark.createDataFrame([(1, "Units by store?"), (2, "   "), (3, None)], PROMPTS)
+
+    def model(prompt):  # stand-in model made up for the test, one reply kind per stage
+        if prompt.startswith("Write one SQL"):
+            odd = any(f"variation {v}." in prompt for v in (1, 3, 5))
+            return ("```sql\nSELECT store_number, SUM(qty) AS units FROM retail_sales GROUP BY store_number;\n```"
+                    if odd else "SELECT store_number, COUNT(*) AS lines FROM retail_sales GROUP BY store_number")
+        if prompt.startswith("Analyze"):
+            return "Store 1 sells more."
+        if prompt.startswith("Merge"):
+            return "  Store 1 Leads  "
+        return "chart_type: bar\nx_axis: store_number\ny_axis: units\ntitle: Units by store"
+
+    out = answers.answer_questions(spark, prompts, sales, model, fanout=3).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.prompt_id, r.candidates, r.ok_candidates, r.merged_rows) == (1, 3, 3, 2)
+    assert r.context.splitlines()[0] == "store_number,units,lines"
+    assert r.summary == "store 1 leads"
+    assert (r.chart_type, r.x_axis, r.y_axis, r.title, r.fallback) == ("bar", "store_number", "units",
+                                                                      "Units by store", False)

@@ -69,13 +69,13 @@ def generate(model: Model) -> Callable[[Column], Column]:
 
 
 def batch_generate(df: DataFrame, template: str, columns: list[str], model: Model) -> DataFrame:
-    """Every row with ``prompt`` (``template`` filled by ``columns`` via ``%s``) and the model's reply.
+    """Every row with ``request`` (``template`` filled by ``columns`` via ``%s``) and the model's reply.
 
-    Adds ``prompt``, ``reply``, ``duration_s`` (seconds of the call) and ``error`` (NULL on success).
+    Adds ``request``, ``reply``, ``duration_s`` (seconds of the call) and ``error`` (NULL on success).
     """
-    prompt = F.format_string(template, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
-    out = df.withColumn("prompt", prompt).withColumn("_r", generate(model)(F.col("prompt")))
-    return out.select(*df.columns, "prompt", "_r.reply", "_r.duration_s", "_r.error")
+    request = F.format_string(template, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
+    out = df.withColumn("request", request).withColumn("_r", generate(model)(F.col("request")))
+    return out.select(*[c for c in df.columns if c != "request"], "request", "_r.reply", "_r.duration_s", "_r.error")
 
 
 def _rails_text(tool: Column) -> Column:

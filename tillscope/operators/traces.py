@@ -230,25 +230,31 @@ DEFAULT_CHART = ("line", "date", "value")
 CHART_KEYS = ("chart_type", "x_axis", "y_axis", "title")
 
 
-def chart_config_extract(spans: DataFrame) -> DataFrame:
-    """Chart type, axes and title from each chart-config reply; a default line chart when a key is missing."""
-    uniq = unique_spans(spans)
-    goals = uniq.where(F.col("name") == "agent_run").groupBy("agentrun_id").agg(F.first("input").alias("_goal"))
-    rows = uniq.where(F.col("name") == "chart_config").select("span_id", "agentrun_id", "output")
-    lines = F.filter(F.split(F.col("output"), r"\r\n|\r|\n"), lambda s: F.instr(s, ":") > 0)
-    # Key: text before the first colon, trimmed and lower-cased; value: the rest, trimmed.
+def chart_fields(reply: Column, goal: Column) -> list[Column]:
+    """Columns chart_type, x_axis, y_axis, title and fallback parsed from a chart-config reply.
+
+    Lines with a colon give key (text before the first colon, trimmed, lower-cased) and value
+    (the rest, trimmed); later duplicates win. Without all four keys the config is the default
+    line chart titled by ``goal``. A NULL reply gives NULLs.
+    """
+    lines = F.filter(F.split(reply, r"\r\n|\r|\n"), lambda s: F.instr(s, ":") > 0)
     pairs = F.transform(lines, lambda s: F.struct(
         F.lower(trim_ws(F.substring_index(s, ":", 1))).alias("k"),
         trim_ws(F.regexp_extract(s, r"(?s)^[^:]*:(.*)$", 1)).alias("v")))
-    with_cfg = rows.withColumn("_pairs", pairs)
-    # Later duplicates win: the last pair of each key.
-    last = {k: F.try_element_at(F.filter(F.col("_pairs"), _key_is(k)), F.lit(-1)).getField("v") for k in CHART_KEYS}
-    complete = F.col("output").isNotNull()
+    last = {k: F.try_element_at(F.filter(pairs, _key_is(k)), F.lit(-1)).getField("v") for k in CHART_KEYS}
+    complete = reply.isNotNull()
     for k in CHART_KEYS:
         complete = complete & last[k].isNotNull()
-    out = with_cfg.join(goals, "agentrun_id", "left")
-    fallback = F.when(F.col("output").isNotNull(), ~complete)
-    defaults = dict(zip(CHART_KEYS, [F.lit(v) for v in DEFAULT_CHART] + [F.col("_goal")]))
-    picked = [F.when(F.col("output").isNull(), F.lit(None).cast("string"))
+    defaults = dict(zip(CHART_KEYS, [F.lit(v) for v in DEFAULT_CHART] + [goal]))
+    picked = [F.when(reply.isNull(), F.lit(None).cast("string"))
               .when(complete, last[k]).otherwise(defaults[k]).alias(k) for k in CHART_KEYS]
-    return out.select("span_id", "agentrun_id", *picked, fallback.alias("fallback"))
+    return picked + [F.when(reply.isNotNull(), ~complete).alias("fallback")]
+
+
+def chart_config_extract(spans: DataFrame) -> DataFrame:
+    """Chart type, axes and title from each chart-config reply; a default line chart when a key is missing."""
+    uniq = unique_spans(spans)
+    goals = uniq.where(F.col("name") == "agent_run").groupBy("agentrun_id").agg(F.first("input").alias("_goal"))
+    rows = uniq.where(F.col("name") == "chart_config").select("span_id", "agentrun_id", "output")
+    out = rows.join(goals, "agentrun_id", "left")
+    return out.select("span_id", "agentrun_id", *chart_fields(F.col("output"), F.col("_goal")))

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, IntegerType, LongType, StringType, StructField, StructType,
@@ -50,8 +50,13 @@ CONTEXT_SCHEMA = StructType([
 
 def register_current_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current sales lines once under the shared folder and expose them as ``retail_sales``."""
+    return register_sales_lines(spark, read_table(spark, tables_dir, "retail_sales"))
+
+
+def register_sales_lines(spark: SparkSession, sales: DataFrame) -> DataFrame:
+    """Write the current lines of ``sales`` once under the shared folder and expose them as ``retail_sales``."""
     folder = run_folder(spark, "current_sales")
-    current_lines(read_table(spark, tables_dir, "retail_sales")).write.parquet(folder)
+    current_lines(sales).write.parquet(folder)
     table = spark.read.parquet(folder)
     table.createOrReplaceTempView(SALES_VIEW)
     return table
@@ -60,11 +65,14 @@ def register_current_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candidate_sql(spans: DataFrame) -> DataFrame:
     """One row per distinct SQL-generation span: its run, start time and cleaned SQL text."""
     rows = unique_spans(spans).where(F.col("name") == "sql_query_gen")
-    cleaned = clean_sql("output")
-    sql = F.when(cleaned.endswith(";"), F.expr("substring(_c, 1, length(_c) - 1)")).otherwise(F.col("_c"))
-    return (rows.withColumn("_c", cleaned)
-            .select("span_id", "agentrun_id", "start_time", F.col("attributes").getItem("call_id").alias("call_id"),
-                    sql.alias("sql")))
+    return rows.select("span_id", "agentrun_id", "start_time", F.col("attributes").getItem("call_id").alias("call_id"),
+                       candidate_text(F.col("output")).alias("sql"))
+
+
+def candidate_text(reply) -> Column:
+    """SQL text of a generation reply: fences and backticks removed, one trailing ';' dropped."""
+    cleaned = clean_sql(reply)
+    return F.when(cleaned.endswith(";"), cleaned.substr(F.lit(1), F.length(cleaned) - 1)).otherwise(cleaned)
 
 
 def _statuses(spark: SparkSession, candidates: DataFrame) -> DataFrame:
@@ -102,22 +110,31 @@ def candidate_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
                       (F.col("ok_candidates") / F.col("candidates")).alias("ok_rate"), "calls_with_ok")
 
 
-def _run_merges(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame | None, list]]:
-    st = candidate_statuses(spark, tables_dir).where(F.col("status") == "ok")
-    per_run = (st.groupBy("agentrun_id")
-               .agg(F.array_sort(F.collect_list(F.struct("start_time", "span_id", "path", "columns", "rows")))
-                    .alias("c"))
-               .select("agentrun_id", F.col("c").alias("results")))
-    runs = [(r.agentrun_id, [(c.path, list(c.columns), c.rows) for c in r.results]) for r in per_run.collect()]
-
-    def merge(run):
-        run_id, results = run
+def fold_results(spark: SparkSession, ok: DataFrame, key: str, order: list[str]) -> list[tuple]:
+    """Merge the stored successful results of each ``key`` group, in ``order``, under the guards.
+
+    ``ok`` has one row per successful candidate with ``path``, ``columns`` and ``rows`` (from
+    ``run_candidates``). Returns (key, merged DataFrame or None, steps) per group; groups are
+    folded concurrently, each fold reading only its group's small stored results.
+    """
+    per_group = (ok.groupBy(key)
+                 .agg(F.array_sort(F.collect_list(F.struct(*order, "path", "columns", "rows"))).alias("c"))
+                 .select(key, F.col("c").alias("results")))
+    groups = [(r[key], [(c.path, list(c.columns), c.rows) for c in r.results]) for r in per_group.collect()]
+
+    def merge(group):
+        group_key, results = group
         frames = [consensus.read_result(spark, path, columns) for path, columns, _ in results]
         merged, steps = consensus.consensus_merge(frames, row_counts=[n for _, _, n in results])
-        return run_id, merged, steps
+        return group_key, merged, steps
 
     with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
-        return list(pool.map(merge, runs))
+        return list(pool.map(merge, groups))
+
+
+def _run_merges(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame | None, list]]:
+    st = candidate_statuses(spark, tables_dir).where(F.col("status") == "ok")
+    return fold_results(spark, st, "agentrun_id", ["start_time", "span_id"])
 
 
 def consensus_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
