@@ -3,7 +3,6 @@
 import ast
 import datetime as dt
 import difflib
-import math
 import re
 
 import pytest
@@ -92,9 +91,13 @@ def _parse_label(tool, text):
 def test_judge_label_parse_matches_python(spark, scale):
     d = tables_dir(scale)
     raw = duck("SELECT DISTINCT * FROM tool_evaluations", d)
-    want = sorted((r.tool_name, r.explanation, _parse_label(r.tool_name, r.explanation)) for r in raw.itertuples()
-                  if True)
-    got = sorted((r.tool_name, r.explanation, r.parsed_label) for r in jobs.judge_label_parse(spark, d).collect())
+    def key(row):
+        return tuple("" if v is None else v for v in row)
+
+    want = sorted(((r.tool_name, r.explanation, _parse_label(r.tool_name, r.explanation)) for r in raw.itertuples()),
+                  key=key)
+    got = sorted(((r.tool_name, r.explanation, r.parsed_label) for r in jobs.judge_label_parse(spark, d).collect()),
+                 key=key)
     assert [g[2] for g in got] == [w[2] for w in want]
 
 
@@ -206,4 +209,3 @@ def test_chart_config_later_duplicates_win(spark):
     out = traces.chart_config_extract(spark.createDataFrame(rows, AGENT_SPANS)).first()
     assert (out.chart_type, out.x_axis, out.y_axis, out.title, out.fallback) == ("pie", "store", "revenue",
                                                                                  "Q1: stores", False)
-    assert not math.isnan(0.0)

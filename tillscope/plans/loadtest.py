@@ -84,9 +84,11 @@ def capacity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_incomplete(flags: DataFrame, shown: int = 20) -> list[int]:
     """Log the tests without all three series (up to ``shown`` ids, and how many in all)."""
-    missing = flags.where(~F.col("complete"))
-    n = missing.count()
-    ids = [r.test_run for r in missing.orderBy("test_run").limit(shown).collect()] if n else []
+    row = (flags.where(~F.col("complete"))
+           .agg(F.count(F.lit(1)).alias("n"),
+                F.slice(F.array_sort(F.collect_list("test_run")), 1, shown).alias("ids"))
+           .first())
+    n, ids = row["n"], list(row["ids"] or [])
     if n:
         log.warning("%d load tests lack a series needed for the capacity report and are left out: %s%s",
                     n, ", ".join(map(str, ids)), " ..." if n > shown else "")
