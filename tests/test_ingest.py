@@ -128,3 +128,23 @@ def test_late_samples_reach_their_call(spark, scratch):
     assert len(rows) == 1
     r = rows[0]
     assert (r.cpu_utilization, r.gpu_utilization, r.execution_time, r.total_energy) == (20.0, 30.0, 1.5, 6.0)
+
+
+def test_merge_rewrites_only_touched_months_and_follows_moved_lines(spark, scratch):
+    root = os.path.join(scratch, "cur")
+
+    def line(line_id, sold, loaded):
+        return (line_id, 1, sold, 1, "SK000001", "BEV", None, 1, Decimal("1.00"), Decimal("0.00"), Decimal("1.00"),
+                False, loaded)
+
+    jan, feb, mar = dt.datetime(2025, 1, 5), dt.datetime(2025, 2, 5), dt.datetime(2025, 3, 5)
+    first = [line(1, jan, jan), line(2, feb, feb), line(3, mar, mar)]
+    ingest.upsert(spark, root, spark.createDataFrame(first, RETAIL_SALES), 0)
+    # Line 1 moves from January to March; January becomes empty; February is not touched.
+    moved = [line(1, mar, mar + dt.timedelta(days=1))]
+    out = ingest.upsert(spark, root, spark.createDataFrame(moved, RETAIL_SALES), 1)
+    assert sorted((r.line_id, r.sold_at.month) for r in out.collect()) == [(1, 3), (2, 2), (3, 3)]
+    commits = {(r.month, r.data_version) for r in spark.read.parquet(os.path.join(root, "commits"))
+               .where("version = 1 AND month <> ''").collect()}
+    assert commits == {("2025-01", -1), ("2025-03", 1)}
+    assert sorted(r.line_id for r in ingest.read_curated(spark, root, 0).collect()) == [1, 2, 3]

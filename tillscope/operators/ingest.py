@@ -1,16 +1,21 @@
 """Curated sales table: validate raw loads, quarantine bad rows and keep the latest version of each line.
 
-The curated table is a sequence of committed snapshots under one root folder:
-
-* ``<root>/data/version=<n>``: the complete table after merge ``n``;
-* ``<root>/commits``: one row per finished merge (``version``); a snapshot counts only once its
-  commit row exists, so a merge that died half-way is invisible and is simply redone;
+The curated table is a sequence of committed versions under one root folder, partitioned by
+the month of sale:
+
+* ``<root>/data/version=<n>/month=<yyyy-mm>``: the lines of one month as written by merge ``n``;
+* ``<root>/commits``: rows (version, month, data_version) naming, for every month a merge
+  touched, the version whose folder now holds that month (-1: the month became empty). The
+  table at version ``v`` is, per month, the latest entry of a version up to ``v``. A merge
+  counts only once its rows exist, so a merge that died half-way is invisible and is redone;
 * ``<root>/quarantine/version=<n>``: the invalid rows of merge ``n`` with a reason.
 
-A merge writes its version's folders in overwrite mode before committing, so replaying the
-same merge (after a restart) rewrites the same files and commits the same version again, which
-readers treat as one. The merge itself is a grouped ``max_by`` on ``loaded_at`` per ``line_id``
-over the previous snapshot and the new rows: a line is replaced only by a newer version.
+A merge rewrites only the months its new rows fall in plus the months those lines currently
+sit in (a line can move to another month); finding the latter reads just ``line_id`` and
+``sold_at`` of the current table. Late loads touch a few recent months, so a merge costs those
+months, not the whole table. Within the touched months the merge is a grouped ``max_by`` on
+``loaded_at`` per ``line_id``: a line is replaced only by a newer version. Replaying a merge
+rewrites the same folders from the same earlier state and commits the same rows again.
 """
 
 from __future__ import annotations
@@ -26,7 +31,8 @@ from tillscope.sources.schemas import RETAIL_SALES
 
 # A stored sale value may differ from qty * unit_price * (1 - discount) by at most a cent.
 VALUE_TOLERANCE = "0.01"
-_COMMITS = StructType([StructField("version", LongType(), False)])
+_COMMITS = StructType([StructField("version", LongType(), False), StructField("month", StringType(), False),
+                       StructField("data_version", LongType(), False)])
 
 
 def invalid_reason(qty="qty", discount="discount", sold_at="sold_at", loaded_at="loaded_at",
@@ -54,6 +60,10 @@ def merge_latest(current: DataFrame | None, valid: DataFrame) -> DataFrame:
     return latest_rows(rows, "line_id", "loaded_at").select(*RETAIL_SALES.fieldNames())
 
 
+def sale_month(sold_at="sold_at") -> Column:
+    return F.date_format(F.col(sold_at), "yyyy-MM")
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -61,35 +71,68 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame | Non
         return None
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def _manifest(spark: SparkSession, root: str) -> list[tuple[int, str, int]]:
     commits = _read(spark, f"{root}/commits", _COMMITS)
     if commits is None:
         return []
-    return sorted({r.version for r in commits.distinct().collect()})
+    return sorted({(r.version, r.month, r.data_version) for r in commits.collect()})
+
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted({v for v, _, _ in _manifest(spark, root)})
 
-def read_curated(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
-    """The committed snapshot ``version`` (default: the latest), or None before the first merge."""
+
+def _month_paths(spark: SparkSession, root: str, version: int, months: list[str] | None = None) -> list[str]:
+    latest: dict[str, int] = {}
+    for v, month, data_version in _manifest(spark, root):
+        if v <= version:
+            latest[month] = data_version
+    return [f"{root}/data/version={dv}/month={m}" for m, dv in sorted(latest.items())
+            if dv >= 0 and (months is None or m in months)]
+
+
+def read_curated(spark: SparkSession, root: str, version: int | None = None,
+                 months: list[str] | None = None) -> DataFrame | None:
+    """The committed table at ``version`` (default: the latest), optionally only some months.
+
+    None before the first merge; reading only some months reads only their folders.
+    """
     versions = committed_versions(spark, root)
     if not versions:
         return None
     v = versions[-1] if version is None else version
-    return spark.read.schema(RETAIL_SALES).parquet(f"{root}/data/version={v}")
+    paths = _month_paths(spark, root, v, months)
+    if not paths:
+        return spark.createDataFrame([], RETAIL_SALES)
+    return spark.read.schema(RETAIL_SALES).parquet(*paths)
 
 
 def upsert(spark: SparkSession, root: str, raw: DataFrame, version: int) -> DataFrame:
-    """Merge one load into the curated table as snapshot ``version`` and return that snapshot.
+    """Merge one load into the curated table as version ``version`` and return the table at it.
 
-    The previous snapshot is the latest committed version below ``version``, so replaying a
+    The starting state is the latest committed version below ``version``, so replaying a
     version after a restart starts from the same input and writes the same result.
     """
     earlier = [v for v in committed_versions(spark, root) if v < version]
     current = read_curated(spark, root, earlier[-1]) if earlier else None
     valid, invalid = validate(raw)
     invalid.write.mode("overwrite").parquet(f"{root}/quarantine/version={version}")
-    merge_latest(current, valid).write.mode("overwrite").parquet(f"{root}/data/version={version}")
+    months = valid.select(sale_month().alias("m"))
+    if current is not None:
+        moved_from = (current.select("line_id", "sold_at")
+                      .join(valid.select("line_id").distinct(), "line_id", "left_semi")
+                      .select(sale_month().alias("m")))
+        months = months.unionByName(moved_from)
+    touched = sorted(r.m for r in months.distinct().collect() if r.m is not None)
+    before = read_curated(spark, root, earlier[-1], touched) if earlier else None
+    merged = merge_latest(before, valid).withColumn("month", sale_month())
+    out = f"{root}/data/version={version}"
+    merged.write.mode("overwrite").partitionBy("month").parquet(out)
+    written = {r.month for r in merged.select("month").distinct().collect()}
     if version not in committed_versions(spark, root):
-        spark.createDataFrame([(version,)], _COMMITS).write.mode("append").parquet(f"{root}/commits")
+        # One row per touched month, plus a marker so that a merge touching nothing still counts.
+        rows = [(version, m, version if m in written else -1) for m in touched] + [(version, "", -1)]
+        spark.createDataFrame(rows, _COMMITS).write.mode("append").parquet(f"{root}/commits")
     return read_curated(spark, root, version)
 
 
