@@ -21,6 +21,8 @@ CASES = [
     ("peak_intervals", ["test_run", "interval_no"]),
     ("interval_join", ["test_run", "interval_no", "line_no"]),
     ("interval_demand", ["test_run", "interval_no"]),
+    ("capacity_report", ["test_run"]),
+    ("asymptotic_bounds", ["test_run", "N"]),
     ("complete_scenarios", ["test_run"]),
     ("block_downsample", ["test_run", "block_no"]),
     ("minute_utilization", ["scenario", "minute"]),

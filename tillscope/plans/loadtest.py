@@ -314,3 +314,24 @@ SELECT r.test_run, r.label, r.responseCode, r.responseMessage, COUNT(*) AS error
        COUNT(*) FILTER (WHERE r.elapsed >= 1800000) AS timeouts, 100.0 * COUNT(*) / MIN(t.n) AS pct_of_requests
 FROM r JOIN t USING (test_run, label) WHERE NOT r.success
 GROUP BY r.test_run, r.label, r.responseCode, r.responseMessage"""
+
+CAPACITY_REPORT_SQL = f"""
+WITH d AS ({INTERVAL_DEMAND_SQL}),
+t AS (SELECT test_run, SUM(n) AS sn, SUM(T) AS st, AVG(resp) AS resp_real, AVG(D) AS D, MAX(D_max) AS D_max,
+             AVG(cpu) AS cpu_avg, AVG(gpu1) AS gpu1_avg, AVG(gpu2) AS gpu2_avg
+      FROM d GROUP BY test_run HAVING SUM(T) <> 0),
+nn AS (SELECT test_run, MAX(value) AS N FROM active_threads WHERE {_clock('elapsed_time')} IS NOT NULL GROUP BY 1),
+sc AS (SELECT DISTINCT test_run, scenario FROM request_log)
+SELECT t.test_run, sc.scenario, nn.N, sn / st AS thr_real, resp_real, D, D_max,
+       nn.N / (nn.N * D + 40) AS thr_low,
+       CASE WHEN D_max = 0 THEN nn.N / (D + 40) ELSE LEAST(1 / D_max, nn.N / (D + 40)) END AS thr_up,
+       GREATEST(D, nn.N * D_max - 40) AS resp_low, nn.N * D AS resp_up, cpu_avg, gpu1_avg, gpu2_avg
+FROM t JOIN nn USING (test_run) LEFT JOIN sc USING (test_run)
+ORDER BY nn.N, t.test_run"""
+
+ASYMPTOTIC_BOUNDS_SQL = f"""
+WITH c AS ({CAPACITY_REPORT_SQL})
+SELECT test_run, CAST(k AS INTEGER) AS N, k / (k * D + 40) AS thr_low,
+       CASE WHEN D_max = 0 THEN k / (D + 40) ELSE LEAST(1 / D_max, k / (D + 40)) END AS thr_up,
+       GREATEST(D, k * D_max - 40) AS resp_low, k * D AS resp_up
+FROM c, range(1, 61) r(k)"""
