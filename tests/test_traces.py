@@ -23,6 +23,8 @@ CASES = [
     ("run_transcripts", ["run_id"]),
     ("trajectory_audit", ["run_id"]),
     ("eval_log_scan", None),
+    ("judge_label_parse", None),
+    ("judge_label_agreement", ["tool_name"]),
     ("reply_cleanup", ["span_id"]),
     ("prompt_fanout", ["prompt_id", "pair_no"]),
     ("call_energy_log", ["id_tool"]),

@@ -382,3 +382,37 @@ FROM (SELECT *, CASE WHEN s IS NOT NULL AND mean_value <> 0 THEN s / mean_value
                            FROM {_JUDGED})
                   ON execution_seconds, energy_kwh INTO NAME metric VALUE value)
             WHERE (isfinite(value) OR isinf(value)) GROUP BY ALL))"""
+
+# Judge rails per tool, the positive rail first, for the statements below.
+_RAILS = [("decide_tool", "correct", "incorrect"), ("lookup_sales_data", "correct", "incorrect"),
+          ("analyzing_data", "clear", "unclear"), ("create_visualization", "runnable", "not_runnable")]
+_NW = "[^\\\\p{L}\\\\p{N}_]"
+
+
+def _word(w: str) -> str:
+    return f"regexp_matches(explanation, '(?i)(^|{_NW}){w}({_NW}|$)')"
+
+
+def _rail_case(tool: str, pos: str, neg: str) -> str:
+    alts = "|".join(sorted((pos, neg), key=len, reverse=True))
+    found = f"regexp_extract_all(explanation, '(?im)^[ \\\\t\\\\f\\\\x0B\\\\r]*label:[ \\\\t\\\\f\\\\x0B\\\\r]*({alts})[ \\\\t\\\\f\\\\x0B\\\\r]*$', 1)"
+    return (f"WHEN tool_name = '{tool}' THEN CASE WHEN len({found}) > 0 THEN lower({found}[-1]) "
+            f"WHEN {_word(pos)} AND NOT {_word(neg)} THEN '{pos}' "
+            f"WHEN {_word(neg)} AND NOT {_word(pos)} THEN '{neg}' END")
+
+
+_PARSED = f"""(SELECT tool_name, span_id, timestamp, explanation, label,
+         COALESCE(CASE {' '.join(_rail_case(*r) for r in _RAILS)} END, 'NOT_PARSABLE') AS parsed_label
+  FROM (SELECT DISTINCT * FROM tool_evaluations))"""
+
+JUDGE_LABEL_PARSE_SQL = f"""
+SELECT *, CAST(CASE {' '.join(f"WHEN tool_name = '{t}' AND parsed_label = '{p}' THEN 1" for t, p, _ in _RAILS)}
+               ELSE 0 END AS INTEGER) AS parsed_score
+FROM {_PARSED}"""
+
+JUDGE_LABEL_AGREEMENT_SQL = f"""
+SELECT tool_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE label = parsed_label) AS agree,
+       COUNT(*) FILTER (WHERE label = 'NOT_PARSABLE') AS logged_unparsable,
+       COUNT(*) FILTER (WHERE parsed_label = 'NOT_PARSABLE') AS parsed_unparsable,
+       COUNT(*) FILTER (WHERE label = parsed_label) / COUNT(*) AS agree_rate
+FROM {_PARSED} GROUP BY tool_name"""
