@@ -148,3 +148,12 @@ def test_merge_rewrites_only_touched_months_and_follows_moved_lines(spark, scrat
                .where("version = 1 AND month <> ''").collect()}
     assert commits == {("2025-01", -1), ("2025-03", 1)}
     assert sorted(r.line_id for r in ingest.read_curated(spark, root, 0).collect()) == [1, 2, 3]
+
+
+def test_stream_load_metrics_with_lateness_bound(spark, scratch):
+    d = tables_dir("sf0.01")
+    bounded = streams.stream_load_metrics(spark, d, os.path.join(scratch, "w"), os.path.join(scratch, "c"),
+                                          lateness="30 days")
+    exact = jobs.stream_load_metrics(spark, d, os.path.join(scratch, "x"))
+    # A month of allowed lateness covers these tests, so the bounded state gives the same windows.
+    assert sorted(tuple(r)[:5] for r in bounded.collect()) == sorted(tuple(r)[:5] for r in exact.collect())
