@@ -82,58 +82,65 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted({v for v, _, _ in _manifest(spark, root)})
 
 
-def _month_paths(spark: SparkSession, root: str, version: int, months: list[str] | None = None) -> list[str]:
+def _month_paths(manifest: list[tuple[int, str, int]], root: str, version: int,
+                 months: list[str] | None = None) -> list[str]:
     latest: dict[str, int] = {}
-    for v, month, data_version in _manifest(spark, root):
+    for v, month, data_version in sorted(manifest):
         if v <= version:
             latest[month] = data_version
     return [f"{root}/data/version={dv}/month={m}" for m, dv in sorted(latest.items())
             if dv >= 0 and (months is None or m in months)]
 
 
+def _read_months(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], RETAIL_SALES)
+    return spark.read.schema(RETAIL_SALES).parquet(*paths)
+
+
 def read_curated(spark: SparkSession, root: str, version: int | None = None,
                  months: list[str] | None = None) -> DataFrame | None:
     """The committed table at ``version`` (default: the latest), optionally only some months.
 
     None before the first merge; reading only some months reads only their folders.
     """
-    versions = committed_versions(spark, root)
-    if not versions:
+    manifest = _manifest(spark, root)
+    if not manifest:
         return None
-    v = versions[-1] if version is None else version
-    paths = _month_paths(spark, root, v, months)
-    if not paths:
-        return spark.createDataFrame([], RETAIL_SALES)
-    return spark.read.schema(RETAIL_SALES).parquet(*paths)
+    v = max(m[0] for m in manifest) if version is None else version
+    return _read_months(spark, _month_paths(manifest, root, v, months))
 
 
 def upsert(spark: SparkSession, root: str, raw: DataFrame, version: int) -> DataFrame:
     """Merge one load into the curated table as version ``version`` and return the table at it.
 
     The starting state is the latest committed version below ``version``, so replaying a
-    version after a restart starts from the same input and writes the same result.
+    version after a restart starts from the same input and writes the same result. The commit
+    list is read once per merge.
     """
-    earlier = [v for v in committed_versions(spark, root) if v < version]
-    current = read_curated(spark, root, earlier[-1]) if earlier else None
+    manifest = _manifest(spark, root)
+    versions = sorted({v for v, _, _ in manifest})
+    earlier = [v for v in versions if v < version]
     valid, invalid = validate(raw)
     invalid.write.mode("overwrite").parquet(f"{root}/quarantine/version={version}")
     months = valid.select(sale_month().alias("m"))
-    if current is not None:
+    if earlier:
+        current = _read_months(spark, _month_paths(manifest, root, earlier[-1]))
         moved_from = (current.select("line_id", "sold_at")
                       .join(valid.select("line_id").distinct(), "line_id", "left_semi")
                       .select(sale_month().alias("m")))
         months = months.unionByName(moved_from)
     touched = sorted(r.m for r in months.distinct().collect() if r.m is not None)
-    before = read_curated(spark, root, earlier[-1], touched) if earlier else None
+    before = _read_months(spark, _month_paths(manifest, root, earlier[-1], touched)) if earlier else None
     merged = merge_latest(before, valid).withColumn("month", sale_month())
-    out = f"{root}/data/version={version}"
-    merged.write.mode("overwrite").partitionBy("month").parquet(out)
-    written = {r.month for r in merged.select("month").distinct().collect()}
-    if version not in committed_versions(spark, root):
+    merged.write.mode("overwrite").partitionBy("month").parquet(f"{root}/data/version={version}")
+    if version not in versions:
+        written = {r.month for r in merged.select("month").distinct().collect()}
         # One row per touched month, plus a marker so that a merge touching nothing still counts.
         rows = [(version, m, version if m in written else -1) for m in touched] + [(version, "", -1)]
         spark.createDataFrame(rows, _COMMITS).write.mode("append").parquet(f"{root}/commits")
-    return read_curated(spark, root, version)
+        manifest = manifest + rows
+    return _read_months(spark, _month_paths(manifest, root, version))
 
 
 def next_version(spark: SparkSession, root: str) -> int:
