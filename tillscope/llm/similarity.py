@@ -26,7 +26,7 @@ from tillscope.sources.tables import table_path
 
 #: Deals of the columns that are tried until few blocks of a document are empty.
 DEALS = 4
-#: Documents of one block that are compared in one task; more are split into pairs of parts.
+#: Documents of neighbouring blocks that are compared in one task; more are split into pairs of parts.
 TOGETHER = 1000
 _HALF = np.uint64(32)
 
@@ -96,10 +96,8 @@ def groups_in_block(sets: list[np.ndarray], group: np.ndarray, similarity: int)
     """Lowest row that each row can reach, by links between rows of different groups and by the groups."""
     sizes = np.array([len(s) for s in sets])
     _, column = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
     shared = np.bincount(column) > 1
-    _, column = np.unique(column[shared[column]], return_inverse=True)
-    row = row[shared[np.unique(np.concatenate(sets), return_inverse=True)[1]]]
+    row, column = np.repeat(np.arange(len(sets)), sizes)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
     _, reach = np.unique(group, return_inverse=True)
     width = 2048
     by = np.argsort(column, kind="stable")
@@ -174,19 +172,23 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: int = 80, id_c
     known = written(components(links), "groups")
 
     grouped = blocks.join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    mixed_ = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows"))
-              .where("low <> high AND rows > 2").select("key", F.ceil(F.col("rows") / TOGETHER).cast("int").alias("parts")))
-    # Parts i and j of a large block meet in the task (i, j).
+    open_ = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows"))
+             .where("low <> high AND rows > 2").select("key", "low"))
+    open_ = written(grouped.join(open_, "key").select("node", "component", "low").distinct(), "open-blocks")
+    # Blocks that share a group are looked at together, so each set is read once. Parts i and j of a large cluster meet in the task (i, j).
+    near = components(open_.select(F.col("component").alias("a"), F.col("low").alias("b"))).toDF("component", "cluster")
+    members = written(open_.select("node", "component").distinct().join(near, "component"), "open-clusters")
+    parts = members.groupBy("cluster").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    dealt = (grouped.join(mixed_, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component").join(sets, "node"))
+    dealt = (members.join(parts, "cluster").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component").join(sets, "node"))
 
     def compared(block: pd.DataFrame) -> pd.DataFrame:
         nodes = block["node"].to_numpy()
         reach = groups_in_block([np.asarray(s) for s in block["ngrams"]], block["component"].to_numpy(), similarity)
         return pd.DataFrame({"a": nodes, "b": nodes[reach]})
 
-    more = dealt.groupBy("key", "i", "j").applyInPandas(compared, "a long, b long").where("a <> b").distinct()
+    more = dealt.groupBy("cluster", "i", "j").applyInPandas(compared, "a long, b long").where("a <> b").distinct()
     found = components(links.union(more))
     named = sizes.where("n > 0").join(found, "node", "left").select("id", "node", "n", F.coalesce("component", "node").alias("component"))
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
