@@ -107,7 +107,8 @@ def tokens(part: Texts) -> Tokens:
 
 
 def _slot(context: np.ndarray, table: int) -> np.ndarray:
-    return (mixed(context) & np.uint64(SIZES[table] - 1)).astype(np.int64) + PLACES[table]
+    """Multiplicative hash: the top bits of a product depend on all bits below."""
+    return (context * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - SIZES[table].bit_length())).astype(np.int64) + PLACES[table]
 
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -133,7 +134,7 @@ def decisions(part: Texts, of: Tokens, tree: Tree) -> Iterator[Steps]:
     depth = np.arange(len(token)) - np.repeat(np.cumsum(n) - n, n)
     step = tree.first[at][token] + depth
     node = tree.node[step]
-    salt = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    salt = node.astype(np.uint64) << np.uint64(12)
     slots = np.stack([node % SIZES[0], _slot(salt + one[token], 1), _slot(salt + two[token], 2)])
     yield Steps(slots, tree.way[step], np.minimum(depth, 23), token)
     rare = np.flatnonzero(outside)
@@ -155,6 +156,26 @@ def decisions(part: Texts, of: Tokens, tree: Tree) -> Iterator[Steps]:
         yield Steps(slots.reshape(ORDERS, -1), way.reshape(-1), np.tile(np.arange(24, 32), len(value)), np.repeat(rare[owner], 8))
 
 
+class Counters(NamedTuple):
+    """How often each way was taken by counter, their log-odds, and a class by the number of times."""
+
+    ways: np.ndarray
+    odds: np.ndarray
+    seen: np.ndarray
+
+
+def counters(ways: np.ndarray) -> Counters:
+    return Counters(ways, _odds(ways[0], ways[1]), _seen(ways[0] + ways[1]).astype(np.uint8))
+
+
+def _odds(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
+    return np.log((one + np.float32(0.2)) / (zero + np.float32(0.2)))
+
+
+def _seen(times: np.ndarray) -> np.ndarray:
+    return np.digitize(times, (1, 4, 32))
+
+
 class Mixer:
     """Weights by gate, and the adaptive map that refines what they give."""
 
@@ -166,20 +187,20 @@ class Mixer:
     def _centres() -> np.ndarray:
         return 1 / (1 + np.exp(-np.linspace(-8, 8, _STEPS)))
 
-    def inputs(self, steps: Steps, counts: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each order's log-odds and the gate. own: how often the counts hold the step itself."""
-        zero, one = counts[0][steps.slots], counts[1][steps.slots]
-        if own:
-            zero, one = np.maximum(zero - (steps.way == 0), 0), np.maximum(one - steps.way, 0)
-        seen = np.digitize(zero[-1] + one[-1], (1, 4, 32))
-        return np.log((one + 0.2) / (zero + 0.2)), steps.depth * _SEEN + seen
+    def inputs(self, steps: Steps, of: Counters, own: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Each order's log-odds and the gate. own: the counters hold the steps themselves, which don't count then."""
+        if not own:
+            return of.odds[steps.slots], steps.depth * _SEEN + of.seen[steps.slots[-1]]
+        zero, one = (np.maximum(of.ways[way][steps.slots] - (steps.way == way), 0) for way in (0, 1))
+        return _odds(zero, one), steps.depth * _SEEN + _seen(zero[-1] + one[-1])
 
     def mix(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip(np.einsum("ij,ji->i", self.weights[gate], odds), -12, 12)
+        total = sum(self.weights[gate, k] * odds[k] for k in range(ORDERS))
+        return np.clip(total, -12, 12)
 
-    def learn(self, steps: Steps, counts: np.ndarray) -> None:
+    def learn(self, steps: Steps, of: Counters) -> None:
         """One online step over texts that the counts hold."""
-        odds, gate = self.inputs(steps, counts, own=1)
+        odds, gate = self.inputs(steps, of, own=True)
         mixed_ = self.mix(odds, gate)
         error = steps.way - 1 / (1 + np.exp(-mixed_))
         n = np.maximum(np.bincount(gate, minlength=len(self.weights)), 50)
@@ -189,9 +210,9 @@ class Mixer:
         for way in (0, 1):
             self.map[way] += np.bincount(place[steps.way == way], minlength=self.map[way].size).reshape(self.map[way].shape)
 
-    def log10(self, steps: Steps, counts: np.ndarray) -> np.ndarray:
+    def log10(self, steps: Steps, of: Counters) -> np.ndarray:
         """Log-probability of the way that each step took."""
-        mixed_ = self.mix(*self.inputs(steps, counts, own=0))
+        mixed_ = self.mix(*self.inputs(steps, of, own=False))
         place = np.rint((np.clip(mixed_, -8, 8) + 8) * 2).astype(np.int64)
         refined = (self.map[1] / self.map.sum(0))[steps.depth, place]
         one = (1 / (1 + np.exp(-mixed_)) + refined) / 2
@@ -238,13 +259,12 @@ def score_texts(docs: DataFrame, train: str, id_column: str = "doc_id", text_col
     shared_tree = spark.sparkContext.broadcast(tree)
 
     def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, task = np.zeros((2, PLACES[-1]), np.int32), 0
+        sums, task = np.zeros((2, PLACES[-1]), np.int64), 0
         for batch in batches:
             task = batch.column(1)[0].as_py() if len(batch) else task
             for part in texts(batch.column(0)):
                 for steps in decisions(part, tokens(part), shared_tree.value):
-                    for way in (0, 1):
-                        sums[way] += np.bincount(steps.slots[:, steps.way == way].reshape(-1), minlength=sums.shape[1])
+                    np.add.at(sums.reshape(-1), (steps.slots + steps.way * np.int64(PLACES[-1])).reshape(-1), np.int64(1))
         grid = sums.reshape(-1, CHUNK)
         used = np.flatnonzero(grid.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.full(len(used), task)), pa.array(list(grid[used]), pa.list_(pa.int64()))], ["chunk", "task", "counts"])
@@ -253,7 +273,7 @@ def score_texts(docs: DataFrame, train: str, id_column: str = "doc_id", text_col
     grid = np.zeros((2 * PLACES[-1] // CHUNK, CHUNK), np.float32)
     if len(found):
         grid[found["chunk"].to_numpy(np.int64)] = np.stack(found["counts"])
-    tables = spark.sparkContext.broadcast(grid.reshape(2, -1))
+    tables = spark.sparkContext.broadcast(counters(grid.reshape(2, -1)))
 
     sample = training.orderBy(F.xxhash64("text")).limit(MIXER_TEXTS)
 
