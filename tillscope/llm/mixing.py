@@ -44,7 +44,7 @@ def targets(sizes: Sequence[int], weights: Sequence[float], share: float, most:
 
 
 def fit(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each size (ascending, over 0) to take for ``budget`` words, exactly if that can be reached, else a little less."""
+    """How many documents of each size (ascending, over 0) to take for ``budget`` words, or for the nearest number that can be reached."""
     taken = np.floor(counts * (budget / max(1, int((sizes * counts).sum())))).astype(np.int64)
     taken = np.minimum(taken, counts)
     left = budget - int((taken * sizes).sum())
@@ -53,15 +53,18 @@ def fit(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
         taken[i] += more
         left -= more * int(sizes[i])
     # Bit b of `reach`: b words can be made. Counts are split into powers of two.
-    reach, steps, within = 1, [], (1 << (left + 1)) - 1
+    reach, steps, within = 1, [], (1 << (2 * left + 1)) - 1
     for i, size in enumerate(map(int, sizes)):
         spare, n = int(counts[i] - taken[i]), 1
-        while spare and size <= left and not reach >> left:
+        while spare and size <= 2 * left and not reach >> left & 1:
             n = min(n, spare)
             steps.append((i, n, reach))
             reach |= (reach << (n * size)) & within
             spare, n = spare - n, 2 * n
-    made = reach.bit_length() - 1
+    made = (reach & ((1 << (left + 1)) - 1)).bit_length() - 1
+    above = reach >> (left + 1)
+    if above and (above & -above).bit_length() < left - made:
+        made = left + (above & -above).bit_length()
     for i, n, before in reversed(steps):
         if not before >> made & 1:
             taken[i] += n
