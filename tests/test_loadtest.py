@@ -110,10 +110,9 @@ def test_utilization_parses_commas_and_absent_gpu(spark):
 
 def test_capacity_report_names_incomplete_tests(spark, caplog):
     from tillscope.sources.schemas import CLOCK_SERIES, HOST_UTILIZATION
-    threads = spark.createDataFrame([(1, "2_1", 1, "10:00:00,0", "t", 2.0), (2, "2_1", 1, "10:00:00,0", "t", 2.0)],
-                                    CLOCK_SERIES)
+    threads = spark.createDataFrame([(i, "2_1", 1, "10:00:00,0", "t", 2.0) for i in range(1, 27)], CLOCK_SERIES)
     responses = spark.createDataFrame([(1, "2_1", 1, "10:00:00,0", "r", 900.0)], CLOCK_SERIES)
     util = spark.createDataFrame([(1, "2_1", 1, "10:00:00,0", "1", "2", None)], HOST_UTILIZATION)
     with caplog.at_level("WARNING"):
-        ids = jobs.report_incomplete(capacity.complete_scenarios(threads, responses, util))
-    assert ids == [2] and "1 load tests lack a series" in caplog.text
+        found = jobs.report_incomplete(capacity.complete_scenarios(threads, responses, util))
+    assert sorted(r.test_run for r in found.collect()) == list(range(2, 27)) and "25 load tests lack a series" in caplog.text

@@ -115,3 +115,12 @@ def test_result_does_not_depend_on_partitioning(spark):
     sales = jobs._sales(spark, d).repartition(13)
     again = ops.store_comparison(sales).orderBy("store_number").collect()
     assert base == again
+
+
+def test_mean_is_not_rounded_before_it_becomes_a_double(spark):
+    from pyspark.sql import functions as F
+
+    from tillscope.operators.sales import exact_mean
+    amounts = spark.sql("SELECT CAST(v AS DECIMAL(18,2)) AS v FROM VALUES (0.01), (0.01), (0.03), (NULL) AS t(v)")
+    assert abs(amounts.agg(exact_mean("v")).first()[0] - 0.05 / 3) < 1e-15
+    assert amounts.where(F.lit(False)).agg(exact_mean("v")).first()[0] is None

@@ -211,3 +211,11 @@ def test_chart_config_later_duplicates_win(spark):
     out = traces.chart_config_extract(spark.createDataFrame(rows, AGENT_SPANS)).first()
     assert (out.chart_type, out.x_axis, out.y_axis, out.title, out.fallback) == ("pie", "store", "revenue",
                                                                                  "Q1: stores", False)
+
+
+def test_span_names_are_filtered_at_the_scan(spark, capsys):
+    spans = spark.read.parquet(f"{tables_dir()}/agent_spans.parquet")
+    for job in (traces.span_select, traces.reply_cleanup, routing.tool_choice_resolve):
+        job(spans).explain("formatted")
+        pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+        assert "name" in pushed

@@ -108,7 +108,7 @@ def fuse_analyses(spans: DataFrame, model: Model, template: str = FUSE_TEMPLATE)
 
     A run has one analysis per fan-out branch (up to ten), so each gathered list is small.
     """
-    analyses = unique_spans(spans).where((F.col("name") == "data_analysis") & F.col("output").isNotNull())
+    analyses = unique_spans(spans, "data_analysis").where(F.col("output").isNotNull())
     per_run = (analyses.groupBy("agentrun_id")
                .agg(F.array_sort(F.collect_list(F.struct("start_time", "span_id", "output"))).alias("_a"))
                .select("agentrun_id", F.size("_a").alias("analyses"),

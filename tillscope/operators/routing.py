@@ -60,7 +60,7 @@ def resolve(text: Column, words: list[str] | None = None, min_ratio: float = MIN
 
 
 def _choices(spans: DataFrame) -> DataFrame:
-    rows = unique_spans(spans).where(F.col("name") == "tool_choice")
+    rows = unique_spans(spans, "tool_choice")
     return rows.select("span_id", "agentrun_id", "start_time", "output",
                        F.lower(trim_ws("output")).alias("_text"))
 
@@ -114,7 +114,7 @@ def _parses(codes: pd.Series) -> pd.Series:
 
 def code_check(spans: DataFrame) -> DataFrame:
     """Label each generated chart program 'parsable' or 'not_parsable' by its syntax alone."""
-    rows = unique_spans(spans).where(F.col("name") == "gen_visualization")
+    rows = unique_spans(spans, "gen_visualization")
     ok = _parses(clean_code("output"))
     return (rows.withColumn("_ok", F.coalesce(ok, F.lit(False)))
             .select("span_id", "agentrun_id",

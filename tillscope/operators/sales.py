@@ -94,12 +94,17 @@ def total_revenue(sales: DataFrame) -> DataFrame:
             .agg(F.sum("sale_value").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
 
+def exact_mean(amount) -> Column:
+    """Mean of a decimal column as double: the exact sum over the count, where ``avg`` would round to a few decimals first."""
+    return F.try_divide(F.sum(amount).cast("double"), F.count(amount).cast("double"))
+
+
 def avg_transaction_value(sales: DataFrame) -> DataFrame:
     """Mean basket value, a basket being all current lines of one transaction."""
     baskets = (current_lines(sales, ["transaction_id", "sale_value"])
                .groupBy("transaction_id").agg(F.sum("sale_value").alias("value")))
     return baskets.agg(F.count(F.lit(1)).alias("transactions"),
-                       F.avg("value").cast("double").alias("avg_value"))
+                       exact_mean("value").alias("avg_value"))
 
 
 def revenue_statistics(sales: DataFrame) -> DataFrame:
@@ -111,7 +116,7 @@ def revenue_statistics(sales: DataFrame) -> DataFrame:
     v = F.col("sale_value").cast("double")
     q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     s = current_lines(sales, ["sale_value"]).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("sale_value").cast("double").alias("mean"),
+        F.count(F.lit(1)).alias("n"), exact_mean("sale_value").alias("mean"),
         F.stddev_samp(v).alias("std"), F.min(v).alias("min"), q.alias("q"), F.max(v).alias("max"))
     return s.select("n", "mean", "std", "min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                     F.col("q")[2].alias("q3"), "max")
@@ -156,7 +161,7 @@ def revenue_moving_average(sales: DataFrame, days: int = 7) -> DataFrame:
     ends = (spread.groupBy(F.date_add("day", F.col("offset")).alias("day"))
             .agg(F.max(F.when(F.col("offset") == 0, F.col("revenue"))).alias("revenue"),
                  F.count(F.lit(1)).cast("int").alias("days_in_window"),
-                 F.avg("revenue").cast("double").alias("ma_7")))
+                 exact_mean("revenue").alias("ma_7")))
     return ends.where(F.col("revenue").isNotNull())
 
 
@@ -188,7 +193,7 @@ def weekday_pattern(sales: DataFrame) -> DataFrame:
     daily = _daily_revenue(sales)
     wd = (F.weekday("day") + 1).cast("int")
     return (daily.groupBy(wd.alias("weekday"))
-            .agg(F.count(F.lit(1)).alias("days"), F.avg("revenue").cast("double").alias("avg_daily_revenue"))
+            .agg(F.count(F.lit(1)).alias("days"), exact_mean("revenue").alias("avg_daily_revenue"))
             .withColumn("is_weekend", F.col("weekday") >= 6))
 
 
@@ -228,8 +233,8 @@ def promotion_impact(sales: DataFrame) -> DataFrame:
            .groupBy(class_code("product_class_code").alias("product_class_code"))
            .agg(F.avg(F.when(on, F.col("qty"))).alias("promo_units"),
                 F.avg(F.when(off, F.col("qty"))).alias("base_units"),
-                F.avg(F.when(on, F.col("sale_value"))).cast("double").alias("promo_revenue"),
-                F.avg(F.when(off, F.col("sale_value"))).cast("double").alias("base_revenue")))
+                exact_mean(F.when(on, F.col("sale_value"))).alias("promo_revenue"),
+                exact_mean(F.when(off, F.col("sale_value"))).alias("base_revenue")))
     return out.withColumn("units_lift", F.try_divide("promo_units", "base_units"))
 
 

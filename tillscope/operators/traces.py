@@ -38,9 +38,13 @@ _WORD = r"[\p{L}\p{N}_]"
 _HSPACE = r"[ \t\f\x0B\r]*"
 
 
-def unique_spans(spans: DataFrame) -> DataFrame:
-    """One row per ``span_id``; rows sharing an id are identical re-exports."""
-    return spans.dropDuplicates(["span_id"])
+def unique_spans(spans: DataFrame, *names: str) -> DataFrame:
+    """One row per ``span_id``, of the spans with one of ``names`` if any are given.
+
+    Rows sharing an id are identical re-exports, so the names are filtered first: the filter reaches
+    the scan and other spans' prompts and replies are never shuffled.
+    """
+    return (spans.where(F.col("name").isin(*names)) if names else spans).dropDuplicates(["span_id"])
 
 
 def span_ingest(spans: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def span_tool(name) -> Column:
 
 def span_select(spans: DataFrame) -> DataFrame:
     """Spans the judges evaluate, with their tool; routing spans without a reply are left out."""
-    rows = unique_spans(spans).where(F.col("name").isin(*SPAN_TOOL))
+    rows = unique_spans(spans, *SPAN_TOOL)
     rows = rows.where((F.col("name") != "tool_choice") | F.col("output").isNotNull())
     return rows.select("span_id", "agentrun_id", span_tool("name").alias("tool_name"), "start_time", "input", "output")
 
@@ -198,7 +202,7 @@ def eval_log_scan(evals: DataFrame) -> DataFrame:
 def reply_cleanup(spans: DataFrame) -> DataFrame:
     """Model replies cleaned by kind: fences stripped from SQL and code, labels and summaries lower-cased."""
     modes = {"sql_query_gen": "sql", "gen_visualization": "code", "tool_choice": "label", "data_analysis": "summary"}
-    rows = unique_spans(spans).where(F.col("name").isin(*modes))
+    rows = unique_spans(spans, *modes)
     mode = F.create_map(*[x for k, v in modes.items() for x in (F.lit(k), F.lit(v))])[F.col("name")]
     out = F.col("output")
     cleaned = (F.when(F.col("mode") == "sql", clean_sql(out))

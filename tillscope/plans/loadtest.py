@@ -73,8 +73,8 @@ def interval_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capacity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measured throughput and response time at peak load beside the queueing-network bounds.
 
-    Tests that lack one of the three series have no interval demand and no row; they are named
-    in a warning (one small row per test is gathered for it) instead of failing the report.
+    Tests that lack one of the three series have no interval demand and no row; they are all
+    written to a table that a warning names, instead of failing the report.
     """
     threads, responses, util = (_t(spark, tables_dir, n) for n in ("active_threads", "response_times",
                                                                    "host_utilization"))
@@ -82,21 +82,21 @@ def capacity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return capacity.capacity_report(threads, responses, util, _t(spark, tables_dir, "request_log"))
 
 
-def report_incomplete(flags: DataFrame, shown: int = 20) -> list[int]:
-    """Log the tests without all three series (up to ``shown`` ids, and how many in all)."""
-    row = (flags.where(~F.col("complete"))
-           .agg(F.count(F.lit(1)).alias("n"),
-                F.slice(F.array_sort(F.collect_list("test_run")), 1, shown).alias("ids"))
-           .first())
-    n, ids = row["n"], list(row["ids"] or [])
+def report_incomplete(flags: DataFrame) -> DataFrame:
+    """Write every test without all three series to a table, log its place and row count, and return it."""
+    spark = flags.sparkSession
+    folder = run_folder(spark, "incomplete_tests")
+    flags.where(~F.col("complete")).write.parquet(folder)
+    incomplete = spark.read.schema(flags.schema).parquet(folder)
+    n = incomplete.count()
     if n:
-        log.warning("%d load tests lack a series needed for the capacity report and are left out: %s%s",
-                    n, ", ".join(map(str, ids)), " ..." if n > shown else "")
-    return ids
+        log.warning("%d load tests lack a series needed for the capacity report and are left out; they are listed in %s", n, folder)
+    return incomplete
 
 
 def asymptotic_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return capacity.asymptotic_bounds(capacity_report(spark, tables_dir))
+    return capacity.asymptotic_bounds(capacity.measured_capacity(
+        *(_t(spark, tables_dir, n) for n in ("active_threads", "response_times", "host_utilization", "request_log"))))
 
 
 def complete_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def register_sales_lines(spark: SparkSession, sales: DataFrame) -> DataFrame:
 
 def candidate_sql(spans: DataFrame) -> DataFrame:
     """One row per distinct SQL-generation span: its run, start time and cleaned SQL text."""
-    rows = unique_spans(spans).where(F.col("name") == "sql_query_gen")
+    rows = unique_spans(spans, "sql_query_gen")
     return rows.select("span_id", "agentrun_id", "start_time", F.col("attributes").getItem("call_id").alias("call_id"),
                        candidate_text(F.col("output")).alias("sql"))
 
@@ -75,17 +75,18 @@ def candidate_text(reply) -> Column:
     return F.when(cleaned.endswith(";"), cleaned.substr(F.lit(1), F.length(cleaned) - 1)).otherwise(cleaned)
 
 
-def _statuses(spark: SparkSession, candidates: DataFrame) -> DataFrame:
+def _statuses(spark: SparkSession, candidates: DataFrame, stored: bool) -> DataFrame:
     names_table = F.lower(F.col("sql")).contains(SALES_VIEW)
     texts = [r.sql for r in candidates.where(names_table).select("sql").distinct().collect()]
-    return consensus.run_candidates(spark, texts, PARALLELISM, run_folder(spark, "candidate_results"))
+    return consensus.run_candidates(spark, texts, PARALLELISM, run_folder(spark, "candidate_results") if stored else None)
 
 
-def candidate_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def candidate_statuses(spark: SparkSession, tables_dir: str, stored: bool = False) -> DataFrame:
+    """Every candidate with its status and row count; its result is kept only if ``stored``, else just counted."""
     spans = read_table(spark, tables_dir, "agent_spans")
     register_current_sales(spark, tables_dir)
     cands = candidate_sql(spans)
-    status = _statuses(spark, cands)
+    status = _statuses(spark, cands, stored)
     out = cands.join(status, "sql", "left")
     no_table = F.col("sql").isNull() | ~F.lower(F.col("sql")).contains(SALES_VIEW)
     return out.select("span_id", "agentrun_id", "start_time", "call_id", "sql",
@@ -133,7 +134,7 @@ def fold_results(spark: SparkSession, ok: DataFrame, key: str, order: list[str])
 
 
 def _run_merges(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame | None, list]]:
-    st = candidate_statuses(spark, tables_dir).where(F.col("status") == "ok")
+    st = candidate_statuses(spark, tables_dir, stored=True).where(F.col("status") == "ok")
     return fold_results(spark, st, "agentrun_id", ["start_time", "span_id"])
 
 
