@@ -184,12 +184,14 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: int = 80, id_c
              .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component").join(sets, "node"))
 
     def compared(block: pd.DataFrame) -> pd.DataFrame:
-        nodes = block["node"].to_numpy()
-        reach = groups_in_block([np.asarray(s) for s in block["ngrams"]], block["component"].to_numpy(), similarity)
-        return pd.DataFrame({"a": nodes, "b": nodes[reach]})
-
-    more = dealt.groupBy("cluster", "i", "j").applyInPandas(compared, "a long, b long").where("a <> b").distinct()
-    found = components(links.union(more))
+        group = block["component"].to_numpy()
+        reach = groups_in_block([np.asarray(s) for s in block["ngrams"]], group, similarity)
+        return pd.DataFrame({"a": group, "b": group[reach]})
+
+    # Links between whole groups, each of which counts as one node from here on.
+    joined = written(components(dealt.groupBy("cluster", "i", "j").applyInPandas(compared, "a long, b long")), "joined-groups")
+    found = (known.join(joined.toDF("component", "joined"), "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
+             .union(joined).distinct())
     named = sizes.where("n > 0").join(found, "node", "left").select("id", "node", "n", F.coalesce("component", "node").alias("component"))
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     return (named.join(lowest, "component").select("id", F.col("n").alias("n_ngrams"), "component_id")
