@@ -87,6 +87,15 @@ def test_stream_eval_log_judges_once_per_call(spark, scratch):
                                        "NOT_PARSABLE"}
     assert streams.stream_eval_log(spark, src, folder, judge).count() == len(rows)
 
+    # Calls that are stored only after their spans were judged still get their verdicts.
+    late, calls = os.path.join(scratch, "late"), os.path.join(src, "tool_calls.parquet")
+    held = spark.read.parquet(calls).limit(0).toPandas()
+    os.rename(calls, os.path.join(src, "held.parquet"))
+    held.to_parquet(calls)
+    assert streams.stream_eval_log(spark, src, late, judge).count() == 0
+    os.replace(os.path.join(src, "held.parquet"), calls)
+    assert streams.stream_eval_log(spark, src, late, judge).count() == len(rows)
+
 
 def test_questions_answered_end_to_end(spark):
     from decimal import Decimal

@@ -25,7 +25,9 @@ def test_sales_ingest_merge_matches_duckdb_and_reruns_unchanged(spark, scratch,
     assert_same_rows(got, want, ["line_id"])
     again = jobs.sales_ingest_merge(spark, d, root)
     assert_same_rows(again, want, ["line_id"])
-    assert ingest.read_quarantine(spark, root).where("reason IS NULL").count() == 0
+    bad = ingest.read_quarantine(spark, root)
+    assert bad.where("reason IS NULL").count() == 0
+    assert bad.where("version > 0").count() == 0  # the second run brings no new bad rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -157,3 +159,41 @@ def test_stream_load_metrics_with_lateness_bound(spark, scratch):
     exact = jobs.stream_load_metrics(spark, d, os.path.join(scratch, "x"))
     # A month of allowed lateness covers these tests, so the bounded state gives the same windows.
     assert sorted(tuple(r)[:5] for r in bounded.collect()) == sorted(tuple(r)[:5] for r in exact.collect())
+
+
+def test_passed_windows_leave_the_state(spark, scratch):
+    from pyspark.sql import functions as F
+    src = os.path.join(scratch, "requests")
+    hours = spark.range(6).select(F.lit("t").alias("test_run"), F.lit("l").alias("label"), (F.col("id") * 3_600_000).alias("timeStamp"),
+                                  F.lit(5).cast("long").alias("elapsed"), F.lit(True).alias("success"))
+    for i in range(6):
+        hours.where(F.col("timeStamp") == i * 3_600_000).coalesce(1).write.mode("append").parquet(src)
+    rows = spark.readStream.schema(hours.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    rows = rows.withColumn("end", F.timestamp_millis(F.col("timeStamp") + F.col("elapsed"))).withWatermark("end", "1 minute")
+    query = (streams.load_window_metrics(rows, end_time="end").writeStream.outputMode("update").format("noop")
+             .option("checkpointLocation", os.path.join(scratch, "state")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) >= 6
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2
+
+
+def test_a_failing_stream_holds_up_no_other_and_is_retried(spark, scratch):
+    from tillscope.sources.schemas import CALL_SAMPLES, EMISSIONS, REQUEST_LOG, TOOL_CALLS
+    src, folder = os.path.join(scratch, "src"), os.path.join(scratch, "run")
+    t = dt.datetime(2026, 1, 1, 10)
+    for name, rows, schema in (("tool_calls", [("c1", "r1", None, 1, "analyzing_data", t, 2.0)], TOOL_CALLS), ("emissions", [], EMISSIONS),
+                               ("call_samples", [("c1", 1, t, 10.0, 20.0, None)], CALL_SAMPLES), ("request_log", [], REQUEST_LOG)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, f"{name}.parquet"))
+    calls = os.path.join(src, "tool_calls.parquet")
+    part = os.path.join(calls, next(f for f in os.listdir(calls) if f.startswith("part-")))
+    with open(part, "rb") as f:
+        good = f.read()
+    os.remove(os.path.join(calls, f".{os.path.basename(part)}.crc"))
+    with open(part, "wb") as f:
+        f.write(b"a broken file, made up for the test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        jobs.stream_call_log(spark, src, folder)
+    assert spark.read.parquet(os.path.join(folder, "landed", "call_samples")).count() == 1
+    with open(part, "wb") as f:
+        f.write(good)
+    assert [r.cpu_utilization for r in jobs.stream_call_log(spark, src, folder).collect()] == [10.0]

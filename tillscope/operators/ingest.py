@@ -20,7 +20,6 @@ rewrites the same folders from the same earlier state and commits the same rows
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -28,6 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tillscope.functions.columns import class_code
 from tillscope.operators.dedup import latest_rows
 from tillscope.sources.schemas import RETAIL_SALES
+from tillscope.sources.tables import read_existing
 
 # A stored sale value may differ from qty * unit_price * (1 - discount) by at most a cent.
 VALUE_TOLERANCE = "0.01"
@@ -51,7 +51,7 @@ def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = raw.withColumn("reason", invalid_reason())
     valid = (tagged.where(F.col("reason").isNull()).drop("reason")
              .withColumn("product_class_code", class_code("product_class_code")))
-    return valid.select(*RETAIL_SALES.fieldNames()), tagged.where(F.col("reason").isNotNull())
+    return valid.select(*RETAIL_SALES.fieldNames()), tagged.where(F.col("reason").isNotNull()).select(*RETAIL_SALES.fieldNames(), "reason")
 
 
 def merge_latest(current: DataFrame | None, valid: DataFrame) -> DataFrame:
@@ -64,15 +64,8 @@ def sale_month(sold_at="sold_at") -> Column:
     return F.date_format(F.col(sold_at), "yyyy-MM")
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _manifest(spark: SparkSession, root: str) -> list[tuple[int, str, int]]:
-    commits = _read(spark, f"{root}/commits", _COMMITS)
+    commits = read_existing(spark, f"{root}/commits", _COMMITS)
     if commits is None:
         return []
     return sorted({(r.version, r.month, r.data_version) for r in commits.collect()})
@@ -122,6 +115,9 @@ def upsert(spark: SparkSession, root: str, raw: DataFrame, version: int) -> Data
     versions = sorted({v for v, _, _ in manifest})
     earlier = [v for v in versions if v < version]
     valid, invalid = validate(raw)
+    known_bad = read_quarantine(spark, root)
+    if known_bad is not None:  # a load that runs again brings no new bad rows
+        invalid = invalid.subtract(known_bad.where(F.col("version") < version).select(*invalid.columns))
     invalid.write.mode("overwrite").parquet(f"{root}/quarantine/version={version}")
     months = valid.select(sale_month().alias("m"))
     if earlier:
@@ -133,9 +129,12 @@ def upsert(spark: SparkSession, root: str, raw: DataFrame, version: int) -> Data
     touched = sorted(r.m for r in months.distinct().collect() if r.m is not None)
     before = _read_months(spark, _month_paths(manifest, root, earlier[-1], touched)) if earlier else None
     merged = merge_latest(before, valid).withColumn("month", sale_month())
-    merged.write.mode("overwrite").partitionBy("month").parquet(f"{root}/data/version={version}")
+    folder = f"{root}/data/version={version}"
+    # Small months get one file each, large ones are shared out.
+    merged.hint("rebalance", F.col("month")).write.mode("overwrite").partitionBy("month").parquet(folder)
     if version not in versions:
-        written = {r.month for r in merged.select("month").distinct().collect()}
+        stored = spark.read.schema(StructType([*RETAIL_SALES.fields, StructField("month", StringType())])).parquet(folder)
+        written = {r.month for r in stored.select("month").distinct().collect()}
         # One row per touched month, plus a marker so that a merge touching nothing still counts.
         rows = [(version, m, version if m in written else -1) for m in touched] + [(version, "", -1)]
         spark.createDataFrame(rows, _COMMITS).write.mode("append").parquet(f"{root}/commits")
@@ -151,4 +150,4 @@ def next_version(spark: SparkSession, root: str) -> int:
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
     """All quarantined rows with their reason and the merge ``version`` that rejected them."""
     schema = StructType(RETAIL_SALES.fields + [StructField("reason", StringType()), StructField("version", LongType())])
-    return _read(spark, f"{root}/quarantine", schema)
+    return read_existing(spark, f"{root}/quarantine", schema)

@@ -32,10 +32,13 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     return reader.parquet(path)
 
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet; any other fault is raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -47,7 +50,7 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[s
     stored keys are a narrow projection of the table, so only key columns are read for the check.
     """
     incoming = rows.dropDuplicates(key)
-    stored = _existing(spark, path, rows.schema)
+    stored = read_existing(spark, path, rows.schema)
     if stored is not None:
         incoming = incoming.join(stored.select(*key).distinct(), key, "left_anti")
     incoming.write.mode("append").parquet(path)

@@ -10,15 +10,16 @@ job passes ``trigger={"processingTime": ...}`` instead.
 from __future__ import annotations
 
 import os
+import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tillscope.operators import inference, ingest, telemetry, traces
 from tillscope.sources.schemas import TABLES
-from tillscope.sources.tables import append_new_keys, read_stream, read_table
+from tillscope.sources.tables import append_new_keys, read_existing, read_stream, read_table
 
 # Width of the live load-test windows, in ms of request end time.
 WINDOW_MS = 10_000
@@ -26,10 +27,12 @@ WINDOW_MS = 10_000
 ACCURACY = 10_000
 
 
-def _run(query_writer, checkpoint: str, trigger: dict | None):
-    writer = query_writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    q = writer.start()
+def _start(query_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return query_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _run(query_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    q = _start(query_writer, checkpoint, trigger)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -68,18 +71,23 @@ def stream_span_ingest(spark: SparkSession, tables_dir: str, table: str, checkpo
     return spark.read.parquet(table)
 
 
-def load_window_metrics(requests: DataFrame, width_ms: int = WINDOW_MS, accuracy: int = ACCURACY) -> DataFrame:
+def load_window_metrics(requests: DataFrame, width_ms: int = WINDOW_MS, accuracy: int = ACCURACY,
+                        end_time: str | None = None) -> DataFrame:
     """Per test, label and tumbling window of request end time: counts, errors, mean and approximate percentiles.
 
-    Works on a static or a streaming frame of distinct requests.
+    Works on a static or a streaming frame of distinct requests. ``end_time`` names a timestamp
+    column of request ends that has a watermark; windows that it has passed then leave the
+    streaming state. Requests without an end time are left out in that case.
     """
     end = F.col("timeStamp") + F.col("elapsed")
     start = (F.floor(end / width_ms) * width_ms).cast("long")
+    window = F.window(end_time, f"{width_ms} milliseconds") if end_time else start
     q = F.percentile_approx("elapsed", [0.9, 0.95, 0.99], accuracy)
-    agg = requests.groupBy("test_run", "label", start.alias("window_start")).agg(
+    agg = requests.groupBy("test_run", "label", window.alias("_window")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("success")).alias("errors"),
         F.avg("elapsed").alias("mean_ms"), q.alias("_q"))
-    return agg.select("test_run", "label", "window_start", "requests", "errors", "mean_ms",
+    start = F.unix_millis("_window.start") if end_time else F.col("_window")
+    return agg.select("test_run", "label", start.alias("window_start"), "requests", "errors", "mean_ms",
                       *[F.col("_q")[i].cast("long").alias(n) for i, n in enumerate(["p90_ms", "p95_ms", "p99_ms"])])
 
 
@@ -96,10 +104,10 @@ def stream_load_metrics(spark: SparkSession, tables_dir: str, out_dir: str, chec
     requests = read_stream(spark, tables_dir, "request_log")
     if lateness:
         requests = (requests.withColumn("_end", F.timestamp_millis(F.col("timeStamp") + F.col("elapsed")))
-                    .withWatermark("_end", lateness).dropDuplicatesWithinWatermark().drop("_end"))
+                    .withWatermark("_end", lateness).dropDuplicatesWithinWatermark())
     else:
         requests = requests.dropDuplicates()
-    windows = load_window_metrics(requests)
+    windows = load_window_metrics(requests, end_time="_end" if lateness else None)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
@@ -121,8 +129,8 @@ def final_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 CALL_LOG_STREAMS = ("tool_calls", "emissions", "call_samples")
 
 
-def land_stream(spark: SparkSession, tables_dir: str, name: str, folder: str, trigger: dict | None = None) -> str:
-    """Copy a table's arriving rows into ``folder/<name>``, one sub-folder per micro-batch.
+def land_stream(spark: SparkSession, tables_dir: str, name: str, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start to copy a table's arriving rows into ``folder/<name>``, one sub-folder per micro-batch.
 
     A replayed batch overwrites its own sub-folder, so the landed copy never holds a batch twice.
     """
@@ -131,63 +139,87 @@ def land_stream(spark: SparkSession, tables_dir: str, name: str, folder: str, tr
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
 
-    _run(read_stream(spark, tables_dir, name).writeStream.foreachBatch(land),
-         os.path.join(folder, "_checkpoints", name), trigger)
-    return target
+    return _start(read_stream(spark, tables_dir, name).writeStream.foreachBatch(land),
+                  os.path.join(folder, "_checkpoints", name), trigger)
 
 
-def stream_call_log(spark: SparkSession, tables_dir: str, folder: str, trigger: dict | None = None) -> DataFrame:
+def stream_call_log(spark: SparkSession, tables_dir: str, folder: str, trigger: dict | None = None,
+                    refresh: float = 60.0) -> DataFrame:
     """Per-call energy and utilization log from streams of calls, tracker rows and samples.
 
-    Each stream lands its rows (checkpointed, one folder per batch, so a failing batch is retried
-    on its own without holding up the others). The log is then rebuilt from everything landed,
-    one row per call, so a tracker row or sample that arrives after its call still reaches it.
+    The streams run side by side, each landing its rows (checkpointed, one folder per batch). The
+    log is rebuilt from everything landed every ``refresh`` seconds and when the streams have
+    ended, one row per call, so a tracker row or sample that arrives after its call still reaches
+    it. A stream whose batch fails is started again at the next refresh, while others run; if it
+    still fails at the end, its error is raised once the log of the others' rows is written.
     """
-    landed = {n: land_stream(spark, tables_dir, n, os.path.join(folder, "landed"), trigger) for n in CALL_LOG_STREAMS}
+    landing, out = os.path.join(folder, "landed"), os.path.join(folder, "log")
+    start = lambda name: land_stream(spark, tables_dir, name, landing, trigger)
+    queries = {name: start(name) for name in CALL_LOG_STREAMS}
 
     def read(name: str) -> DataFrame:
-        try:
-            return spark.read.schema(TABLES[name]).option("recursiveFileLookup", "true").parquet(landed[name])
-        except AnalysisException:  # nothing has arrived yet
-            return spark.createDataFrame([], TABLES[name])
-
-    log = telemetry.call_energy_log(read("tool_calls").dropDuplicates(["call_id"]), read("emissions"),
-                                    read("call_samples"), read_table(spark, tables_dir, "request_log"))
-    out = os.path.join(folder, "log")
-    log.write.mode("overwrite").parquet(out)
+        found = read_existing(spark, os.path.join(landing, name), TABLES[name])
+        return spark.createDataFrame([], TABLES[name]) if found is None else found.select(*TABLES[name].fieldNames())
+
+    while True:
+        until = time.monotonic() + refresh
+        while any(q.isActive for q in queries.values()) and time.monotonic() < until:
+            time.sleep(0.1)
+        running = any(q.isActive for q in queries.values())
+        log = telemetry.call_energy_log(read("tool_calls").dropDuplicates(["call_id"]), read("emissions"),
+                                        read("call_samples"), read_table(spark, tables_dir, "request_log"))
+        log.write.mode("overwrite").parquet(out)
+        if not running:
+            break
+        queries = {name: start(name) if q.exception() else q for name, q in queries.items()}
+    for q in queries.values():
+        if q.exception():
+            raise q.exception()
     return spark.read.schema(log.schema).parquet(out)
 
 
-def stream_eval_log(spark: SparkSession, tables_dir: str, folder: str, judge, trigger: dict | None = None) -> DataFrame:
+# Verdicts by span, kept until their calls are known.
+_VERDICTS = StructType([StructField("span_id", StringType()), StructField("id_tool", StringType()), StructField("start_time", TimestampType()),
+                        StructField("score", IntegerType()), StructField("label", StringType())])
+
+
+def stream_eval_log(spark: SparkSession, tables_dir: str, folder: str, judge, trigger: dict | None = None) -> DataFrame | None:
     """Judge arriving spans with ``judge`` (a caller-supplied model) and append the 14-column evaluation log.
 
-    Each micro-batch of exported spans is reduced to new spans with a non-empty input and reply
-    (empty ones are skipped), judged, linked to its call through the ``call_id`` attribute and
-    joined to the call's energy and utilization row; the log gains one row per call, the verdict
-    of the call's latest judged span. Appends are keyed on the call id, so a replayed batch or
-    a restart adds nothing, and a batch whose judge calls fail records the error text instead
-    of stopping the stream.
+    Each micro-batch of exported spans is reduced to spans with a non-empty input and reply that
+    have no verdict yet, and their verdicts are stored. Verdicts whose call, linked through the
+    ``call_id`` attribute, is known by then are logged with its energy and utilization, one row
+    per call with the verdict of its latest judged span; the others wait for a later batch or
+    run. A replayed batch or a restart adds nothing, and a batch whose judge calls fail records
+    the error text instead of stopping the stream. None if no span has been judged yet.
     """
     spans = read_stream(spark, tables_dir, "agent_spans")
-    table = os.path.join(folder, "eval_log")
-    calls = telemetry.call_energy_log(*[read_table(spark, tables_dir, n)
-                                        for n in ("tool_calls", "emissions", "call_samples", "request_log")])
+    table, judged = os.path.join(folder, "eval_log"), os.path.join(folder, "verdicts")
+
+    def log_known(session: SparkSession) -> DataFrame | None:
+        verdicts = read_existing(session, judged, _VERDICTS)
+        if verdicts is None:
+            return None
+        calls = telemetry.call_energy_log(*[read_table(session, tables_dir, n)
+                                            for n in ("tool_calls", "emissions", "call_samples", "request_log")])
+        latest = verdicts.groupBy("id_tool").agg(F.max_by(F.struct("score", "label"), F.struct("start_time", "span_id")).alias("_v"))
+        rows = calls.join(latest, "id_tool").select(
+            *[F.col(f"_v.{c}").alias(c) if c in ("score", "label") else F.col(c) for c in telemetry.LOG_COLUMNS])
+        return append_new_keys(session, rows, table, ["id_tool"])
 
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         usable = (batch.where((F.length(F.trim(F.coalesce("input", F.lit("")))) > 0)
                               & (F.length(F.trim(F.coalesce("output", F.lit("")))) > 0))
                   .withColumn("id_tool", F.col("attributes").getItem("call_id"))
                   .where(F.col("id_tool").isNotNull()))
+        known = read_existing(session, judged, _VERDICTS)
+        if known is not None:
+            usable = usable.join(known.select("span_id"), "span_id", "left_anti")
         links = traces.unique_spans(usable).select("span_id", "id_tool", "start_time")
-        verdicts = (inference.judge_classify(usable, judge).join(links, "span_id")
-                    .groupBy("id_tool").agg(F.max_by(F.struct("score", "label"),
-                                                     F.struct("start_time", "span_id")).alias("_v")))
-        rows = calls.join(verdicts, "id_tool").select(
-            *[F.col(f"_v.{c}").alias(c) if c in ("score", "label") else F.col(c) for c in telemetry.LOG_COLUMNS])
-        append_new_keys(batch.sparkSession, rows, table, ["id_tool"])
+        verdicts = inference.judge_classify(usable, judge).join(links, "span_id")
+        append_new_keys(session, verdicts.select(*[F.col(f.name).cast(f.dataType) for f in _VERDICTS]), judged, ["span_id"])
+        log_known(session)
 
     _run(spans.writeStream.foreachBatch(judge_batch), os.path.join(folder, "checkpoint"), trigger)
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:  # no span has been judged yet
-        return None
+    return log_known(spark)
