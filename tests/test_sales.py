@@ -124,3 +124,9 @@ def test_mean_is_not_rounded_before_it_becomes_a_double(spark):
     amounts = spark.sql("SELECT CAST(v AS DECIMAL(18,2)) AS v FROM VALUES (0.01), (0.01), (0.03), (NULL) AS t(v)")
     assert abs(amounts.agg(exact_mean("v")).first()[0] - 0.05 / 3) < 1e-15
     assert amounts.where(F.lit(False)).agg(exact_mean("v")).first()[0] is None
+
+
+def test_sales_scan_describes_the_stored_columns(spark, scratch):
+    assert [r.data_type for r in jobs.sales_scan(spark, tables_dir("sf0.001")).collect()] == [f.dataType.simpleString() for f in RETAIL_SALES]
+    spark.sql("SELECT 1L AS line_id, DATE'2025-01-01' AS extra").write.parquet(f"{scratch}/retail_sales.parquet")
+    assert [tuple(r) for r in jobs.sales_scan(spark, scratch).collect()] == [(1, "line_id", "bigint", False), (2, "extra", "date", True)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from tillscope.sources.tables import read_table
+from tillscope.sources.tables import table_path
 
 _DATE_TYPES = ("date", "timestamp", "timestamp_ntz")
 
@@ -29,6 +29,6 @@ def register_sales(spark: SparkSession, sales: DataFrame, name: str = "retail_sa
 
 
 def sales_scan(spark: SparkSession, tables_dir: str, name: str = "retail_sales") -> DataFrame:
-    """Read the sales table, register it as ``name`` and return its column description."""
-    sales = register_sales(spark, read_table(spark, tables_dir, "retail_sales"), name)
+    """Register the sales table as ``name`` with the columns that it is stored with, and describe them."""
+    sales = register_sales(spark, spark.read.parquet(table_path(tables_dir, "retail_sales")), name)
     return describe_columns(spark, sales)
