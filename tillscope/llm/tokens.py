@@ -18,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillscope.llm.tables import written
 from tillscope.llm.words import SPACED, Texts, span_codes, texts
 from tillscope.session import run_folder
 from tillscope.sources.tables import table_path
 
 END_ID = 0
 #: Bytes of text encoded at once.
-SLICE = 1 << 20
-BLOCK_IDS = 1 << 20
+SLICE = 1 << 18
+BLOCK_IDS = 1 << 19
 LANES = 1024
 #: Rows of lanes between two stored states.
 SEGMENT = 256
@@ -39,7 +40,7 @@ class Encoder:
     """Ids of many texts. Stretches of text that no token spans are encoded once and remembered."""
 
     #: Remembered stretches, after which the memory is emptied.
-    MOST = 4_000_000
+    MOST = 600_000
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -242,33 +243,16 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, id_column: s
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
 
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, total = encoder(tokenizer_json), np.zeros(0, np.int64)
-        for batch in batches:
-            for part in texts(batch.column(0), SLICE):
-                found = np.bincount(coder.encode(part)[0], minlength=len(total))
-                found[:len(total)] += total
-                total = found
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
-
-    rows.select("text").mapInArrow(counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).coalesce(1).write.parquet(f"{folder}/frequencies")
-    table = _frequencies(spark.read.parquet(f"{folder}/frequencies"))
-    shared = spark.sparkContext.broadcast(table)
-    schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                        ("lengths", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("lanes", pa.int32()), ("states", pa.binary()),
-                        ("offsets", pa.list_(pa.int64())), ("code", pa.binary()), ("ids_crc32", pa.int64())])
-
-    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, block, before, waiting, part_no = encoder(tokenizer_json), 0, 0, [], 0
 
         def close() -> pa.RecordBatch:
             nonlocal block, before, waiting
             ids = np.concatenate([w[0] for w in waiting])
             row = {"part": part_no, "block": block, "before": before, "doc_ids": [d for w in waiting for d in w[2]],
-                   "lengths": np.concatenate([w[1] for w in waiting]).tolist()} | pack(ids, shared.value)
+                   "lengths": np.concatenate([w[1] for w in waiting]).tolist(), "ids": ids.tobytes()}
             block, before, waiting = block + 1, before + len(ids), []
-            return pa.RecordBatch.from_pylist([row], schema)
+            return pa.RecordBatch.from_pylist([row], ids_schema)
 
         for batch in batches:
             part_no = batch.column(2)[0].as_py() if len(batch) else part_no
@@ -279,8 +263,33 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, id_column: s
         if waiting:
             yield close()
 
-    (rows.repartitionByRange("id").sortWithinPartitions("id", "text").withColumn("part", F.spark_partition_id())
-     .mapInArrow(packed, BLOCKS).write.parquet(f"{folder}/blocks"))
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch.column(0):
+                found = np.bincount(np.frombuffer(ids.as_buffer(), np.uint32), minlength=len(total))
+                found[:len(total)] += total
+                total = found
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
+
+    places = [("part", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64()))]
+    ids_schema = pa.schema([*places, ("ids", pa.binary())])
+    # Texts are encoded once; counting and packing read the ids.
+    blocks = written(rows.repartitionByRange("id").sortWithinPartitions("id", "text").withColumn("part", F.spark_partition_id())
+                     .mapInArrow(encoded, "part int, block int, before long, doc_ids array<long>, lengths array<long>, ids binary"), "plain-ids")
+    blocks.select("ids").mapInArrow(counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).coalesce(1).write.parquet(f"{folder}/frequencies")
+    shared = spark.sparkContext.broadcast(_frequencies(spark.read.parquet(f"{folder}/frequencies")))
+    schema = pa.schema([*places, ("n_ids", pa.int64()), ("lanes", pa.int32()), ("states", pa.binary()), ("offsets", pa.list_(pa.int64())), ("code", pa.binary()), ("ids_crc32", pa.int64())])
+
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                ids = np.frombuffer(row.pop("ids"), np.uint32)
+                yield pa.RecordBatch.from_pylist([row | pack(ids, shared.value)], schema)
+
+    blocks.mapInArrow(packed, BLOCKS).write.parquet(f"{folder}/blocks")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
