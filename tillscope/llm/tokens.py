@@ -249,8 +249,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, id_column: s
         def close() -> pa.RecordBatch:
             nonlocal block, before, waiting
             ids = np.concatenate([w[0] for w in waiting])
+            times = np.bincount(ids)
+            seen = np.flatnonzero(times)
             row = {"part": part_no, "block": block, "before": before, "doc_ids": [d for w in waiting for d in w[2]],
-                   "lengths": np.concatenate([w[1] for w in waiting]).tolist(), "ids": ids.tobytes()}
+                   "lengths": np.concatenate([w[1] for w in waiting]).tolist(), "tokens": seen.tolist(), "times": times[seen].tolist(), "ids": ids.tobytes()}
             block, before, waiting = block + 1, before + len(ids), []
             return pa.RecordBatch.from_pylist([row], ids_schema)
 
@@ -263,22 +265,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, id_column: s
         if waiting:
             yield close()
 
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), np.uint32), minlength=len(total))
-                found[:len(total)] += total
-                total = found
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
-
     places = [("part", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64()))]
-    ids_schema = pa.schema([*places, ("ids", pa.binary())])
-    # Texts are encoded once; counting and packing read the ids.
+    ids_schema = pa.schema([*places, ("tokens", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())), ("ids", pa.binary())])
+    # Texts are encoded once; each block carries the counts of its ids.
     blocks = written(rows.repartitionByRange("id").sortWithinPartitions("id", "text").withColumn("part", F.spark_partition_id())
-                     .mapInArrow(encoded, "part int, block int, before long, doc_ids array<long>, lengths array<long>, ids binary"), "plain-ids")
-    blocks.select("ids").mapInArrow(counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).coalesce(1).write.parquet(f"{folder}/frequencies")
+                     .mapInArrow(encoded, "part int, block int, before long, doc_ids array<long>, lengths array<long>, tokens array<long>, times array<long>, ids binary"), "plain-ids")
+    counts = blocks.select(F.inline(F.arrays_zip("tokens", "times"))).groupBy(F.col("tokens").alias("token")).agg(F.sum("times").alias("n"))
+    counts.coalesce(1).write.parquet(f"{folder}/frequencies")
     shared = spark.sparkContext.broadcast(_frequencies(spark.read.parquet(f"{folder}/frequencies")))
     schema = pa.schema([*places, ("n_ids", pa.int64()), ("lanes", pa.int32()), ("states", pa.binary()), ("offsets", pa.list_(pa.int64())), ("code", pa.binary()), ("ids_crc32", pa.int64())])
 
@@ -289,7 +282,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, id_column: s
                 ids = np.frombuffer(row.pop("ids"), np.uint32)
                 yield pa.RecordBatch.from_pylist([row | pack(ids, shared.value)], schema)
 
-    blocks.mapInArrow(packed, BLOCKS).write.parquet(f"{folder}/blocks")
+    blocks.drop("tokens", "times").mapInArrow(packed, BLOCKS).write.parquet(f"{folder}/blocks")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
