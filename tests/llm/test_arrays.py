@@ -103,13 +103,12 @@ def test_swapping_identity_terms_hardly_changes_a_score():
 def test_probabilities_of_all_words_in_the_tree_add_up_to_one():
     column = pa.array(["a b a c a", "b a"])
     part = next(texts(column))
-    codes, n = np.unique(scoring.tokens(part).code, return_counts=True)
+    of = scoring.word_symbols(part)
+    codes, n = np.unique(of.code, return_counts=True)
     tree = scoring.build_tree(np.append(codes, scoring.ESCAPE), np.append(n, 1))
-    ways, mixer, total = scoring.counters(np.ones((2, scoring.PLACES[-1]), np.float32)), scoring.Mixer(), 0.0
-    for word in ("a", "b", "c", "", "zz"):
-        own = next(texts(pa.array([word])), None)
-        own = own if word else scoring.Texts(slice(0, 1), np.zeros(0, np.uint8), np.zeros(2, np.int64))
-        steps = next(scoring.decisions(own, scoring.tokens(own), tree))
-        first = steps.token == 0
-        total += 10 ** mixer.log10(steps, ways)[first].sum()
+    leaves, given = np.arange(len(tree.codes)), scoring.Given(*(np.zeros(0, k) for k in (np.uint64, np.int32, np.int64)))
+    place = np.concatenate((tree.place[tree.find(of.code)[0]], leaves))
+    near, far = (np.concatenate((x, np.full(len(leaves), x[1]))) for x in (of.near, of.far))
+    logs = scoring.predicted(near, far, place, np.arange(len(place)) < len(of.code), given, tree)
+    total = (10 ** logs[len(of.code):]).sum()
     assert total == pytest.approx(1)

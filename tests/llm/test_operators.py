@@ -108,3 +108,18 @@ def test_urls(spark, empty):
 def test_links_in_pages(spark):
     pages = spark.createDataFrame([("http://a", '<a href="/in"><a HREF=\'https://b.org/x\'>'), ("http://c", None)], "url string, html string")
     assert collected(urls.page_links(pages)) == [("http://a", "https://b.org/x")]
+
+
+def test_text_scores_know_every_word_and_the_word_before(spark, monkeypatch):
+    # Made up for the test: "b" follows "a" and "d" follows "c"; a tree of few words leaves most of them outside.
+    rows = [(i, " ".join(["a b c d"] * 5 + [f"often{i % 7}"] * (1 + i % 7 * 3)), True) for i in range(70)] + [(100, "a b", False), (101, "a d", False), (102, "often6", False), (103, "often0", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    scores = lambda: {r.id: r.score for r in scoring.score_texts(docs, "train").collect()}
+    whole = scores()
+    assert whole[100] > whole[101] + 0.5
+    monkeypatch.setattr(scoring, "TOGETHER", 200)  # shares out what follows common words
+    shared = scores()
+    assert len(shared) == len(rows) and shared[100] > shared[101] + 0.5
+    monkeypatch.setattr(scoring, "TREE_WORDS", 4)
+    few = scores()
+    assert few[102] > few[103] + 0.5

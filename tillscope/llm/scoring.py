@@ -1,22 +1,22 @@
 """Log-probability of a text under a model that predicts it bit by bit.
 
-Frequent words are leaves of a Huffman tree; any other word is an escape leaf followed by its bytes.
-Each step down the tree, and each bit of a byte, is predicted by several tables of counts, indexed by
-hashed contexts: for words the last one and two very common words before, for bytes up to
-five bytes before. A logistic
-mixer adds their predictions with weights that a gate selects by depth and by how often the longest
-context was seen; the weights are learned online over training texts, and an adaptive map of observed
-outcomes refines the result. All probabilities together are those of whole texts.
+Words seen more than once are leaves of a Huffman tree. Any other word is an escape leaf, then its share of
+the words counted there or, if the training texts lack it, its bytes. Each step down a tree is predicted
+from three counts: of the node, of the node after the word before, and of the node after the two words before.
+A logistic mixer adds these predictions with weights that a gate selects by depth and by how often the
+contexts were seen; an adaptive map of observed outcomes refines the result.
+
+Symbols are dealt out by the word before them, so that a task holds all counts of its contexts, however many
+the training texts have. Each task learns its mixer from all training symbols that it holds.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,208 +26,329 @@ from tillscope.llm.tables import written
 from tillscope.llm.words import SPACED_LOWER, Texts, mixed, texts, words
 from tillscope.sources.tables import table_path
 
-#: Words in the tree, the commonest of the training texts; the model's size doesn't grow with the corpus.
+#: Leaves of the tree, the commonest words; all others have their probabilities under the escape leaf.
 TREE_WORDS = (1 << 17) - 2
-#: So many of the commonest words serve as contexts: the last ones tell language and kind of a text.
-MARKERS = 16
-ORDERS = 3
-#: Counters of each context: three for steps in the tree, then three for bits of bytes.
-SIZES = (1 << 17, 1 << 20, 1 << 20, 1 << 18, 1 << 18, 1 << 19)
-PLACES = tuple(sum(SIZES[:i]) for i in range(len(SIZES) + 1))
-#: Training texts over which the mixer's weights are learned, at most; the counts come from all of them.
-MIXER_TEXTS = 2_000
+#: Symbols that are predicted together; those after a word with more of them are shared out.
+TOGETHER = 500_000
+SLICE = 1 << 22
 RATE = 0.3
-#: Tables of so many tasks are added at once.
-TABLES_AT_ONCE = 64
-CHUNK = 4096
+#: Steps between two changes of the mixer's weights.
+BATCH = 4096
 END, ESCAPE = np.uint64(1), np.uint64(2)
-_DEPTHS, _SEEN, _STEPS = 32, 4, 33
+_PLACE = np.uint64((1 << 18) - 1)
+_HALF = np.uint64(32)
+_STEPS = 33
 
 
 class Tree(NamedTuple):
-    """Words by ascending code; the path of word i is steps first[i] to first[i + 1]: the node it stands at and the way it takes."""
+    """Leaves in order, so that those below a node stand together. codes: sorted, with the place and count of each one's leaf.
 
-    words: np.ndarray
+    bits: ways to each leaf, from the highest bit; depth: their number; zero, one: how often each way was taken at the leaf's nodes, from first on.
+    """
+
+    codes: np.ndarray
+    place: np.ndarray
+    count: np.ndarray
+    bits: np.ndarray
+    depth: np.ndarray
     first: np.ndarray
-    node: np.ndarray
-    way: np.ndarray
-    markers: np.ndarray
+    zero: np.ndarray
+    one: np.ndarray
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of each code, and whether the tree has it."""
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return at, self.codes[at] == codes
 
 
 def build_tree(codes: np.ndarray, counts: np.ndarray) -> Tree:
     by = np.argsort(codes)
-    codes, counts = codes[by], counts[by]
+    codes, counts = codes[by], counts[by].astype(np.int64)
+    size = len(codes)
     heap = [(int(n), i) for i, n in enumerate(counts)]
     heapq.heapify(heap)
-    parent, way, new = np.zeros(2 * len(codes), np.int64), np.zeros(2 * len(codes), np.int8), len(codes)
+    parent, way, total, new = np.zeros(2 * size, np.int64), np.zeros(2 * size, np.uint64), np.zeros((2, 2 * size)), size
     while len(heap) > 1:
         (n, a), (m, b) = heapq.heappop(heap), heapq.heappop(heap)
         parent[a], parent[b], way[b] = new, new, 1
+        total[:, new] = n, m
         heapq.heappush(heap, (n + m, new))
         new += 1
-    at, leaf, steps = np.arange(len(codes)), np.arange(len(codes)), []
-    while True:
-        open_ = at != new - 1
-        at, leaf = at[open_], leaf[open_]
-        if not len(at):
-            break
-        steps.append((leaf, parent[at] - len(codes), way[at]))
+    at, leaf, steps = np.arange(size), np.arange(size), []
+    bits, depth = np.zeros(size, np.uint64), np.zeros(size, np.int64)
+    while len(leaf := leaf[at != new - 1]):
+        at = at[at != new - 1]
+        bits[leaf] = (bits[leaf] >> np.uint64(1)) | (way[at] << np.uint64(63))
+        depth[leaf] += 1
         at = parent[at]
-    leaf, node, ways = (np.concatenate([s[i] for s in steps[::-1]]) if steps else np.zeros(0, np.int64) for i in range(3))
-    by = np.argsort(leaf, kind="stable")
-    return Tree(codes, np.concatenate(([0], np.cumsum(np.bincount(leaf, minlength=len(codes))))).astype(np.int64), node[by], ways[by].astype(np.int8),
-                np.sort(codes[np.argsort(-counts, kind="stable")][:MARKERS]))
-
-
-class Steps(NamedTuple):
-    """Binary decisions: counters by context (one row for each order), the way taken, the depth, and the token each one belongs to."""
-
-    slots: np.ndarray
-    way: np.ndarray
-    depth: np.ndarray
-    token: np.ndarray
+        steps.append((leaf, at))
+    order = np.argsort(bits, kind="stable")
+    place = np.empty(size, np.int64)
+    place[order] = np.arange(size)
+    first = np.concatenate(([0], np.cumsum(depth[order])))
+    node = np.zeros(first[-1], np.int64)
+    for up, (leaf, at) in enumerate(steps, 1):
+        node[first[place[leaf]] + depth[leaf] - up] = at
+    return Tree(codes, place, counts, bits[order], depth[order], first[:-1], total[0, node].astype(np.float32), total[1, node].astype(np.float32))
 
 
-class Tokens(NamedTuple):
-    """Words of each text and an end after it. code: of the word; start, end: its bytes; text: its text."""
+class Symbols(NamedTuple):
+    """Symbols of each text and an end after it. near, far: codes of the shorter and the longer context, which contains it; text: its text."""
 
     code: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
+    near: np.ndarray
+    far: np.ndarray
     text: np.ndarray
 
 
-def tokens(part: Texts) -> Tokens:
+def word_symbols(part: Texts) -> Symbols:
+    """Words, after one word and after two."""
     found, n = words(part, SPACED_LOWER), len(part.offsets) - 1
-    place = np.arange(len(found.codes)) + found.text_of()
-    total = len(place) + n
-    code, start, end = np.full(total, END), np.zeros(total, np.int64), np.zeros(total, np.int64)
-    code[place], start[place], end[place] = found.codes, found.starts, found.ends
-    return Tokens(code, start, end, np.repeat(np.arange(n), np.diff(found.first) + 1))
-
-
-def _slot(context: np.ndarray, table: int) -> np.ndarray:
-    """Multiplicative hash: the top bits of a product depend on all bits below."""
-    return (context * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - SIZES[table].bit_length())).astype(np.int64) + PLACES[table]
+    code = np.full(len(found.codes) + n, END)
+    code[np.arange(len(found.codes)) + found.text_of()] = found.codes
+    near = np.concatenate(([END], code[:-1]))
+    before = np.where(near == END, END, np.concatenate(([END], near[:-1])))
+    return Symbols(code, near, mixed(near + np.uint64(3) * before), np.repeat(np.arange(n), np.diff(found.first) + 1))
 
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
 
 
-def decisions(part: Texts, of: Tokens, tree: Tree) -> Iterator[Steps]:
-    """All steps that spell the tokens: first those in the tree, then those in the bytes of words outside it."""
-    at = np.minimum(np.searchsorted(tree.words, of.code), len(tree.words) - 1)
-    outside = tree.words[at] != of.code
-    at[outside] = np.searchsorted(tree.words, ESCAPE)
-    # The last marker before each token and the one before that, 0 where the text has none yet.
-    marker = np.searchsorted(tree.markers, of.code)
-    marks = (tree.markers[np.minimum(marker, len(tree.markers) - 1)] == of.code) & (of.code != END)
-    place = np.arange(len(marks))
-    last = np.concatenate(([-1], np.maximum.accumulate(np.where(marks, place, -1))[:-1])) if len(marks) else place
-    begins = np.searchsorted(of.text, of.text)
-    earlier = np.where(last >= 0, last[last], -1)
-    one = np.where(last >= begins, marker[last] + 1, 0).astype(np.uint64)
-    two = one * np.uint64(64) + np.where(earlier >= begins, marker[earlier] + 1, 0).astype(np.uint64)
-    n = np.diff(tree.first)[at]
-    token = np.repeat(np.arange(len(at)), n)
-    depth = np.arange(len(token)) - np.repeat(np.cumsum(n) - n, n)
-    step = tree.first[at][token] + depth
-    node = tree.node[step]
-    salt = node.astype(np.uint64) << np.uint64(12)
-    slots = np.stack([node % SIZES[0], _slot(salt + one[token], 1), _slot(salt + two[token], 2)])
-    yield Steps(slots, tree.way[step], np.minimum(depth, 23), token)
-    rare = np.flatnonzero(outside)
-    if len(rare):
-        # Bytes of each word and a space, most significant bit first.
-        n = of.end[rare] - of.start[rare] + 1
-        owner = np.repeat(np.arange(len(rare)), n)
-        i = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
-        value = np.where(i < n[owner] - 1, _LOWER[part.data[np.minimum(of.start[rare][owner] + i, len(part.data) - 1)]], np.uint64(32))
-        before = lambda k: np.where(i >= k, np.concatenate((np.zeros(k, np.uint64), value))[:len(value)], np.uint64(0))
-        b1, b2, b3 = before(1), before(2), before(3)
-        b5 = (before(5) << np.uint64(8)) + before(4)
-        bit = np.arange(8, dtype=np.uint64)
-        prefix = (value[:, None] >> (np.uint64(8) - bit)) | (np.uint64(1) << bit)
-        c3 = (b3 << np.uint64(16)) + (b2 << np.uint64(8)) + b1
-        contexts = ((one[rare][owner] << np.uint64(16)) + (b2 << np.uint64(8)) + b1, c3, (b5 << np.uint64(24)) + c3)
-        slots = np.stack([_slot((c[:, None] << np.uint64(8)) + prefix, k) for k, c in enumerate(contexts, ORDERS)])
-        way = ((value[:, None] >> (np.uint64(7) - bit)) & np.uint64(1)).astype(np.int8)
-        yield Steps(slots.reshape(ORDERS, -1), way.reshape(-1), np.tile(np.arange(24, 32), len(value)), np.repeat(rare[owner], 8))
-
-
-class Counters(NamedTuple):
-    """How often each way was taken by counter, their log-odds, and a class by the number of times."""
-
-    ways: np.ndarray
-    odds: np.ndarray
-    seen: np.ndarray
-
-
-def counters(ways: np.ndarray) -> Counters:
-    return Counters(ways, _odds(ways[0], ways[1]), _seen(ways[0] + ways[1]).astype(np.uint8))
-
-
-def _odds(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
-    return np.log((one + np.float32(0.2)) / (zero + np.float32(0.2)))
-
-
-def _seen(times: np.ndarray) -> np.ndarray:
-    return np.digitize(times, (1, 4, 32))
+def byte_symbols(part: Texts) -> Symbols:
+    """Bytes of single words and a space, after three bytes and after five."""
+    n = np.diff(part.offsets) + 1
+    text = np.repeat(np.arange(len(n)), n)
+    code = np.full(len(text), np.uint64(32))
+    code[np.arange(len(part.data)) + np.repeat(np.arange(len(n)), n - 1)] = _LOWER[part.data]
+    i = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
+    near, far = np.zeros(len(text), np.uint64), np.zeros(len(text), np.uint64)
+    for k in range(1, 6):
+        far[k:] += np.where(i[k:] >= k, code[:-k], np.uint64(0)) << np.uint64(8 * k)
+        near = far.copy() if k == 3 else near
+    return Symbols(code, mixed(near), mixed(far + np.uint64(1)), text)
+
+
+class _Order:
+    """Symbols sorted by context and leaf: those of a context below a node stand together at every depth."""
+
+    def __init__(self, context: np.ndarray, place: np.ndarray, weight: np.ndarray, tree: Tree) -> None:
+        # 46 bits of the code tell the contexts of one task apart.
+        key = (context & ~_PLACE) | place.astype(np.uint64)
+        self.by = np.argsort(key)
+        self.context, place = key[self.by] & ~_PLACE, place[self.by]
+        self.bits, self.depth, self.weight = tree.bits[place], tree.depth[place], weight[self.by].astype(np.float64)
+
+    def level(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Symbols that take a step at this depth, the way of each, and how often its context took either way from the node."""
+        on = self.depth > depth
+        if not on.all():
+            self.by, self.context, self.bits, self.depth, self.weight = (x[on] for x in (self.by, self.context, self.bits, self.depth, self.weight))
+        if not len(self.by):
+            return self.by, self.by, np.zeros((2, 0), np.float32)
+        new = self.context[1:] != self.context[:-1]
+        if depth:
+            new |= (self.bits[1:] ^ self.bits[:-1]) >> np.uint64(64 - depth) != 0
+        start = np.concatenate(([0], np.flatnonzero(new) + 1))
+        way = (self.bits >> np.uint64(63 - depth) & np.uint64(1)).astype(np.int8)
+        one = np.add.reduceat(self.weight * way, start)
+        counts = np.stack([np.add.reduceat(self.weight, start) - one, one]).astype(np.float32)
+        return self.by, way, np.repeat(counts, np.diff(np.append(start, len(way))), axis=1)
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x))
 
 
 class Mixer:
-    """Weights by gate, and the adaptive map that refines what they give."""
+    """Weights by gate for the steps of one depth, and the adaptive map that refines what they give."""
 
     def __init__(self) -> None:
-        self.weights = np.tile([0.2, 0.3, 0.5], (_DEPTHS * _SEEN, 1))
-        self.map = np.stack([np.tile(1 - self._centres(), (_DEPTHS, 1)), np.tile(self._centres(), (_DEPTHS, 1))]) * 20
+        self.weights = np.tile(np.float32([0.4, 0.3, 0.3]), (16, 1))
+        centres = _sigmoid(np.linspace(-8, 8, _STEPS))
+        self.map = np.stack([1 - centres, centres]) * 20
 
     @staticmethod
-    def _centres() -> np.ndarray:
-        return 1 / (1 + np.exp(-np.linspace(-8, 8, _STEPS)))
-
-    def inputs(self, steps: Steps, of: Counters, own: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Each order's log-odds and the gate. own: the counters hold the steps themselves, which don't count then."""
-        if not own:
-            return of.odds[steps.slots], steps.depth * _SEEN + of.seen[steps.slots[-1]]
-        zero, one = (np.maximum(of.ways[way][steps.slots] - (steps.way == way), 0) for way in (0, 1))
-        return _odds(zero, one), steps.depth * _SEEN + _seen(zero[-1] + one[-1])
-
-    def mix(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        total = sum(self.weights[gate, k] * odds[k] for k in range(ORDERS))
-        return np.clip(total, -12, 12)
-
-    def learn(self, steps: Steps, of: Counters) -> None:
-        """One online step over texts that the counts hold."""
-        odds, gate = self.inputs(steps, of, own=True)
-        mixed_ = self.mix(odds, gate)
-        error = steps.way - 1 / (1 + np.exp(-mixed_))
-        n = np.maximum(np.bincount(gate, minlength=len(self.weights)), 50)
-        for k in range(ORDERS):
-            self.weights[:, k] += RATE * np.bincount(gate, error * odds[k], len(self.weights)) / n
-        place = steps.depth * _STEPS + np.rint((np.clip(mixed_, -8, 8) + 8) * 2).astype(np.int64)
-        for way in (0, 1):
-            self.map[way] += np.bincount(place[steps.way == way], minlength=self.map[way].size).reshape(self.map[way].shape)
-
-    def log10(self, steps: Steps, of: Counters) -> np.ndarray:
+    def inputs(counts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Log-odds by context, and the gate."""
+        seen = [np.searchsorted(np.float32([1, 4, 32]), zero + one, "right") for zero, one in counts[1:]]
+        return [np.log((one + np.float32(0.2)) / (zero + np.float32(0.2))) for zero, one in counts], seen[0] * 4 + seen[1]
+
+    def mix(self, odds: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
+        return np.clip(sum(self.weights[gate, k] * x for k, x in enumerate(odds)), -12, 12)
+
+    @staticmethod
+    def _bin(mix: np.ndarray) -> np.ndarray:
+        return np.rint((np.clip(mix, -8, 8) + 8) * 2).astype(np.int64)
+
+    def learn(self, counts: list[np.ndarray], way: np.ndarray) -> None:
+        """One pass over steps that the counts hold; a step doesn't count for itself."""
+        odds, gate = self.inputs([np.maximum(c - np.stack([1 - way, way]), 0) for c in counts])
+        parts = -(-len(way) // BATCH)
+        for i in range(parts):  # each batch is spread over all contexts
+            own, g, w = [x[i::parts] for x in odds], gate[i::parts], way[i::parts]
+            mix = self.mix(own, g)
+            error, n = w - _sigmoid(mix), np.maximum(np.bincount(g, minlength=16), 50)
+            for k, x in enumerate(own):
+                self.weights[:, k] += RATE * np.bincount(g, error * x, 16) / n
+            self.map += np.bincount(self._bin(mix) + w * _STEPS, minlength=2 * _STEPS).reshape(2, -1)
+
+    def log10(self, counts: list[np.ndarray], way: np.ndarray) -> np.ndarray:
         """Log-probability of the way that each step took."""
-        mixed_ = self.mix(*self.inputs(steps, of, own=False))
-        place = np.rint((np.clip(mixed_, -8, 8) + 8) * 2).astype(np.int64)
-        refined = (self.map[1] / self.map.sum(0))[steps.depth, place]
-        one = (1 / (1 + np.exp(-mixed_)) + refined) / 2
-        return np.log10(np.where(steps.way == 1, one, 1 - one))
+        mix = self.mix(*self.inputs(counts))
+        one = (_sigmoid(mix) + (self.map[1] / self.map.sum(0))[self._bin(mix)]) / 2
+        return np.log10(np.where(way == 1, one, 1 - one))
+
+
+class Given(NamedTuple):
+    """How often leaves follow contexts whose symbols are shared out."""
+
+    near: np.ndarray
+    place: np.ndarray
+    n: np.ndarray
+
+
+def predicted(near: np.ndarray, far: np.ndarray, place: np.ndarray, train: np.ndarray, given: Given, tree: Tree) -> np.ndarray:
+    """Log-probability of each symbol, given all symbols of its contexts; those of ``train`` are counted."""
+    counted = train & ~np.isin(near, given.near)
+    orders = (_Order(np.concatenate((near, given.near)), np.concatenate((place, given.place)), np.concatenate((counted, given.n)), tree), _Order(far, place, train, tree))
+    logs, short = np.zeros(len(place)), np.zeros((2, len(place) + len(given.n)), np.float32)
+    for depth in range(int(tree.depth[place].max(initial=0))):
+        by, _, counts = orders[0].level(depth)
+        short[:, by] = counts
+        by, way, counts = orders[1].level(depth)
+        step = tree.first[place[by]] + depth
+        counts = [np.stack([tree.zero[step], tree.one[step]]), short[:, by], counts]
+        mixer, known = Mixer(), train[by]
+        if known.any():
+            mixer.learn([c[:, known] for c in counts], way[known])
+        logs[by] += mixer.log10(counts, way)
+    return logs
 
 
-def _added(rows: DataFrame) -> DataFrame:
-    """Sum of the counts of all tasks, by chunk. Some tasks' tables at a time, so no group grows with the corpus."""
+def _blob(*columns: np.ndarray) -> bytes:
+    return b"".join(c.tobytes() for c in columns)
 
-    def add(part: pd.DataFrame) -> pd.DataFrame:
-        return part.iloc[:1].assign(counts=[np.sum(np.stack(part["counts"]), axis=0)])
 
-    for level in (TABLES_AT_ONCE, TABLES_AT_ONCE ** 2, None):
-        rows = rows.withColumn("task", F.floor(F.col("task") / level) * level if level else F.lit(0).cast("long")).groupBy("chunk", "task").applyInPandas(add, rows.schema)
-    return rows
+def _columns(blobs: list[bytes], *kinds: type) -> list[np.ndarray]:
+    """The columns of all blobs, one after another."""
+    width, found = sum(np.dtype(k).itemsize for k in kinds), [[np.zeros(0, k)] for k in kinds]
+    for blob in blobs:
+        n, at = len(blob) // width, 0
+        for k, column in zip(kinds, found, strict=True):
+            column.append(np.frombuffer(blob, k, n, at))
+            at += n * np.dtype(k).itemsize
+    return [np.concatenate(c) for c in found]
+
+
+def model_logs(rows: DataFrame, symbols: Callable[[Texts], Symbols], tree: Tree, n_symbols: int, common: dict[int, int]) -> DataFrame:
+    """Log-probability of the ``rows`` (id, text, train) as their symbols' sum, with what the tree knows of them.
+
+    ``common``: number of symbols after each context that has more than TOGETHER. Result columns: id, n_tokens, n_known, known_logs,
+    n_bytes, others (codes that the tree lacks) and score.
+    """
+    shared, tasks = rows.sparkSession.sparkContext.broadcast(tree), np.uint64(max(1, -(-n_symbols // TOGETHER)))
+    large = np.array(sorted(common), np.uint64)
+    shares = np.array([-(-common[int(c)] // TOGETHER) for c in large], np.uint64)
+    kind = rows.schema["id"].dataType.simpleString()
+    about = f"id:{kind},n_tokens:bigint,n_known:bigint,known_logs:double,n_bytes:bigint,others:array<bigint>"
+    schema = f"task long, start long, data binary, about array<struct<{about}>>"
+
+    def is_large(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(large, near), max(len(large) - 1, 0))
+        return at, (large[at] == near if len(large) else np.zeros(len(near), bool))
+
+    def task_keys(near: np.ndarray, share: np.ndarray) -> np.ndarray:
+        return mixed(near + share * np.uint64(0x9E3779B97F4A7C15))
+
+    def places(codes: np.ndarray) -> np.ndarray:
+        at, inside = shared.value.find(codes)
+        return shared.value.place[np.where(inside, at, np.searchsorted(shared.value.codes, ESCAPE))].astype(np.int32)
+
+    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            train = batch.column(2).fill_null(False).to_numpy(zero_copy_only=False)
+            for part in texts(batch.column(1), SLICE):
+                of, size = symbols(part), len(part.offsets) - 1
+                at, many = is_large(of.near)
+                share = np.zeros(len(at), np.uint64)
+                share[many] = of.far[many] % shares[at[many]]
+                key = task_keys(of.near, share)
+                by = np.argsort(key)
+                task = (key[by] >> _HALF) * tasks >> _HALF
+                cut = np.concatenate(([0], np.flatnonzero(np.diff(task)) + 1, [len(task)]))
+                columns = [x[by] for x in (of.near, of.far, places(of.code), (of.text * 2 + train[part.rows][of.text]).astype(np.int32))]
+                start = batch.column(3)[part.rows.start].as_py()
+                blobs = [_blob(*(c[a:b] for c in columns)) for a, b in zip(cut[:-1], cut[1:], strict=True)]
+                found, inside = shared.value.find(of.code)
+                count = np.where(inside & (of.code != ESCAPE), shared.value.count[found], 0)
+                rest = np.flatnonzero(~inside)
+                ends = np.concatenate(([0], np.cumsum(np.bincount(of.text[rest], minlength=size)))).astype(np.int32)
+                facts = pa.StructArray.from_arrays(
+                    [batch.column(0).slice(part.rows.start, size), pa.array(np.bincount(of.text, minlength=size)), pa.array(np.bincount(of.text, count > 0, size).astype(np.int64)),
+                     pa.array(np.bincount(of.text, np.log10(count + 1), size)), pa.array(np.diff(part.offsets)), pa.ListArray.from_arrays(pa.array(ends), pa.array(of.code[rest].view(np.int64)))],
+                    ["id", "n_tokens", "n_known", "known_logs", "n_bytes", "others"])
+                facts = pa.ListArray.from_arrays(pa.array([0] * (len(blobs) + 1) + [size], pa.int32()), facts)
+                yield pa.RecordBatch.from_arrays([pa.array([*task[cut[:-1]].astype(np.int64).tolist(), int(task[0])]), pa.array([start] * (len(blobs) + 1)), pa.array([*blobs, b""], pa.binary()), facts],
+                                                 ["task", "start", "data", "about"])
+
+    def followers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in texts(batch.column(0), SLICE):
+                of = symbols(part)
+                at, many = is_large(of.near)
+                pair, n = np.unique((at[many] << 18) + places(of.code[many]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pair >> 18), pa.array(pair & int(_PLACE)), pa.array(n)], ["context", "place", "n"])
+
+    def copied(found: pa.Table) -> pa.Table:
+        """Followers of one context, for each task that has a share of it."""
+        context = found["context"][0].as_py()
+        share = np.arange(int(shares[context]), dtype=np.uint64)
+        to = np.unique((task_keys(np.full(len(share), large[context]), share) >> _HALF) * tasks >> _HALF)
+        blob = _blob(np.full(len(found), large[context]), found["n"].to_numpy(), found["place"].to_numpy().astype(np.int32))
+        return pa.table({"task": pa.array(to.astype(np.int64)), "start": pa.array(np.full(len(to), -1)), "data": pa.array([blob] * len(to), pa.binary())})
+
+    def scored(found: pa.Table) -> pa.Table:
+        start, blobs = found["start"].to_numpy(), found["data"].to_pylist()
+        given = Given(*(_columns([b for s, b in zip(start, blobs, strict=True) if s < 0], np.uint64, np.int64, np.int32)[i] for i in (0, 2, 1)))
+        own = [i for i, s in enumerate(start) if s >= 0]
+        near, far, place, text = _columns([blobs[i] for i in own], np.uint64, np.uint64, np.int32, np.int32)
+        logs, at, out = predicted(near, far, place, (text & 1).astype(bool), given, shared.value), 0, []
+        for i in own:
+            to = at + len(blobs[i]) // 24
+            which, back = np.unique(text[at:to] >> 1, return_inverse=True)
+            out.append(_blob(which, np.bincount(back, logs[at:to], len(which)).astype(np.float32)))
+            at = to
+        found = found.take(pa.array(own, pa.int64()))
+        return found.set_column(2, found.schema.field(2), pa.array(out, pa.binary()))
+
+    def summed(found: pa.Table) -> pa.Table:
+        facts = pa.concat_arrays([c.flatten() for c in found["about"].chunks])
+        text, logs = _columns(found["data"].to_pylist(), np.int32, np.float32)
+        return pa.table([*facts.flatten(), pa.array(np.bincount(text, logs, len(facts)))], names=[*(f.name for f in facts.type), "score"])
+
+    events = rows.select("id", "text", "train", F.monotonically_increasing_id().alias("start")).mapInArrow(dealt, schema)
+    if common:
+        counts = rows.where("train").select("text").mapInArrow(followers, "context long, place long, n long").groupBy("context", "place").agg(F.sum("n").alias("n"))
+        events = events.unionByName(counts.groupBy("context").applyInArrow(copied, "task long, start long, data binary"), allowMissingColumns=True)
+    parts = events.groupBy("task").applyInArrow(scored, schema)
+    return parts.groupBy("start").applyInArrow(summed, f"{about},score:double")
+
+
+def _byte_tree(spelled: DataFrame) -> Tree:
+    """All bytes, as often as the different words have them."""
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(256, np.int64)
+        for batch in batches:
+            for part in texts(batch.column(0), SLICE):
+                total += np.bincount(byte_symbols(part).code.astype(np.int64), minlength=256)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["byte", "n"])
+
+    counts = np.ones(256, np.int64)
+    for r in spelled.mapInArrow(counted, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect():
+        counts[r["byte"]] += r["n"]
+    return build_tree(np.arange(256, dtype=np.uint64), counts)
 
 
 def score_texts(docs: DataFrame, train: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -237,88 +358,48 @@ def score_texts(docs: DataFrame, train: str, id_column: str = "doc_id", text_col
     n_known (tokens that occur in the training texts), train_tokens, base_score (log10-probability from smoothed counts of tokens), score (the
     model's) and bits_per_byte (NULL for an empty text). Without training texts the model only knows bytes. Repeated rows each give a row.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.expr(train).alias("train"))
-    training = rows.where("train").select("text")
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.coalesce(F.expr(train), F.lit(False)).alias("train"))
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in texts(batch.column(0), 1 << 23):
-                code, n = np.unique(tokens(part).code, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], ["code", "n"])
-
-    vocabulary = written(training.mapInArrow(counted, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "token-counts")
-    total, different = vocabulary.select(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = vocabulary.orderBy(F.desc("n"), "code").limit(TREE_WORDS).toPandas()
+            train = batch.column(1).to_numpy(zero_copy_only=False)
+            for part in texts(batch.column(0), SLICE):
+                found, size = words(part, SPACED_LOWER), len(part.offsets) - 1
+                code, first, back, n = np.unique(found.codes, return_index=True, return_inverse=True, return_counts=True)
+                known = np.bincount(back, train[part.rows][found.text_of()], len(code)).astype(np.int64)
+                data = part.data.tobytes()
+                word = [data[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.append(code, END).view(np.int64)), pa.array(np.append(known, int(train[part.rows].sum()))), pa.array(np.append(n, size)),
+                                                  pa.array([*word, b""], pa.binary())], ["code", "n", "times", "word"])
+
+    counts = written(rows.select("text", "train").mapInArrow(counted, "code long, n long, times long, word binary").groupBy("code")
+                     .agg(F.sum("n").alias("n"), F.sum("times").alias("times"), F.first("word").alias("word")), "token-counts")
+    sums = counts.select(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("n", "times")), F.expr("count_if(n > 0)"), F.expr("count_if(n = 1)"), F.coalesce(F.sum(F.length("word") + 1), F.lit(0)), F.expr("count_if(n = 0)")).first()
+    total, times, different, once, n_bytes, n_new = sums
+    top = counts.where(f"n > 1 OR code = {END} AND n > 0").orderBy(F.desc("n"), "code").select("code", "n").limit(TREE_WORDS).toPandas()
     codes, n = top["code"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    missing = np.setdiff1d([END, ESCAPE], codes)
-    codes, counts = np.concatenate((codes, missing)), np.concatenate((n, np.where(missing == ESCAPE, max(1, total - int(n.sum())), 1)))
-    tree = build_tree(codes, counts)
-    known = np.zeros(len(tree.words), np.int64)
-    known[np.searchsorted(tree.words, top["code"].to_numpy(np.int64).view(np.uint64))] = n
-    shared_tree = spark.sparkContext.broadcast(tree)
-
-    def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, task = np.zeros((2, PLACES[-1]), np.int64), 0
-        for batch in batches:
-            task = batch.column(1)[0].as_py() if len(batch) else task
-            for part in texts(batch.column(0)):
-                for steps in decisions(part, tokens(part), shared_tree.value):
-                    np.add.at(sums.reshape(-1), (steps.slots + steps.way * np.int64(PLACES[-1])).reshape(-1), np.int64(1))
-        grid = sums.reshape(-1, CHUNK)
-        used = np.flatnonzero(grid.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.full(len(used), task)), pa.array(list(grid[used]), pa.list_(pa.int64()))], ["chunk", "task", "counts"])
-
-    found = _added(training.withColumn("task", F.spark_partition_id().cast("long")).mapInArrow(gathered, "chunk long, task long, counts array<long>")).toPandas()
-    grid = np.zeros((2 * PLACES[-1] // CHUNK, CHUNK), np.float32)
-    if len(found):
-        grid[found["chunk"].to_numpy(np.int64)] = np.stack(found["counts"])
-    tables = spark.sparkContext.broadcast(counters(grid.reshape(2, -1)))
-
-    sample = training.orderBy(F.xxhash64("text")).limit(MIXER_TEXTS)
-
-    def learned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer()
-        for batch in batches:
-            for part in texts(batch.column(0), 1 << 14):
-                for steps in decisions(part, tokens(part), shared_tree.value):
-                    mixer.learn(steps, tables.value)
-        yield pa.RecordBatch.from_arrays([pa.array([mixer.weights.reshape(-1)], pa.list_(pa.float64())), pa.array([mixer.map.reshape(-1)], pa.list_(pa.float64()))], ["weights", "map"])
-
-    mixer = Mixer()
-    for r in sample.coalesce(1).mapInArrow(learned, "weights array<double>, map array<double>").collect():
-        mixer.weights, mixer.map = np.array(r["weights"]).reshape(mixer.weights.shape), np.array(r["map"]).reshape(mixer.map.shape)
-
-    kind = rows.schema["id"].dataType.simpleString()
-    names = ["row", "id", "n_tokens", "n_known", "known_logs", "score", "n_bytes", "others"]
-
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in texts(batch.column(1)):
-                of, size = tokens(part), len(part.offsets) - 1
-                score = np.zeros(size)
-                for steps in decisions(part, of, shared_tree.value):
-                    score += np.bincount(of.text[steps.token], mixer.log10(steps, tables.value), size)
-                at = np.minimum(np.searchsorted(tree.words, of.code), len(known) - 1)
-                count = np.where(tree.words[at] == of.code, known[at], 0)
-                inside = count > 0
-                rest = np.flatnonzero(~inside)
-                ends = np.concatenate(([0], np.cumsum(np.bincount(of.text[rest], minlength=size)))).astype(np.int32)
-                own = batch.slice(part.rows.start, size)
-                yield pa.RecordBatch.from_arrays(
-                    [own.column(2), own.column(0), pa.array(np.bincount(of.text, minlength=size)), pa.array(np.bincount(of.text, inside, size).astype(np.int64)),
-                     pa.array(np.bincount(of.text, np.log10(count + 1), size)), pa.array(score), pa.array(np.diff(part.offsets)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(of.code[rest].view(np.int64)))], names)
-
-    done = written(rows.select("id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
-        scored, f"row long, id {kind}, n_tokens long, n_known long, known_logs double, score double, n_bytes long, others array<long>"), "text-scores")
-    # Words outside the tree get their counts by a join, once for each text that has them.
+    # Under the escape leaf, new words are as likely as all words seen once.
+    rest, new = total - int(n.sum()), max(1, once)
+    codes, n = np.append(codes, ESCAPE), np.append(n, rest + new)
+    tree = build_tree(*((codes, n) if END in codes else (np.append(codes, END), np.append(n, 0))))
+    common = {r["code"] % (1 << 64): r["times"] for r in counts.where(F.col("times") > TOGETHER).select("code", "times").collect()}
+    done = written(model_logs(rows, word_symbols, tree, times, common), "text-scores").withColumn("row", F.monotonically_increasing_id())
+
+    escaped = F.log10(F.when(F.col("n") > 0, F.col("n")).otherwise(new) / F.lit(float(rest + new)))
+    known = counts.select("code", "n", escaped.alias("escaped"))
+    if n_new:
+        spelled = counts.where("word <> X''").select(F.col("code").alias("id"), F.col("word").cast("string").alias("text"), (F.col("n") > 0).alias("train"))
+        logs = model_logs(spelled, byte_symbols, _byte_tree(spelled.where("train").select("text")), n_bytes, {}).select(F.col("id").alias("code"), F.col("score").alias("bytes"))
+        known = known.join(logs, "code", "left").select("code", "n", (F.col("escaped") + F.when(F.col("n") > 0, 0.0).otherwise(F.coalesce("bytes", F.lit(0.0)))).alias("escaped"))
+    # Words outside the tree get their counts and probabilities by a join, once for each text that has them.
     others = done.select("row", F.explode("others").alias("code")).groupBy("row", "code").agg(F.count("*").alias("times"))
-    others = (others.join(vocabulary, "code").groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs")))
+    others = others.join(known, "code").groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs"),
+                                                          F.sum(F.col("times") * F.col("escaped")).alias("escaped"))
     base = F.col("known_logs") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total + different + 1)))
+    score = F.col("score") + F.coalesce("escaped", F.lit(0.0))
     return done.drop("others").join(others, "row", "left").select(
-        "id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
-        F.when(F.col("n_bytes") > 0, -F.col("score") / F.log10(F.lit(2.0)) / F.col("n_bytes")).alias("bits_per_byte"))
+        "id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), score.alias("score"),
+        F.when(F.col("n_bytes") > 0, -score / F.log10(F.lit(2.0)) / F.col("n_bytes")).alias("bits_per_byte"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
