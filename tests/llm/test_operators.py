@@ -123,3 +123,14 @@ def test_text_scores_know_every_word_and_the_word_before(spark, monkeypatch):
     monkeypatch.setattr(scoring, "TREE_WORDS", 4)
     few = scores()
     assert few[102] > few[103] + 0.5
+
+
+def test_every_declared_language_is_learned(spark):
+    # Made up for the test: 230 languages of ten words each; the last one has the fewest texts.
+    codes = [a + b for a in "abcdefghij" for b in "abcdefghijklmnopqrstuvw"]
+    text = lambda c: " ".join(f"{c}{i}{c}" for i in range(10))
+    rows = [(f"{c}{k}", text(c), c) for c in codes for k in range(1 if c == codes[-1] else 2)] + [("new", text(codes[-1]), None)]
+    evidence = spark.createDataFrame(rows, "row string, text string, declared string").select(
+        F.struct("row").alias("row"), "text", "declared", F.lit(None).cast("string").alias("suffix"), F.lit(None).cast("string").alias("host"))
+    found = {r.row.row: r.language for r in language.identify(evidence).collect()}
+    assert found["new"] == codes[-1] and all(found[f"{c}0"] == c for c in codes)

@@ -20,8 +20,8 @@ from tillscope.sources.tables import table_path
 
 #: Hashed features: whole words and their first three and last three bytes.
 FEATURES = 1 << 16
-#: Declared languages that are learned, the commonest first.
-LANGUAGES = 200
+#: Bytes of text whose features are counted at once.
+COUNTED_BYTES = 1 << 22
 #: The features of a text depend on each other; together they count as no more than so many independent ones.
 EVIDENCE = 40
 #: Texts of a parent domain that weigh as much as a host's own ones.
@@ -47,27 +47,35 @@ def identify(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     primary = F.lower(F.regexp_extract(F.trim("declared"), "^[A-Za-z]{2,3}", 0))
     rows = rows.withColumn("declared", F.when(primary != "", primary))
-    top = rows.where("declared IS NOT NULL").groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(LANGUAGES).collect()
-    languages = sorted(r["declared"] for r in top)
+    languages = sorted(r["declared"] for r in rows.where("declared IS NOT NULL").select("declared").distinct().collect())
     number = {x: i for i, x in enumerate(languages)}
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(languages) * FEATURES, np.int64)
         for batch in batches:
             known = np.array([number.get(x, -1) for x in batch.column(1).to_pylist()])
-            for part in texts(batch.column(0)):
+            for part in texts(batch.column(0), COUNTED_BYTES):
                 feature, text = _features(part)
                 of = known[part.rows][text]
-                np.add.at(total, (of * FEATURES + feature)[of >= 0], 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["place", "n"])
+                seen, n = np.unique((of * FEATURES + feature)[of >= 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n)], ["place", "n"])
 
-    table = np.full(len(languages) * FEATURES, 0.1)
+    # Only the features that a language has are kept, so rare ones take little room.
+    lines = []
     if languages:
-        counts = rows.select("text", "declared").mapInArrow(counted, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-        table[counts["place"].to_numpy(np.int64)] += counts["n"].to_numpy(float)
-    table = table.reshape(len(languages), FEATURES)
-    shared = spark.sparkContext.broadcast(np.log(table / table.sum(1, keepdims=True)).astype(np.float32))
+        counts = rows.select("text", "declared").mapInArrow(counted, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas().sort_values("place")
+        place, n = counts["place"].to_numpy(np.int64), counts["n"].to_numpy(float)
+        first = np.searchsorted(place, np.arange(len(languages) + 1) * FEATURES)
+        for i, (start, end) in enumerate(zip(first[:-1], first[1:], strict=True)):
+            total = np.log(n[start:end].sum() + 0.1 * FEATURES)
+            lines.append(((place[start:end] - i * FEATURES).astype(np.int32), (np.log(n[start:end] + 0.1) - total).astype(np.float32), np.float32(np.log(0.1) - total)))
+    shared = spark.sparkContext.broadcast(lines)
+
+    def line(features: np.ndarray, logs: np.ndarray, other: np.float32) -> np.ndarray:
+        """Log-probability of every feature in one language."""
+        full = np.full(FEATURES, other)
+        full[features] = logs
+        return full
+
     kept = rows.select("row", "text", "declared", F.lower("suffix").alias("suffix"), F.lower("host").alias("host"))
     schema = kept.drop("text").withColumns({"says": F.lit(None).cast("array<double>"), "words": F.lit(None).cast("long")}).schema
 
@@ -76,7 +84,7 @@ def identify(rows: DataFrame) -> DataFrame:
             for part in texts(batch.column(1)):
                 feature, text = _features(part)
                 n = np.bincount(text, minlength=len(part.offsets) - 1)
-                says = np.stack([np.bincount(text, line[feature], len(n)) for line in shared.value], 1) if languages else np.zeros((len(n), 0))
+                says = np.stack([np.bincount(text, line(*x)[feature], len(n)) for x in shared.value], 1) if languages else np.zeros((len(n), 0))
                 says *= np.minimum(1, EVIDENCE / np.maximum(n, 1))[:, None]
                 own = batch.slice(part.rows.start, len(n))
                 yield pa.RecordBatch.from_arrays([own.column(0), *own.columns[2:], pa.array(list(says), pa.list_(pa.float64())), pa.array(n)], schema.names)
@@ -92,7 +100,7 @@ def identify(rows: DataFrame) -> DataFrame:
     def shares(column: Column, name: str) -> DataFrame:
         """Number of texts in each language, by ``column``."""
         one = votes.where(column.isNotNull()).groupBy(column.alias(name), "l").count()
-        pairs = one.groupBy(name).agg(F.map_from_entries(F.collect_list(F.struct("l", "count"))).alias("m"))  # no more than LANGUAGES entries
+        pairs = one.groupBy(name).agg(F.map_from_entries(F.collect_list(F.struct("l", "count"))).alias("m"))  # no more entries than languages
         return pairs.select(name, F.transform(indexes, lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("double")).alias(f"by_{name}"))
 
     total = np.zeros(size)
