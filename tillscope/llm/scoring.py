@@ -139,21 +139,21 @@ class _Order:
         self.context, place = key[self.by] & ~_PLACE, place[self.by]
         self.bits, self.depth, self.weight = tree.bits[place], tree.depth[place], weight[self.by].astype(np.float64)
 
-    def level(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def level(self, depth: int) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
         """Symbols that take a step at this depth, the way of each, and how often its context took either way from the node."""
         on = self.depth > depth
         if not on.all():
             self.by, self.context, self.bits, self.depth, self.weight = (x[on] for x in (self.by, self.context, self.bits, self.depth, self.weight))
         if not len(self.by):
-            return self.by, self.by, np.zeros((2, 0), np.float32)
+            return self.by, self.by, (np.zeros(0, np.float32), np.zeros(0, np.float32))
         new = self.context[1:] != self.context[:-1]
         if depth:
             new |= (self.bits[1:] ^ self.bits[:-1]) >> np.uint64(64 - depth) != 0
         start = np.concatenate(([0], np.flatnonzero(new) + 1))
         way = (self.bits >> np.uint64(63 - depth) & np.uint64(1)).astype(np.int8)
-        one = np.add.reduceat(self.weight * way, start)
-        counts = np.stack([np.add.reduceat(self.weight, start) - one, one]).astype(np.float32)
-        return self.by, way, np.repeat(counts, np.diff(np.append(start, len(way))), axis=1)
+        one, times = np.add.reduceat(self.weight * way, start), np.diff(np.append(start, len(way)))
+        zero = np.add.reduceat(self.weight, start) - one
+        return self.by, way, (np.repeat(zero.astype(np.float32), times), np.repeat(one.astype(np.float32), times))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -169,22 +169,23 @@ class Mixer:
         self.map = np.stack([1 - centres, centres]) * 20
 
     @staticmethod
-    def inputs(counts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    def inputs(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[np.ndarray], np.ndarray]:
         """Log-odds by context, and the gate."""
-        seen = [np.searchsorted(np.float32([1, 4, 32]), zero + one, "right") for zero, one in counts[1:]]
-        return [np.log((one + np.float32(0.2)) / (zero + np.float32(0.2))) for zero, one in counts], seen[0] * 4 + seen[1]
+        seen = [sum((zero + one >= n).view(np.int8) for n in (1, 4, 32)) for zero, one in counts[1:]]
+        return [np.log((one + np.float32(0.2)) / (zero + np.float32(0.2))) for zero, one in counts], (seen[0] * 4 + seen[1]).astype(np.int64)
 
     def mix(self, odds: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
-        return np.clip(sum(self.weights[gate, k] * x for k, x in enumerate(odds)), -12, 12)
+        return np.clip(sum(self.weights[:, k].take(gate) * x for k, x in enumerate(odds)), -12, 12)
 
     @staticmethod
     def _bin(mix: np.ndarray) -> np.ndarray:
         return np.rint((np.clip(mix, -8, 8) + 8) * 2).astype(np.int64)
 
-    def learn(self, counts: list[np.ndarray], way: np.ndarray) -> None:
+    def learn(self, counts: list[tuple[np.ndarray, np.ndarray]], way: np.ndarray) -> None:
         """One pass over steps that the counts hold; a step doesn't count for itself."""
-        odds, gate = self.inputs([np.maximum(c - np.stack([1 - way, way]), 0) for c in counts])
+        odds, gate = self.inputs([(np.maximum(zero - (1 - way), 0), np.maximum(one - way, 0)) for zero, one in counts])
         parts = -(-len(way) // BATCH)
+        way = way.astype(np.int64)
         for i in range(parts):  # each batch is spread over all contexts
             own, g, w = [x[i::parts] for x in odds], gate[i::parts], way[i::parts]
             mix = self.mix(own, g)
@@ -193,10 +194,10 @@ class Mixer:
                 self.weights[:, k] += RATE * np.bincount(g, error * x, 16) / n
             self.map += np.bincount(self._bin(mix) + w * _STEPS, minlength=2 * _STEPS).reshape(2, -1)
 
-    def log10(self, counts: list[np.ndarray], way: np.ndarray) -> np.ndarray:
+    def log10(self, counts: list[tuple[np.ndarray, np.ndarray]], way: np.ndarray) -> np.ndarray:
         """Log-probability of the way that each step took."""
         mix = self.mix(*self.inputs(counts))
-        one = (_sigmoid(mix) + (self.map[1] / self.map.sum(0))[self._bin(mix)]) / 2
+        one = (_sigmoid(mix) + (self.map[1] / self.map.sum(0)).astype(np.float32).take(self._bin(mix))) / 2
         return np.log10(np.where(way == 1, one, 1 - one))
 
 
@@ -212,16 +213,18 @@ def predicted(near: np.ndarray, far: np.ndarray, place: np.ndarray, train: np.nd
     """Log-probability of each symbol, given all symbols of its contexts; those of ``train`` are counted."""
     counted = train & ~np.isin(near, given.near)
     orders = (_Order(np.concatenate((near, given.near)), np.concatenate((place, given.place)), np.concatenate((counted, given.n)), tree), _Order(far, place, train, tree))
-    logs, short = np.zeros(len(place)), np.zeros((2, len(place) + len(given.n)), np.float32)
+    logs, first = np.zeros(len(place)), tree.first[place]
+    short = [np.zeros(len(place) + len(given.n), np.float32) for _ in range(2)]
     for depth in range(int(tree.depth[place].max(initial=0))):
         by, _, counts = orders[0].level(depth)
-        short[:, by] = counts
+        for to, n in zip(short, counts, strict=True):
+            to[by] = n
         by, way, counts = orders[1].level(depth)
-        step = tree.first[place[by]] + depth
-        counts = [np.stack([tree.zero[step], tree.one[step]]), short[:, by], counts]
-        mixer, known = Mixer(), train[by]
-        if known.any():
-            mixer.learn([c[:, known] for c in counts], way[known])
+        step = first.take(by) + depth
+        counts = [(tree.zero.take(step), tree.one.take(step)), (short[0].take(by), short[1].take(by)), counts]
+        mixer, known = Mixer(), np.flatnonzero(train.take(by))
+        if len(known):
+            mixer.learn([(zero.take(known), one.take(known)) for zero, one in counts], way.take(known))
         logs[by] += mixer.log10(counts, way)
     return logs
 
