@@ -209,8 +209,8 @@ class Given(NamedTuple):
     n: np.ndarray
 
 
-def predicted(near: np.ndarray, far: np.ndarray, place: np.ndarray, train: np.ndarray, given: Given, tree: Tree) -> np.ndarray:
-    """Log-probability of each symbol, given all symbols of its contexts; those of ``train`` are counted."""
+def predicted(near: np.ndarray, far: np.ndarray, place: np.ndarray, train: np.ndarray, given: Given, tree: Tree, trained: bool = True) -> np.ndarray:
+    """Log-probability of each symbol, given all symbols of its contexts; those of ``train`` are counted, and get 0 unless ``trained``."""
     counted = train & ~np.isin(near, given.near)
     orders = (_Order(np.concatenate((near, given.near)), np.concatenate((place, given.place)), np.concatenate((counted, given.n)), tree), _Order(far, place, train, tree))
     logs, first = np.zeros(len(place)), tree.first[place]
@@ -225,29 +225,41 @@ def predicted(near: np.ndarray, far: np.ndarray, place: np.ndarray, train: np.nd
         mixer, known = Mixer(), np.flatnonzero(train.take(by))
         if len(known):
             mixer.learn([(zero.take(known), one.take(known)) for zero, one in counts], way.take(known))
+        if not trained:
+            new = np.flatnonzero(~train.take(by))
+            by, way, counts = by.take(new), way.take(new), [(zero.take(new), one.take(new)) for zero, one in counts]
         logs[by] += mixer.log10(counts, way)
     return logs
 
 
+def _width(kind: type) -> int:
+    """Bytes of a value in a blob. Of a 64-bit code the upper six are kept, which hold all that tells contexts apart."""
+    return 6 if kind is np.uint64 else np.dtype(kind).itemsize
+
+
 def _blob(*columns: np.ndarray) -> bytes:
-    return b"".join(c.tobytes() for c in columns)
+    """Columns by byte of their values, the lowest first: upper bytes are much alike and take little room once compressed."""
+    return b"".join(c.view(np.uint8).reshape(len(c), c.itemsize)[:, -_width(c.dtype.type):].T.tobytes() for c in columns)
 
 
 def _columns(blobs: list[bytes], *kinds: type) -> list[np.ndarray]:
     """The columns of all blobs, one after another."""
-    width, found = sum(np.dtype(k).itemsize for k in kinds), [[np.zeros(0, k)] for k in kinds]
-    for blob in blobs:
-        n, at = len(blob) // width, 0
+    sizes = [len(b) // sum(map(_width, kinds)) for b in blobs]
+    found = [np.zeros((sum(sizes), np.dtype(k).itemsize), np.uint8) for k in kinds]
+    to = 0
+    for blob, n in zip(blobs, sizes, strict=True):
+        at = 0
         for k, column in zip(kinds, found, strict=True):
-            column.append(np.frombuffer(blob, k, n, at))
-            at += n * np.dtype(k).itemsize
-    return [np.concatenate(c) for c in found]
+            column[to:to + n, -_width(k):] = np.frombuffer(blob, np.uint8, n * _width(k), at).reshape(-1, n).T if n else 0
+            at += n * _width(k)
+        to += n
+    return [c.reshape(-1).view(k) for c, k in zip(found, kinds, strict=True)]
 
 
-def model_logs(rows: DataFrame, symbols: Callable[[Texts], Symbols], tree: Tree, n_symbols: int, common: dict[int, int]) -> DataFrame:
+def model_logs(rows: DataFrame, symbols: Callable[[Texts], Symbols], tree: Tree, n_symbols: int, common: dict[int, int], trained: bool = True) -> DataFrame:
     """Log-probability of the ``rows`` (id, text, train) as their symbols' sum, with what the tree knows of them.
 
-    ``common``: number of symbols after each context that has more than TOGETHER. Result columns: id, n_tokens, n_known, known_logs,
+    ``common``: number of symbols after each context that has more than TOGETHER. Rows of ``train`` get a score of 0 unless ``trained``. Result columns: id, n_tokens, n_known, known_logs,
     n_bytes, others (codes that the tree lacks) and score.
     """
     shared, tasks = rows.sparkSession.sparkContext.broadcast(tree), np.uint64(max(1, -(-n_symbols // TOGETHER)))
@@ -315,12 +327,15 @@ def model_logs(rows: DataFrame, symbols: Callable[[Texts], Symbols], tree: Tree,
         start, blobs = found["start"].to_numpy(), found["data"].to_pylist()
         given = Given(*(_columns([b for s, b in zip(start, blobs, strict=True) if s < 0], np.uint64, np.int64, np.int32)[i] for i in (0, 2, 1)))
         own = [i for i, s in enumerate(start) if s >= 0]
-        near, far, place, text = _columns([blobs[i] for i in own], np.uint64, np.uint64, np.int32, np.int32)
-        logs, at, out = predicted(near, far, place, (text & 1).astype(bool), given, shared.value), 0, []
+        kinds = (np.uint64, np.uint64, np.int32, np.int32)
+        near, far, place, text = _columns([blobs[i] for i in own], *kinds)
+        size = sum(map(_width, kinds))
+        logs, at, out = predicted(near, far, place, (text & 1).astype(bool), given, shared.value, trained), 0, []
         for i in own:
-            to = at + len(blobs[i]) // 24
-            which, back = np.unique(text[at:to] >> 1, return_inverse=True)
-            out.append(_blob(which, np.bincount(back, logs[at:to], len(which)).astype(np.float32)))
+            to = at + len(blobs[i]) // size
+            chosen = slice(at, to) if trained else at + np.flatnonzero(text[at:to] & 1 == 0)
+            which, back = np.unique(text[chosen] >> 1, return_inverse=True)
+            out.append(_blob(which, np.bincount(back, logs[chosen], len(which)).astype(np.float32)))
             at = to
         found = found.take(pa.array(own, pa.int64()))
         return found.set_column(2, found.schema.field(2), pa.array(out, pa.binary()))
@@ -392,7 +407,7 @@ def score_texts(docs: DataFrame, train: str, id_column: str = "doc_id", text_col
     known = counts.select("code", "n", escaped.alias("escaped"))
     if n_new:
         spelled = counts.where("word <> X''").select(F.col("code").alias("id"), F.col("word").cast("string").alias("text"), (F.col("n") > 0).alias("train"))
-        logs = model_logs(spelled, byte_symbols, _byte_tree(spelled.where("train").select("text")), n_bytes, {}).select(F.col("id").alias("code"), F.col("score").alias("bytes"))
+        logs = model_logs(spelled, byte_symbols, _byte_tree(spelled.where("train").select("text")), n_bytes, {}, trained=False).where("score < 0").select(F.col("id").alias("code"), F.col("score").alias("bytes"))
         known = known.join(logs, "code", "left").select("code", "n", (F.col("escaped") + F.when(F.col("n") > 0, 0.0).otherwise(F.coalesce("bytes", F.lit(0.0)))).alias("escaped"))
     # Words outside the tree get their counts and probabilities by a join, once for each text that has them.
     others = done.select("row", F.explode("others").alias("code")).groupBy("row", "code").agg(F.count("*").alias("times"))
