@@ -2,6 +2,7 @@
 
 import collections
 import itertools
+import random
 import re
 
 import numpy as np
@@ -37,11 +38,16 @@ def test_repetition_counts_match_windows():
 
 def test_ids_equal_those_of_whole_texts():
     coder = tokens.Encoder(tokens.tokenizer_file())
-    for size in (20, 1 << 20):
-        parts = [coder.encode(p) for p in texts(pa.array(ODD), size)]
-        ids, lengths = (np.concatenate(x).tolist() for x in zip(*parts, strict=True))
-        expected = [coder.tokenizer.encode(t or "", add_special_tokens=False).ids + [tokens.END_ID] for t in ODD]
-        assert lengths == [len(e) for e in expected] and ids == list(itertools.chain(*expected))
+    coder.MOST = 5000  # words are forgotten on the way
+    pick = random.Random(9)
+    # Made up for the test: white space of all kinds beside letters, digits, signs and added tokens.
+    signs = [*" \t\n\r\v\f\x1c\x1f\x85\xa0\u1680\u2003\u2028\u200b\u3000\ufeff\x00", *"  \n\n", *"ab'st12.,$#é٣e語🙂", "'s", "'ll", "the", "<|endoftext|>", "\u0301"]
+    rows = [t or "" for t in ODD] + ["a\n\nb", "\n\t٣e'"] + ["".join(pick.choices(signs, k=pick.randint(1, 14))) for _ in range(40_000)]
+    for at in range(0, len(rows), 1000):
+        parts = [coder.encode(p) for p in texts(pa.array(rows[at:at + 1000]), 5000)]
+        ids, lengths = (np.concatenate(x) for x in zip(*parts, strict=True))
+        expected = [found.ids + [tokens.END_ID] for found in coder.tokenizer.encode_batch(rows[at:at + 1000], add_special_tokens=False)]
+        assert lengths.tolist() == [len(e) for e in expected] and ids.tolist() == list(itertools.chain(*expected))
 
 
 @pytest.mark.parametrize("n", [1, 5, 1023, 1025, 700_000])
@@ -55,11 +61,11 @@ def test_blocks_decode_to_what_was_packed(n):
 
 
 def test_knapsack_reaches_the_budget():
-    random = np.random.default_rng(2)
+    draw = np.random.default_rng(2)
     for _ in range(50):
-        sizes = np.unique(random.integers(1, 3000, 60))
-        counts = random.integers(1, 40, len(sizes))
-        budget = int(random.integers(0, (sizes * counts).sum() + 1))
+        sizes = np.unique(draw.integers(1, 3000, 60))
+        counts = draw.integers(1, 40, len(sizes))
+        budget = int(draw.integers(0, (sizes * counts).sum() + 1))
         taken = mixing.fit(sizes, counts, budget)
         assert (taken >= 0).all() and (taken <= counts).all() and abs(budget - (taken * sizes).sum()) <= sizes.min()
     assert mixing.fit(np.array([4, 7]), np.array([2, 1]), 11).tolist() == [1, 1]
@@ -72,12 +78,12 @@ def test_targets_share_out_what_is_above_a_cap():
 
 
 def test_similar_sets_share_a_block():
-    random = np.random.default_rng(4)
+    draw = np.random.default_rng(4)
     for n in (9, 20, 150, 2000):
         for _ in range(20):
-            one = random.integers(0, 1 << 63, n, dtype=np.uint64)
+            one = draw.integers(0, 1 << 63, n, dtype=np.uint64)
             differ = int(n * 0.1)
-            other = np.concatenate((one[differ:], random.integers(0, 1 << 63, differ // 2, dtype=np.uint64)))
+            other = np.concatenate((one[differ:], draw.integers(0, 1 << 63, differ // 2, dtype=np.uint64)))
             if 100 * (n - differ) < 80 * (n + differ // 2):
                 continue
             keys, owner = similarity.block_keys(np.concatenate((one, other)), np.array([n, len(other)]), 80)

@@ -65,8 +65,8 @@ class Encoder:
         self.used += len(ids)
         return self.used - len(ids)
 
-    def _encode(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """First id and number of ids of each stretch, of which none ends in white space."""
+    def _encode(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray] | None:
+        """First id and number of ids of each stretch, of which none ends in white space; None if the line ends between them change their ids."""
         size, groups = 256, []
         for i in range(0, len(stretches), size):
             groups.append(b"\n".join(stretches[i:i + size]) + b"\n")
@@ -78,14 +78,15 @@ class Encoder:
         after = np.searchsorted(reached, ends)
         first = np.concatenate(([0], after[:-1] + 1))
         if reached[-1] != ends[-1] or (reached[after] != ends).any() or (self.bytes_of[ids[after]] != 1).any():
-            raise ValueError("the tokenizer joins what stands on both sides of a line end")
+            return None
         return first + self._keep(ids), after - first
 
     def _learn(self, codes: np.ndarray, stretches: list[bytes], plain: np.ndarray) -> None:
         at, length = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64)
-        if plain.any():
-            at[plain], length[plain] = self._encode([s for s, p in zip(stretches, plain.tolist(), strict=True) if p])
-        for i in np.flatnonzero(~plain):
+        together = self._encode([s for s, p in zip(stretches, plain.tolist(), strict=True) if p]) if plain.any() else None
+        if together:
+            at[plain], length[plain] = together
+        for i in np.flatnonzero(~plain) if together else range(len(stretches)):
             ids = np.array(self.tokenizer.encode(stretches[i].decode(), add_special_tokens=False).ids, np.uint32)
             at[i], length[i] = self._keep(ids), len(ids)
         old, new = self.known
@@ -118,12 +119,14 @@ class Encoder:
         plain = ~space & (data < 128)
         begins = np.zeros(len(data), bool)
         begins[1:] = (space[1:] & plain[:-1]) | (plain[1:] & space[:-1] & (data[:-1] != 32)) | (_SIGNS[data[1:]] & _LETTERS[data[:-1]])
-        begins[1:-1] |= (data[1:-1] == 32) & (plain[2:] | ((data[2:] > 0xC2) & (data[2:] < 0xE0)))
+        starts_word = plain | ((data > 0xC2) & (data < 0xE0))
+        starts_word[part.offsets[:-1][part.offsets[:-1] < len(data)]] = False  # white space at the end of a text has no word after it
+        begins[1:-1] |= space[1:-1] & starts_word[2:]
         raw = data.tobytes()
         for token in self.added:
             at = raw.find(token)
             while at >= 0:
-                begins[at + 1:at + len(token)] = False
+                begins[[max(at - 1, 0), *range(at + 1, at + len(token))]] = False  # nor is an added token a word
                 at = raw.find(token, at + 1)
         begins[part.offsets[:-1][part.offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(begins)
