@@ -28,16 +28,17 @@ def test_ids_and_texts_equal_the_library(model):
     rows = [t or "" for t in odd_texts(20_000)]
     expected = library.encode(rows, add_eos=True)
     assert coder.by_word
-    assert [ids for i in range(0, len(rows), 500) for ids in coder.encode(rows[i:i + 500])] == expected
+    assert [ids.tolist() for i in range(0, len(rows), 500) for ids in coder.encode(rows[i:i + 500])] == expected
+    coder = pieces.Segmenter(model)
     coder.by_word = False
-    assert coder.encode(rows[:500]) == expected[:500]
+    assert [ids.tolist() for ids in coder.encode(rows[:500])] == expected[:500]
 
 
 def test_round_trip_of_a_table(spark, model):
     rows = [(i if i % 7 else None, text, "x") for i, text in enumerate(odd_texts(300))] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    found = pieces.decode_pieces(pieces.encode_pieces(docs, model), model).collect()
+    found = pieces.encode_pieces(docs, model, decoded=True).collect()
     key = lambda r: (r[0] or -1, r[1])
-    assert sorted([(r.id, r.text) for r in found], key=key) == sorted([(i, (t or "").replace("▁", " ")) for i, t, _ in rows], key=key)
+    assert sorted([(r.id, r.decoded) for r in found], key=key) == sorted([(i, (t or "").replace("▁", " ")) for i, t, _ in rows], key=key)
     assert all(r.ids[-1] == 2 for r in found)
     assert pieces.encode_pieces(docs.limit(0), model).collect() == []

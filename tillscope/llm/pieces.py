@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -30,35 +32,35 @@ _MARKED_WORD = re.compile(" +[^ ]*")
 class Segmenter:
     """Ids of whole texts, and their texts again. Ends every text with the model's end id."""
 
-    #: Characters of remembered words, after which the table is emptied.
-    MOST = 20_000_000
+    #: Characters of known words, after which the table starts anew.
+    MOST = 4_000_000
 
     def __init__(self, model: bytes):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.end = [self.processor.eos_id()]
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
         rules = spec.normalizer_spec
         self.by_word = (rules.add_dummy_prefix and rules.escape_whitespaces and not rules.remove_extra_whitespaces and not rules.precompiled_charsmap
                         and not spec.trainer_spec.treat_whitespace_as_suffix and not any(MARK in p.piece.lstrip(MARK) for p in spec.pieces))
-        self._forget()
-
-    def _forget(self) -> None:
-        # The library puts a mark before every text but an empty one, so a mark alone needs its own entry.
-        self.table, self.size = {" ": [self.processor.piece_to_id(MARK)]}, 0
-
-    def encode(self, rows: list[str]) -> list[list[int]]:
-        if not self.by_word:
-            return [ids + self.end for ids in self.processor.encode(rows, num_threads=1)]
+        self.end = self.processor.eos_id().to_bytes(4, "little")
+        self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def _learn(self, words: list[str]) -> None:
+        """Enter the ids of new words, as little-endian 32-bit numbers."""
+        # The library puts a mark before every text but an empty one, so a mark alone is looked up.
+        found = self.processor.encode([word[1:] if self.by_word else word for word in words], num_threads=1)
+        self.known.update((word, array("i", ids or [self.processor.piece_to_id(MARK)]).tobytes()) for word, ids in zip(words, found, strict=True))
+        self.size += sum(map(len, words))
+
+    def encode(self, rows: list[str]) -> list[np.ndarray]:
         if self.size > self.MOST:
-            self._forget()
-        marked = [_MARKED_WORD.findall(" " + text.replace(MARK, " ")) if text else [] for text in rows]
-        new = list(set(chain.from_iterable(marked)) - self.table.keys())
-        self.table.update(zip(new, self.processor.encode([word[1:] for word in new], num_threads=1), strict=True))
-        self.size += sum(map(len, new))
-        return [[*chain.from_iterable(map(self.table.__getitem__, words)), *self.end] for words in marked]
+            self.known, self.size = {}, 0
+        marked = [(_MARKED_WORD.findall(" " + text.replace(MARK, " ")) if self.by_word else [text]) if text else [] for text in rows]
+        self._learn(list(set(chain.from_iterable(marked)) - self.known.keys()))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + self.end, np.int32) for words in marked]
 
-    def decode(self, rows: list[list[int]]) -> list[str]:
-        return [self.processor.decode(ids) for ids in rows]
+    def decode(self, ids: np.ndarray) -> str:
+        return self.processor.decode(ids.tolist())
 
 
 _segmenters: dict[bytes, Segmenter] = {}
@@ -78,11 +80,11 @@ def model_file(name: str = "piece_bpe_32k.model", folder: str | None = None) ->
         return f.read()
 
 
-def encode_pieces(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The model's ids of every whole text, with an end id.
+def encode_pieces(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text", decoded: bool = False) -> DataFrame:
+    """The model's ids of every whole text, with an end id; with ``decoded``, also the text that they decode to.
 
     NULL and empty texts have the end id alone. Repeated rows each give a row, ids may be NULL and of
-    any type, and other columns are left out. Result columns: id, ids.
+    any type, and other columns are left out. Result columns: id, ids, and decoded if asked for.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
 
@@ -92,30 +94,17 @@ def encode_pieces(docs: DataFrame, model: bytes, id_column: str = "doc_id", text
             for part in texts(batch.column(1)):
                 some = batch.slice(part.rows.start, part.rows.stop - part.rows.start)
                 ids = coder.encode([text or "" for text in some.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(ids, pa.list_(pa.int32()))], ["id", "ids"])
-
-    return rows.mapInArrow(encoded, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>")
-
-
-def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
-    """``encoded`` with the column ``text`` that its ``ids`` stand for; ids of NULL give a text of NULL."""
-    rows = encoded.select("id", "ids")
-
-    def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = segmenter(model)
-        for batch in batches:
-            some = batch.column(1).to_pylist()
-            found = iter(coder.decode([ids for ids in some if ids is not None]))
-            texts_ = pa.array([None if ids is None else next(found) for ids in some], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts_], ["id", "ids", "text"])
+                columns = {"id": some.column(0), "ids": pa.array(ids, pa.list_(pa.int32()))}
+                if decoded:
+                    columns["decoded"] = pa.array([coder.decode(i) for i in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return rows.mapInArrow(decoded, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, text string")
+    return rows.mapInArrow(encoded, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>" + (", decoded string" if decoded else ""))
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, model: bytes | None = None) -> DataFrame:
     """Number and digest of every document's ids, and digest of the text that they decode to."""
-    model = model or model_file()
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_pieces(docs, model or model_file(), decoded=True).select(
         F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
