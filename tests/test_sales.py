@@ -7,7 +7,7 @@ import pytest
 from conftest import tables_dir
 from frames import assert_same_rows, duck
 
-from tillscope.operators import sales as ops
+from tillscope.operators import baskets, sales as ops
 from tillscope.plans import sales as jobs
 from tillscope.sources.schemas import RETAIL_SALES
 
@@ -22,6 +22,8 @@ CASES = [
     ("avg_transaction_value", None),
     ("revenue_statistics", None),
     ("revenue_trend", ["month_start"]),
+    ("revenue_calendar", ["grain", "period_start", "store_number"]),
+    ("basket_affinity", ["sku_a", "sku_b"]),
     ("revenue_moving_average", ["day"]),
     ("store_comparison", ["store_number"]),
     ("class_performance", ["product_class_code"]),
@@ -130,3 +132,16 @@ def test_sales_scan_describes_the_stored_columns(spark, scratch):
     assert [r.data_type for r in jobs.sales_scan(spark, tables_dir("sf0.001")).collect()] == [f.dataType.simpleString() for f in RETAIL_SALES]
     spark.sql("SELECT 1L AS line_id, DATE'2025-01-01' AS extra").write.parquet(f"{scratch}/retail_sales.parquet")
     assert [tuple(r) for r in jobs.sales_scan(spark, scratch).collect()] == [(1, "line_id", "bigint", False), (2, "extra", "date", True)]
+
+
+def test_pairs_of_very_large_baskets(spark):
+    # Made up for the test: few products in many baskets, one basket that holds them all, and a return.
+    held = {t: {f"SK{(t * k) % 23:06d}" for k in range(1, 2 + t % 7)} for t in range(60)} | {99: {f"SK{i:06d}" for i in range(40)}}
+    rows = [_line(1000 * t + i, dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 1), 1, "1.00", sku=s) for t, skus in held.items() for i, s in enumerate(sorted(skus))]
+    rows = [(r[0], r[0] // 1000, *r[2:]) for r in rows] + [(9, 0, *_line(9, dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 1), -1, "-1.00", sku="SK000022")[2:])]
+    found = {(r.sku_a, r.sku_b): (r.baskets_both, r.baskets_a, r.baskets_b, r.lift) for r in
+             baskets.basket_affinity(spark.createDataFrame(rows, RETAIL_SALES), together=3).collect()}
+    skus = sorted(set().union(*held.values()))
+    n = {s: sum(s in b for b in held.values()) for s in skus}
+    both = {(a, b): sum(a in h and b in h for h in held.values()) for a in skus for b in skus if a < b}
+    assert found == {(a, b): (k, n[a], n[b], pytest.approx(k * len(held) / (n[a] * n[b]))) for (a, b), k in both.items() if k >= 5} and found

@@ -9,12 +9,14 @@ Windows are only ever run over aggregated rows (days, months, stores), never raw
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import class_code
 from tillscope.operators.dedup import current_lines, current_lines_where
+from tillscope.operators.quantiles import quantiles
 
 MONEY = "decimal(28,2)"
 
@@ -108,18 +110,15 @@ def avg_transaction_value(sales: DataFrame) -> DataFrame:
 
 
 def revenue_statistics(sales: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, min, linear-interpolation quartiles and max of line revenue.
-
-    One aggregate with partial steps. The exact percentile keeps a count per distinct amount,
-    so its state grows with the number of distinct cent amounts, not with the number of lines.
-    """
+    """Count, mean, sample deviation, min, linear-interpolation quartiles and max of line revenue."""
+    current = current_lines(sales, ["sale_value"])
     v = F.col("sale_value").cast("double")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    s = current_lines(sales, ["sale_value"]).agg(
-        F.count(F.lit(1)).alias("n"), exact_mean("sale_value").alias("mean"),
-        F.stddev_samp(v).alias("std"), F.min(v).alias("min"), q.alias("q"), F.max(v).alias("max"))
-    return s.select("n", "mean", "std", "min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                    F.col("q")[2].alias("q3"), "max")
+    s = current.agg(F.count(F.lit(1)).alias("n"), exact_mean("sale_value").alias("mean"),
+                    F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"))
+    q = quantiles(current, [], "sale_value", [0.25, 0.5, 0.75], between=True)
+    # Both sides are one row at most.
+    return s.join(q, F.lit(True), "left").select(
+        "n", "mean", "std", "min", *[F.col("quantiles")[i].alias(c) for i, c in enumerate(("q1", "median", "q3"))], "max")
 
 
 def _daily_revenue(sales: DataFrame) -> DataFrame:
@@ -150,6 +149,48 @@ def revenue_trend(sales: DataFrame) -> DataFrame:
                       F.when(F.col("prev_revenue") != 0, pct).alias("pct_change"))
 
 
+#: A calendar grain's periods: where the period of a day begins, and where the next one and the one a year later begin.
+GRAINS = {
+    "day": (lambda d: d, lambda p: F.date_add(p, 1), lambda p: F.date_add(p, 364)),
+    "week": (lambda d: F.trunc(d, "week"), lambda p: F.date_add(p, 7), lambda p: F.date_add(p, 364)),
+    "month": (lambda d: F.trunc(d, "month"), lambda p: F.add_months(p, 1), lambda p: F.add_months(p, 12)),
+    "quarter": (lambda d: F.trunc(d, "quarter"), lambda p: F.add_months(p, 3), lambda p: F.add_months(p, 12)),
+    "year": (lambda d: F.trunc(d, "year"), lambda p: F.add_months(p, 12), lambda p: F.add_months(p, 12)),
+}
+
+
+def revenue_calendar(sales: DataFrame, grains: Sequence[str] = tuple(GRAINS)) -> DataFrame:
+    """Revenue and units of every store, and of all stores (store_number NULL), by calendar period, beside the period before and the one a year before.
+
+    ``grains`` are some of day, week (from Monday), month, quarter and year. A year before a day or week is 364
+    days, so weekdays agree. Lines are summed by store and day once; each period then sends its revenue
+    to itself and to the two periods that are compared with it, and one grouping brings them together.
+    """
+    daily = (current_lines(sales, ["store_number", "sold_at", "sale_value", "qty"]).groupBy("store_number", F.to_date("sold_at").alias("day"))
+             .agg(F.sum("sale_value").alias("revenue"), F.sum("qty").alias("units")))
+    starts = F.array(*[F.struct(F.lit(g).alias("grain"), GRAINS[g][0](F.col("day")).alias("start")) for g in grains])
+    periods = (daily.select("store_number", "revenue", "units", F.inline(starts))
+               .groupingSets([["grain", "start", "store_number"], ["grain", "start"]], "grain", "start", "store_number")
+               .agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("units").alias("units")))
+
+    def later(step: int) -> Column:
+        start = F.lit(None).cast("date")
+        for g in grains:
+            start = F.when(F.col("grain") == g, GRAINS[g][step](F.col("start"))).otherwise(start)
+        return start
+
+    sent = periods.select("grain", "store_number", "revenue", "units", F.posexplode(F.array("start", later(1), later(2))).alias("from", "period_start"))
+    of = [F.max(F.when(F.col("from") == i, F.col("revenue"))).alias(c) for i, c in enumerate(("revenue", "prev_revenue", "year_ago_revenue"))]
+    together = (sent.groupBy("grain", "period_start", "store_number").agg(*of, F.max(F.when(F.col("from") == 0, F.col("units"))).alias("units"))
+                .where(F.col("revenue").isNotNull()))
+
+    def change(then: str) -> Column:
+        return F.try_divide((F.col("revenue") - F.col(then)).cast("double") * 100, F.col(then).cast("double"))
+
+    return together.select("grain", "period_start", "store_number", "revenue", "units", "prev_revenue", "year_ago_revenue",
+                           change("prev_revenue").alias("pct_change"), change("year_ago_revenue").alias("pct_year"))
+
+
 def revenue_moving_average(sales: DataFrame, days: int = 7) -> DataFrame:
     """Trailing calendar-window mean of daily revenue over the days with sales.
 

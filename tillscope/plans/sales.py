@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators import consensus, sales as ops
+from tillscope.operators import baskets, consensus, forecast, sales as ops
 from tillscope.operators.dedup import current_lines
 from tillscope.sources.sales import sales_scan as scan_sales
 from tillscope.sources.tables import read_table
@@ -54,6 +54,18 @@ def total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.total_revenue(_sales(spark, tables_dir))
 
 
+def revenue_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.revenue_calendar(_sales(spark, tables_dir))
+
+
+def basket_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.basket_affinity(_sales(spark, tables_dir))
+
+
+def store_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.store_forecast(_sales(spark, tables_dir))
+
+
 def avg_transaction_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.avg_transaction_value(_sales(spark, tables_dir))
 
@@ -181,6 +193,31 @@ SELECT m.month_start, m.revenue, p.revenue AS prev_revenue, m.revenue - p.revenu
          AS pct_change
 FROM m LEFT JOIN m AS p ON p.month_start = CAST(m.month_start - INTERVAL 1 MONTH AS DATE)"""
 
+REVENUE_CALENDAR_SQL = _CUR + """,
+g AS (SELECT grain, CAST(CASE grain WHEN 'day' THEN date_trunc('day', sold_at) WHEN 'week' THEN date_trunc('week', sold_at)
+        WHEN 'month' THEN date_trunc('month', sold_at) WHEN 'quarter' THEN date_trunc('quarter', sold_at)
+        ELSE date_trunc('year', sold_at) END AS DATE) AS period_start, store_number, sale_value, qty
+      FROM cur CROSS JOIN (SELECT unnest(['day', 'week', 'month', 'quarter', 'year']) AS grain)),
+r AS (SELECT grain, period_start, store_number, SUM(sale_value) AS revenue, CAST(SUM(qty) AS BIGINT) AS units,
+        CAST(period_start - CASE grain WHEN 'day' THEN INTERVAL 1 DAY WHEN 'week' THEN INTERVAL 7 DAY
+          WHEN 'month' THEN INTERVAL 1 MONTH WHEN 'quarter' THEN INTERVAL 3 MONTH ELSE INTERVAL 12 MONTH END AS DATE) AS before,
+        CAST(period_start - CASE WHEN grain IN ('day', 'week') THEN INTERVAL 364 DAY ELSE INTERVAL 12 MONTH END AS DATE) AS year_ago
+      FROM g GROUP BY GROUPING SETS ((grain, period_start, store_number), (grain, period_start)))
+SELECT r.grain, r.period_start, r.store_number, r.revenue, r.units, p.revenue AS prev_revenue, y.revenue AS year_ago_revenue,
+       CASE WHEN p.revenue <> 0 THEN 100 * CAST(r.revenue - p.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) END AS pct_change,
+       CASE WHEN y.revenue <> 0 THEN 100 * CAST(r.revenue - y.revenue AS DOUBLE) / CAST(y.revenue AS DOUBLE) END AS pct_year
+FROM r LEFT JOIN r AS p ON p.grain = r.grain AND p.period_start = r.before AND p.store_number IS NOT DISTINCT FROM r.store_number
+LEFT JOIN r AS y ON y.grain = r.grain AND y.period_start = r.year_ago AND y.store_number IS NOT DISTINCT FROM r.store_number"""
+
+BASKET_AFFINITY_SQL = _CUR + """,
+i AS (SELECT DISTINCT transaction_id, sku FROM cur WHERE qty > 0),
+n AS (SELECT sku, COUNT(*) AS n FROM i GROUP BY 1),
+p AS (SELECT a.sku AS sku_a, b.sku AS sku_b, COUNT(*) AS baskets_both
+      FROM i AS a JOIN i AS b ON a.transaction_id = b.transaction_id AND a.sku < b.sku GROUP BY 1, 2 HAVING COUNT(*) >= 5)
+SELECT sku_a, sku_b, baskets_both, a.n AS baskets_a, b.n AS baskets_b, baskets_both / a.n AS confidence_ab, baskets_both / b.n AS confidence_ba,
+       CAST(baskets_both AS DOUBLE) * (SELECT COUNT(DISTINCT transaction_id) FROM i) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM p JOIN n AS a ON a.sku = sku_a JOIN n AS b ON b.sku = sku_b"""
+
 REVENUE_MOVING_AVERAGE_SQL = _CUR + """,
 d AS (SELECT CAST(sold_at AS DATE) AS day, SUM(sale_value) AS revenue FROM cur GROUP BY 1)
 SELECT a.day, a.revenue, CAST(COUNT(*) AS INTEGER) AS days_in_window, AVG(CAST(b.revenue AS DOUBLE)) AS ma_7
