@@ -1,9 +1,13 @@
 """Model-backed jobs with stand-in models made up for the test: prompts, replies, judging and fusing."""
 
 import datetime as dt
+import os
+
+from pyspark.sql import functions as F
 
 from tillscope.operators import inference
-from tillscope.sources.schemas import AGENT_SPANS, PROMPTS
+from tillscope.sources.schemas import AGENT_SPANS, PROMPTS, TABLES
+from tillscope.streaming import jobs as streams
 
 T = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -78,6 +82,14 @@ def test_stream_eval_log_judges_once_per_call(spark, scratch):
     def judge(prompt):  # stand-in judge made up for the test
         return "label: correct" if "SELECT" in prompt else "label: incorrect"
 
+    # Runs end when others are exported much later: one more span, made up for the test, lets all others end.
+    spans = os.path.join(src, "agent_spans.parquet")
+    exports = spark.read.parquet(spans)
+    last = exports.orderBy(F.desc("exported_at")).limit(1).withColumns({"exported_at": F.col("exported_at") + F.expr("INTERVAL 2 DAYS"), "agentrun_id": F.lit("open"), "span_id": F.lit("open")})
+    exports.union(last).write.parquet(os.path.join(src, "exports"))
+    os.remove(spans)
+    os.rename(os.path.join(src, "exports"), spans)
+
     folder = os.path.join(scratch, "run")
     log = streams.stream_eval_log(spark, src, folder, judge)
     rows = log.collect()
@@ -97,6 +109,32 @@ def test_stream_eval_log_judges_once_per_call(spark, scratch):
     assert streams.stream_eval_log(spark, src, late, judge).count() == len(rows)
 
 
+def test_runs_are_judged_when_they_are_quiet(spark, scratch):
+    # Made up for the test: run a is exported in two parts, one of its spans a day late; run b stays open at first.
+    start = dt.datetime(2026, 1, 1, 10)
+    at = lambda minutes: start + dt.timedelta(minutes=minutes)
+
+    def span(run, call, minute, output="SELECT 1"):
+        return (f"s{call}", run, None, "sql_query_gen", "LLM", start, start, "OK", "question", output, {"call_id": call}, at(minute))
+
+    source = os.path.join(scratch, "agent_spans.parquet")
+    for name, schema, rows in (("tool_calls", TABLES["tool_calls"], [(c, c[0], None, 1, "lookup_sales_data", start, 1.0) for c in ("a1", "a2", "a3", "a4", "b1", "c1")]),
+                               ("emissions", TABLES["emissions"], []), ("call_samples", TABLES["call_samples"], []), ("request_log", TABLES["request_log"], [])):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, TABLES["agent_spans"]).coalesce(1).write.mode("append").parquet(source)
+        log = streams.stream_eval_log(spark, scratch, os.path.join(scratch, "run"), lambda prompt: "label: correct", quiet="30 minutes")
+        return sorted(r.id_tool for r in log.collect()) if log is not None else []
+
+    assert arrive(span("a", "a1", 0), span("a", "a2", 20, output=" ")) == []
+    assert arrive(span("a", "a3", 45), span("b", "b1", 60)) == []  # a is not quiet yet
+    assert arrive(span("b", "b1", 76)) == ["a1", "a3"]  # the empty reply is skipped
+    assert arrive(span("a", "a4", 1500)) == ["a1", "a3", "b1"]
+    assert arrive(span("c", "c1", 3000)) == ["a1", "a3", "a4", "b1"]
+    assert arrive(span("a", "a4", 6000)) == ["a1", "a3", "a4", "b1", "c1"]  # exported again
+
+
 def test_questions_answered_end_to_end(spark):
     from decimal import Decimal
 

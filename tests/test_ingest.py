@@ -197,3 +197,43 @@ def test_a_failing_stream_holds_up_no_other_and_is_retried(spark, scratch):
     with open(part, "wb") as f:
         f.write(good)
     assert [r.cpu_utilization for r in jobs.stream_call_log(spark, src, folder).collect()] == [10.0]
+
+
+def test_appends_read_only_the_days_that_they_touch(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tillscope.sources.tables import append_new_keys
+    table = os.path.join(scratch, "keyed")
+    rows = lambda *r: spark.createDataFrame(r, "key long, at timestamp_ntz, note string")
+    day = lambda d: dt.datetime(2025, 1, d, 12)
+    append_new_keys(spark, rows((1, day(1), "a"), (2, day(2), "a"), (3, None, "a"), (3, None, "a")), table, ["key"], time="at")
+    # A file that cannot be read, made up for the test, lies in a day that the next load does not touch.
+    broken = next(os.path.join(f, n) for f, _, names in os.walk(table) for n in names if "2025-01-01" in f and n.startswith("part-"))
+    os.remove(os.path.join(os.path.dirname(broken), f".{os.path.basename(broken)}.crc"))
+    with open(broken, "rb+") as f:
+        good = f.read()
+        f.truncate(9)
+    append_new_keys(spark, rows((2, day(2), "b"), (4, day(3), "b"), (3, None, "b")), table, ["key"], time="at")
+    with open(broken, "wb") as f:
+        f.write(good)
+    found = append_new_keys(spark, rows((1, day(1), "c")), table, ["key"], time="at")
+    assert found.columns == ["key", "at", "note"]
+    assert sorted((r.key, r.note) for r in found.where(F.col("key") > 0).collect()) == [(1, "a"), (2, "a"), (3, "a"), (4, "b")]
+
+
+def test_windows_continue_from_their_snapshot_and_state_is_on_disk(spark, scratch):
+    from tillscope.sources.schemas import REQUEST_LOG
+    source, out = os.path.join(scratch, "request_log.parquet"), os.path.join(scratch, "out")
+    request = lambda start, ms, thread: (1, "1_3", start, ms, "ask_agent", "200", "OK", thread, "text", True, None, 1, 1, 1, 1, "u", 1, 0, 1)
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, REQUEST_LOG).coalesce(1).write.mode("append").parquet(source)
+        return {r.window_start: (r.requests, r.mean_ms) for r in streams.stream_load_metrics(spark, scratch, out, os.path.join(scratch, "c")).collect()}
+
+    assert arrive(request(0, 10, "a"), request(10_000, 20, "a")) == {0: (1, 10.0), 10_000: (1, 20.0)}
+    assert arrive(request(0, 30, "b"), request(10_000, 20, "a")) == {0: (2, 20.0), 10_000: (1, 20.0)}
+    assert arrive(request(50_000, 5, "a")) == {0: (2, 20.0), 10_000: (1, 20.0), 50_000: (1, 5.0)}
+    assert spark.read.parquet(os.path.join(out, "complete")).count() == 3
+    state = os.path.join(scratch, "c", "state")
+    assert any(name.endswith(".zip") or name.endswith(".changelog") for _, _, names in os.walk(state) for name in names)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

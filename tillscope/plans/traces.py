@@ -31,7 +31,7 @@ def span_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """
     out_dir = out_dir or run_folder(spark, "spans")
     clean = traces.span_ingest(_t(spark, tables_dir, "agent_spans"))
-    return append_new_keys(spark, clean, out_dir, ["span_id"])
+    return append_new_keys(spark, clean, out_dir, ["span_id"], time="start_time")
 
 
 def span_select(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def _call_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def call_energy_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append calls not yet logged to the per-call energy log (one row per call id); return the log."""
     out_dir = out_dir or run_folder(spark, "call_energy_log")
-    return append_new_keys(spark, _call_log(spark, tables_dir), out_dir, ["id_tool"])
+    return append_new_keys(spark, _call_log(spark, tables_dir), out_dir, ["id_tool"], time="timestamp")
 
 
 def eval_log_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,7 +121,7 @@ def eval_log_append(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or run_folder(spark, "eval_log")
     rows = telemetry.eval_log_rows(_call_log(spark, tables_dir), _t(spark, tables_dir, "agent_spans"),
                                    _t(spark, tables_dir, "tool_evaluations"))
-    return append_new_keys(spark, rows, out_dir, ["id_tool"])
+    return append_new_keys(spark, rows, out_dir, ["id_tool"], time="timestamp")
 
 
 def metrics_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:

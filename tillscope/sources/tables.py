@@ -6,16 +6,21 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillscope.sources.schemas import TABLES
 
+#: Folders of a keyed table, and the one of rows without a time.
+DAY, NO_DAY = "stored_day", "none"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table with its explicit schema (never inferred), so drift fails loudly."""
+    """Read one table with its explicit schema, never inferred. A column that the files lack is NULL."""
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
@@ -32,26 +37,36 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     return reader.parquet(path)
 
 
-def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def read_existing(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing has been written there yet; any other fault is raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
-def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[str], time: str | None = None) -> DataFrame:
     """Append to the Parquet table at ``path`` the rows whose ``key`` it does not hold yet; return the table.
 
-    Incoming rows are first reduced to one per key, then anti-joined with the keys already
-    stored, so running the same load again (after a failure or on purpose) adds nothing. The
-    stored keys are a narrow projection of the table, so only key columns are read for the check.
+    Incoming rows are first reduced to one per key, then anti-joined with the keys already stored, so running
+    the same load again (after a failure or on purpose) adds nothing. ``time`` names a column that is always the same for
+    a key. The table then has a folder for each of its days, and only the key columns in the folders of the incoming days are read.
     """
     incoming = rows.dropDuplicates(key)
-    stored = read_existing(spark, path, rows.schema)
-    if stored is not None:
-        incoming = incoming.join(stored.select(*key).distinct(), key, "left_anti")
-    incoming.write.mode("append").parquet(path)
+    if time is None:
+        stored = read_existing(spark, path, rows.schema)
+        if stored is not None:
+            incoming = incoming.join(stored.select(*key).distinct(), key, "left_anti")
+        incoming.write.mode("append").parquet(path)
+    else:
+        day = F.coalesce(F.to_date(time).cast("string"), F.lit(NO_DAY))
+        schema = StructType([*rows.schema.fields, StructField(DAY, StringType())])
+        stored = read_existing(spark, path, schema)
+        if stored is not None:
+            # One value for each day that the load touches.
+            days = [r[0] for r in rows.select(day).distinct().collect()]
+            incoming = incoming.join(stored.where(F.col(DAY).isin(days)).select(*key).distinct(), key, "left_anti")
+        incoming.withColumn(DAY, day).write.mode("append").partitionBy(DAY).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

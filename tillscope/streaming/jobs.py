@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tillscope.operators import inference, ingest, telemetry, traces
 from tillscope.sources.schemas import TABLES
-from tillscope.sources.tables import append_new_keys, read_existing, read_stream, read_table
+from tillscope.sources.tables import DAY, append_new_keys, read_existing, read_stream, read_table
 
 # Width of the live load-test windows, in ms of request end time.
 WINDOW_MS = 10_000
@@ -31,14 +33,29 @@ def _start(query_writer, checkpoint: str, trigger: dict | None) -> StreamingQuer
     return query_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _run(query_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    q = _start(query_writer, checkpoint, trigger)
+def _wait(q: StreamingQuery) -> StreamingQuery:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
     return q
 
 
+def _run(query_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return _wait(_start(query_writer, checkpoint, trigger))
+
+
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; others keep the session's setting."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stream_sales_ingest(spark: SparkSession, tables_dir: str, root: str, checkpoint: str,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge each arriving micro-batch of raw sales loads into the curated table at ``root``.
@@ -65,10 +82,10 @@ def stream_span_ingest(spark: SparkSession, tables_dir: str, table: str, checkpo
     spans = read_stream(spark, tables_dir, "agent_spans")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        append_new_keys(batch.sparkSession, traces.span_ingest(batch), table, ["span_id"])
+        append_new_keys(batch.sparkSession, traces.span_ingest(batch), table, ["span_id"], time="start_time")
 
     _run(spans.writeStream.foreachBatch(add), checkpoint, trigger)
-    return spark.read.parquet(table)
+    return spark.read.parquet(table).drop(DAY)
 
 
 def load_window_metrics(requests: DataFrame, width_ms: int = WINDOW_MS, accuracy: int = ACCURACY,
@@ -97,9 +114,9 @@ def stream_load_metrics(spark: SparkSession, tables_dir: str, out_dir: str, chec
 
     Exact repeats are dropped in streaming state. Without ``lateness`` no row is ever dropped
     as late and the state keeps every window and row key; with ``lateness`` (say "1 hour") a
-    watermark on request end time bounds both, dropping rows later than that. Each batch's
-    updated windows are written under its batch id; the final windows are the last update of
-    each window.
+    watermark on request end time bounds both, dropping rows later than that. State lives in
+    RocksDB on the executors' disks, so it may outgrow their memory. Each batch's updated windows
+    are written under its batch id; the final windows are the last update of each window.
     """
     requests = read_stream(spark, tables_dir, "request_log")
     if lateness:
@@ -110,19 +127,37 @@ def stream_load_metrics(spark: SparkSession, tables_dir: str, out_dir: str, chec
     windows = load_window_metrics(requests, end_time="_end" if lateness else None)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(out_dir, "updates", f"batch={batch_id}"))
 
-    _run(windows.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    with disk_state(spark):
+        query = _start(windows.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    _wait(query)
     return final_windows(spark, out_dir)
 
 
+WINDOW_KEY, WINDOW_VALUES = ["test_run", "label", "window_start"], ["requests", "errors", "mean_ms", "p90_ms", "p95_ms", "p99_ms"]
+
+
 def final_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The last written update of each window."""
-    updates = spark.read.parquet(out_dir).withColumn("batch", F.col("batch").cast(LongType()))
-    key = ["test_run", "label", "window_start"]
-    cols = ["requests", "errors", "mean_ms", "p90_ms", "p95_ms", "p99_ms"]
-    last = updates.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_w"))
-    return last.select(*key, *[F.col(f"_w.{c}").alias(c) for c in cols])
+    """The last written update of each window.
+
+    They are also stored as a snapshot, so the next call reads that and the updates after it, not all updates
+    ever written. A snapshot counts once a row in ``complete`` says up to which batch it reaches.
+    """
+    updates = spark.read.parquet(os.path.join(out_dir, "updates"))
+    complete = read_existing(spark, os.path.join(out_dir, "complete"), "batch long")
+    upto = -1 if complete is None else complete.agg(F.max("batch")).first()[0]
+    last = updates.agg(F.max("batch")).first()[0]
+    target = lambda batch: os.path.join(out_dir, "snapshots", str(batch))
+    if last is not None and last > upto:
+        new = updates.where(F.col("batch") > upto)
+        if upto >= 0:
+            new = new.unionByName(spark.read.parquet(target(upto)).withColumn("batch", F.lit(upto)))
+        latest = new.groupBy(*WINDOW_KEY).agg(F.max_by(F.struct(*WINDOW_VALUES), F.col("batch")).alias("_w"))
+        latest.select(*WINDOW_KEY, "_w.*").write.mode("overwrite").parquet(target(last))
+        spark.range(last, last + 1).toDF("batch").coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "complete"))
+        upto = last
+    return spark.read.parquet(target(upto)).select(*WINDOW_KEY, *WINDOW_VALUES)
 
 
 # Streams of the per-call log; the request log is a static table.
@@ -183,11 +218,25 @@ _VERDICTS = StructType([StructField("span_id", StringType()), StructField("id_to
                         StructField("score", IntegerType()), StructField("label", StringType())])
 
 
-def stream_eval_log(spark: SparkSession, tables_dir: str, folder: str, judge, trigger: dict | None = None) -> DataFrame | None:
-    """Judge arriving spans with ``judge`` (a caller-supplied model) and append the 14-column evaluation log.
+def finished_runs(spans: DataFrame, quiet: str = "30 minutes", lateness: str = "0 seconds") -> DataFrame:
+    """The spans of each run once nothing more of it has been exported for ``quiet``, as the column ``spans`` of one row.
+
+    A run's spans wait in the state of the stream until the newest export time, less ``lateness``, is that far
+    past them. A span that is exported later still makes a row of its own. Exports may arrive
+    out of order by ``lateness``.
+    """
+    return (spans.withWatermark("exported_at", lateness)
+            .groupBy("agentrun_id", F.session_window("exported_at", quiet))
+            .agg(F.collect_list(F.struct(*spans.columns)).alias("spans")).select("agentrun_id", "spans"))
+
+
+def stream_eval_log(spark: SparkSession, tables_dir: str, folder: str, judge, trigger: dict | None = None,
+                    quiet: str = "30 minutes", lateness: str = "0 seconds") -> DataFrame | None:
+    """As runs finish, judge their spans with ``judge`` (a caller-supplied model) and append the 14-column evaluation log.
 
-    Each micro-batch of exported spans is reduced to spans with a non-empty input and reply that
-    have no verdict yet, and their verdicts are stored. Verdicts whose call, linked through the
+    A run counts as finished when none of its spans has been exported for ``quiet`` (see ``finished_runs``); runs
+    that are still open stay in the checkpointed state for a later call. Spans with an empty input
+    or reply are skipped, and verdicts are stored by span. Verdicts whose call, linked through the
     ``call_id`` attribute, is known by then are logged with its energy and utilization, one row
     per call with the verdict of its latest judged span; the others wait for a later batch or
     run. A replayed batch or a restart adds nothing, and a batch whose judge calls fail records
@@ -205,12 +254,12 @@ def stream_eval_log(spark: SparkSession, tables_dir: str, folder: str, judge, tr
         latest = verdicts.groupBy("id_tool").agg(F.max_by(F.struct("score", "label"), F.struct("start_time", "span_id")).alias("_v"))
         rows = calls.join(latest, "id_tool").select(
             *[F.col(f"_v.{c}").alias(c) if c in ("score", "label") else F.col(c) for c in telemetry.LOG_COLUMNS])
-        return append_new_keys(session, rows, table, ["id_tool"])
+        return append_new_keys(session, rows, table, ["id_tool"], time="timestamp")
 
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        usable = (batch.where((F.length(F.trim(F.coalesce("input", F.lit("")))) > 0)
-                              & (F.length(F.trim(F.coalesce("output", F.lit("")))) > 0))
+        usable = (batch.select(F.inline("spans")).where((F.length(F.trim(F.coalesce("input", F.lit("")))) > 0)
+                                                       & (F.length(F.trim(F.coalesce("output", F.lit("")))) > 0))
                   .withColumn("id_tool", F.col("attributes").getItem("call_id"))
                   .where(F.col("id_tool").isNotNull()))
         known = read_existing(session, judged, _VERDICTS)
@@ -218,8 +267,11 @@ def stream_eval_log(spark: SparkSession, tables_dir: str, folder: str, judge, tr
             usable = usable.join(known.select("span_id"), "span_id", "left_anti")
         links = traces.unique_spans(usable).select("span_id", "id_tool", "start_time")
         verdicts = inference.judge_classify(usable, judge).join(links, "span_id")
-        append_new_keys(session, verdicts.select(*[F.col(f.name).cast(f.dataType) for f in _VERDICTS]), judged, ["span_id"])
+        append_new_keys(session, verdicts.select(*[F.col(f.name).cast(f.dataType) for f in _VERDICTS]), judged, ["span_id"], time="start_time")
         log_known(session)
 
-    _run(spans.writeStream.foreachBatch(judge_batch), os.path.join(folder, "checkpoint"), trigger)
+    with disk_state(spark):
+        query = _start(finished_runs(spans, quiet, lateness).writeStream.outputMode("append").foreachBatch(judge_batch),
+                       os.path.join(folder, "checkpoint"), trigger)
+    _wait(query)
     return log_known(spark)
