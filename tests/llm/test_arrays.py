@@ -86,8 +86,11 @@ def test_similar_sets_share_a_block():
             other = np.concatenate((one[differ:], draw.integers(0, 1 << 63, differ // 2, dtype=np.uint64)))
             if 100 * (n - differ) < 80 * (n + differ // 2):
                 continue
-            keys, owner = similarity.block_keys(np.concatenate((one, other)), np.array([n, len(other)]), 80)
-            assert len(np.intersect1d(keys[owner == 0], keys[owner == 1]))
+            keys, owner, deal, spare = similarity.block_keys(np.concatenate((one, other)), np.array([n, len(other)]), 80)
+            # Each leaves out the last codes of every deal.
+            last = {(o, d): keys[(owner == o) & (deal == d)] for o in (0, 1) for d in set(deal.tolist())}
+            kept = [np.concatenate([np.sort(k)[:max(0, len(k) - spare[(owner == o) & (deal == d)].max(initial=0))] for (p, d), k in last.items() if p == o]) for o in (0, 1)]
+            assert len(np.intersect1d(*kept))
 
 
 def test_calibration_never_falls():

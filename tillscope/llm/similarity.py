@@ -56,12 +56,15 @@ def bands(most: int, similarity: int) -> np.ndarray:
     return np.array(found)
 
 
-def block_keys(codes: np.ndarray, sizes: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the blocks of each text and the number of each one's text. Similar sets that aren't equal share a code."""
+def block_keys(codes: np.ndarray, sizes: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the blocks of each text, the number of each one's text, its deal, and how many codes of that deal the text can do without.
+
+    Similar sets that aren't equal share a code of some deal, even if each leaves out so many of the deal's codes, those that come last in one order of all codes.
+    """
     first = np.cumsum(sizes) - sizes
     limits = bands(int(sizes.max(initial=1)) * 2, similarity)
     band = np.searchsorted(limits, sizes, "right") - 1
-    keys, owners = [], []
+    keys, owners, deals, spares = [], [], [], []
     for lower in (0, 1):  # as the smaller or as the larger one of a pair
         level = band - lower
         # Sets of these bands that are similar differ in no more n-grams than this.
@@ -79,13 +82,16 @@ def block_keys(codes: np.ndarray, sizes: np.ndarray, similarity: int) -> tuple[n
             of = np.repeat(np.arange(len(open_)), blocks)
             filled = np.bincount(slot, minlength=total) > 0
             # Two similar sets have more equal blocks than are spare. If a set has no more empty ones, an equal one has n-grams.
-            empty = np.bincount(of, ~filled, len(open_)) > spare
+            unfilled = np.bincount(of, ~filled, len(open_)).astype(np.int64)
+            empty = unfilled > spare
             use = filled | (empty[of] if deal == DEALS - 1 else False)
             place = (np.arange(total) - start[of]).astype(np.uint64) + (level[open_][of].astype(np.uint64) << _HALF) + np.uint64(deal << 60)
             keys.append(mixed(_sums(own, slot, total) + mixed(place))[use])
             owners.append(open_[of[use]])
+            deals.append(np.full(len(owners[-1]), 2 * deal + lower))
+            spares.append(np.maximum(spare - unfilled, 0)[of[use]])
             open_ = open_[empty]
-    return np.concatenate(keys), np.concatenate(owners)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(deals), np.concatenate(spares)
 
 
 def _linked(both: np.ndarray | int, a: np.ndarray, b: np.ndarray, similarity: int) -> np.ndarray:
@@ -143,14 +149,16 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: int = 80, id_c
                 for i, x in enumerate(node.tolist()):
                     new[i] = x not in seen
                     seen.add(x)
-                keys, owner = block_keys(codes[np.repeat(new, n)], n[new], similarity)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(node[new][owner].view(np.int64))], ["key", "node"])
+                keys, owner, deal, spare = block_keys(codes[np.repeat(new, n)], n[new], similarity)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(node[new][owner].view(np.int64)), pa.array(spare << 8 | deal)], ["key", "node", "deal"])
 
     sizes = written(rows.mapInArrow(sized, "id long, n long, node long"), "ngram-sets")
-    in_block = Window.partitionBy("key")
-    blocks = (rows.select("text").mapInArrow(keyed, "key long, node long")
-              .withColumns({"low": F.min("node").over(in_block), "high": F.max("node").over(in_block)}).where("low <> high"))
-    blocks = written(blocks.select("key", "node", "low").distinct(), "equal-blocks")
+    in_block, in_deal = Window.partitionBy("key"), Window.partitionBy("node", "deal").orderBy(F.desc("rows"), "key")
+    ends = {"low": F.min("node").over(in_block), "high": F.max("node").over(in_block)}
+    # Unrelated documents with a passage in common are equal in a few blocks at most, and those that many share are left out first.
+    blocks = (rows.select("text").mapInArrow(keyed, "key long, node long, deal long").withColumns(ends | {"rows": F.count("*").over(in_block)}).where("low <> high")
+              .dropDuplicates(["key", "node", "deal"]).withColumn("place", F.row_number().over(in_deal)).where(F.col("place") > F.shiftright("deal", 8)).select("key", "node"))
+    blocks = written(blocks.withColumns(ends).where("low <> high").select("key", "node", "low"), "equal-blocks")
 
     # Sets of the documents that meet any other; one document stands for all with an equal set.
     meeting = blocks.select("node").distinct().join(sizes.groupBy("node").agg(F.min("id").alias("id")), "node")
