@@ -9,9 +9,9 @@ import pytest
 from conftest import tables_dir
 from frames import assert_same_rows, duck
 
-from tillscope.operators import routing, traces
+from tillscope.operators import routing, telemetry, traces
 from tillscope.plans import traces as jobs
-from tillscope.sources.schemas import AGENT_SPANS, TOOL_EVALUATIONS
+from tillscope.sources.schemas import AGENT_SPANS, TABLES, TOOL_EVALUATIONS
 
 CASES = [
     ("span_ingest", ["span_id"]),
@@ -22,6 +22,7 @@ CASES = [
     ("invocation_utilization", ["call_id"]),
     ("run_transcripts", ["run_id"]),
     ("trajectory_audit", ["run_id"]),
+    ("run_cost_report", ["users", "nodes"]),
     ("eval_log_scan", None),
     ("judge_label_parse", None),
     ("judge_label_agreement", ["tool_name"]),
@@ -59,6 +60,51 @@ def test_appends_are_idempotent(spark, scratch):
     assert jobs.span_ingest(spark, d, scratch + "/spans").count() == spans
 
 
+def test_a_run_with_an_unmeasured_call_stays_out_of_energy(spark):
+    # Made up for the test: run a has readings for both calls, run b for one of two.
+    at = dt.datetime(2026, 1, 1, 10)
+    calls = spark.createDataFrame([("a1", "a", None, 1, "decide_tool", at, 1.0), ("a2", "a", None, 2, "lookup_sales_data", at + dt.timedelta(seconds=1), 3.0),
+                                   ("b1", "b", None, 1, "decide_tool", at, 1.0), ("b2", "b", None, 2, "lookup_sales_data", at, 10.0)], TABLES["tool_calls"])
+    reading = lambda run, call, energy: (f"emissions_{run}_{call}.csv", 1, at, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0, energy)
+    emissions = spark.createDataFrame([reading("a", "a1", 1.0), reading("a", "a2", 3.0), reading("b", "b2", 100.0)], TABLES["emissions"])
+    found = telemetry.run_cost_report(calls, emissions, spark.createDataFrame([], TABLES["request_log"])).collect()
+    assert [tuple(r) for r in found] == [(None, None, 2, 1, 7.0, 10.0, 4.0, 0.25, 4.0)]
+
+
+def test_judge_reliability(spark):
+    # Made up for the test: six verdicts on SQL, one tool without any verdict, one with equal verdicts only.
+    sql = [("correct", True)] * 3 + [("correct", False), ("incorrect", False), ("incorrect", True), ("NOT_PARSABLE", True)]
+    rows = [("lookup_sales_data", *r) for r in sql] + [("create_visualization", "NOT_PARSABLE", False), ("analyzing_data", "clear", True)]
+    judged = spark.createDataFrame([(str(i), tool, verdict) for i, (tool, verdict, _) in enumerate(rows)] + [("x", "decide_tool", "correct")],
+                                   "span_id string, tool_name string, verdict string")
+    passed = spark.createDataFrame([(str(i), p) for i, (_, _, p) in enumerate(rows)], "span_id string, passed boolean")
+    found = {r.tool_name: tuple(r)[1:] for r in traces.judge_reliability(judged, passed).collect()}
+    chance = (4 * 4 + 2 * 2) / 36
+    assert found == {"lookup_sales_data": (7, 1, 3, 1, 1, 1, pytest.approx(4 / 6), pytest.approx((4 / 6 - chance) / (1 - chance))),
+                     "create_visualization": (1, 1, 0, 0, 0, 0, None, None), "analyzing_data": (1, 0, 1, 0, 0, 0, 1.0, None)}
+
+
+def test_trace_evaluation_logs_each_call_once(spark, scratch):
+    d = tables_dir("sf0.01")
+    judge = lambda prompt: "label: correct" if "SELECT" in prompt else "label: unclear"  # a stand-in for a model
+    log = jobs.trace_evaluation(spark, d, judge, scratch + "/log")
+    rows = log.collect()
+    assert rows and log.columns == telemetry.LOG_COLUMNS and len({r.id_tool for r in rows}) == len(rows)
+    ended = {r.agentrun_id for r in spark.read.parquet(d + "/agent_spans.parquet").where("name = 'agent_run' AND end_time IS NOT NULL").collect()}
+    assert {r.id for r in rows} <= ended and {r.label for r in rows} == {"correct", "unclear", "NOT_PARSABLE"}
+
+    def asked_again(prompt):
+        raise AssertionError("a logged call is judged again")
+
+    assert sorted(jobs.trace_evaluation(spark, d, asked_again, scratch + "/log").collect()) == sorted(rows)
+
+
+def test_summary_with_labels_and_another_cap(spark):
+    log = spark.createDataFrame([("t", 1, 3, 3, v) for v in (1.0, 1.0, 10.0)], "tool_name string, test_run long, users int, nodes int, total_energy double")
+    found = {cap: telemetry.metric_summary(log, ["total_energy"], {"total_energy": "Total"}, cap).first() for cap in (0.5, 2.0)}
+    assert found[0.5].metric == "Total" and found[0.5].std_value == 2.0 and found[2.0].std_value == pytest.approx(27 ** 0.5)
+
+
 def test_summary_export_overwrite_and_append(spark, scratch):
     d = tables_dir("sf0.01")
     once = jobs.summary_export(spark, d, scratch + "/s").count()

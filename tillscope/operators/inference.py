@@ -20,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tillscope.functions.columns import trim_ws
-from tillscope.operators.traces import NOT_PARSABLE, RAILS, rail_label, span_select, unique_spans
+from tillscope.operators.traces import RAILS, positive_rail, span_select, unique_spans, verdict
 
 Model = Callable[[str], str]
 
@@ -65,7 +65,8 @@ def generate(model: Model) -> Callable[[Column], Column]:
     def call(prompts: pd.Series) -> pd.DataFrame:
         rows = _call_all(model, [None if p is None or p is pd.NA else p for p in prompts])
         return pd.DataFrame(rows, columns=["reply", "duration_s", "error"])
-    return call
+    # A call costs time and its reply may differ, so no plan may repeat it.
+    return call.asNondeterministic()
 
 
 def batch_generate(df: DataFrame, template: str, columns: list[str], model: Model) -> DataFrame:
@@ -90,16 +91,9 @@ def judge_classify(spans: DataFrame, model: Model, template: str = JUDGE_TEMPLAT
     """Each evaluated span labelled by a judge model, parsed by the fixed rule, with its 0/1 score."""
     selected = span_select(spans).withColumn("_rails", _rails_text(F.col("tool_name")))
     judged = batch_generate(selected, template, ["tool_name", "input", "output", "_rails"], model)
-    parsed = None
-    for tool in RAILS:
-        branch = rail_label(tool, F.col("reply"))
-        parsed = (F.when(F.col("tool_name") == tool, branch) if parsed is None
-                  else parsed.when(F.col("tool_name") == tool, branch))
-    label = F.coalesce(parsed, F.lit(NOT_PARSABLE))
-    positive = F.create_map(*[x for t, (p, _) in RAILS.items() for x in (F.lit(t), F.lit(p))])
-    out = judged.withColumn("label", label)
+    out = judged.withColumn("label", verdict("tool_name", "reply"))
     return out.select("span_id", "agentrun_id", "tool_name", F.col("reply").alias("explanation"), "label",
-                      F.when(F.col("label") == positive[F.col("tool_name")], 1).otherwise(0).cast("int").alias("score"),
+                      F.when(F.col("label") == positive_rail("tool_name"), 1).otherwise(0).cast("int").alias("score"),
                       "duration_s", "error")
 
 

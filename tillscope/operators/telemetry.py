@@ -9,11 +9,14 @@ grouped aggregation covers every metric.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import LOADTEST_PATH_PATTERN, nan_to_null, scenario_nodes, scenario_users
-from tillscope.operators.traces import ROUTER, latest_evaluation, unique_spans
+from tillscope.functions.columns import LOADTEST_PATH_PATTERN, nan_to_null, safe_div, scenario_nodes, scenario_users
+from tillscope.operators.quantiles import quantiles
+from tillscope.operators.traces import ROUTER, latest_evaluation, trajectory_audit, unique_spans
 
 ENERGY_COLUMNS = ["cpu_energy", "gpu_energy", "ram_energy", "emissions_rate"]
 # Metrics of the per-scenario summary, and of the long form of the call log.
@@ -24,7 +27,7 @@ LOG_METRICS = ["execution_time", "total_energy", "cpu_energy", "gpu_energy", "ra
 # Metrics of the judge log.
 JUDGE_METRICS = ["execution_seconds", "energy_kwh"]
 ENERGY_METRICS = ["total_energy", "cpu_energy", "gpu_energy", "ram_energy"]
-# A deviation is replaced by 0.9 of the mean when the coefficient of variation is missing or above 0.9.
+# A deviation is replaced by so much of the mean when the coefficient of variation is missing or above it.
 CV_CAP = 0.9
 # Display order of tools and judge metrics.
 TOOL_ORDER = ["decide_tool", "lookup_sales_data", "analyzing_data", "create_visualization"]
@@ -121,6 +124,30 @@ def eval_log_rows(log: DataFrame, spans: DataFrame, evals: DataFrame) -> DataFra
     return labelled.select(*LOG_COLUMNS)
 
 
+def run_cost_report(calls: DataFrame, emissions: DataFrame, requests: DataFrame) -> DataFrame:
+    """What answering a question costs, by users and fan-out of the load test: duration and energy of whole runs.
+
+    Runs outside load tests form the group of NULLs. A run enters the energy figures only if all its calls have a
+    reading. routing_share is the router's part of the energy; energy_per_valid_run divides all energy by
+    the measured runs that kept the intended tool order.
+    """
+    start = F.unix_micros(F.col("started_at").cast("timestamp")) / 1e6
+    energy = _with_reading(calls, emissions).select("run_id", "test_run", "tool_name", "energy_consumed", start.alias("start"), (start + F.col("execution_time")).alias("end"))
+    runs = energy.groupBy("run_id").agg(
+        F.max("test_run").alias("test_run"), (F.max("end") - F.min("start")).alias("seconds"), (F.count("energy_consumed") == F.count("*")).alias("measured"),
+        F.sum("energy_consumed").alias("energy"), F.sum(F.when(F.col("tool_name") == ROUTER, F.col("energy_consumed"))).alias("routing"))
+    runs = (runs.join(trajectory_audit(calls).select("run_id", "valid"), "run_id")
+            .join(scenarios_of_tests(requests), "test_run", "left"))
+    of = lambda c: F.sum(F.when(F.col("measured"), F.coalesce(c, F.lit(0.0))))
+    totals = runs.groupBy("users", "nodes").agg(
+        F.count("*").alias("runs"), F.count_if("measured").alias("measured_runs"), F.avg("seconds").alias("mean_seconds"),
+        of("energy").alias("_energy"), of("routing").alias("_routing"), F.count_if(F.col("measured") & F.col("valid")).alias("_valid"))
+    slow = quantiles(runs, ["users", "nodes"], "seconds", [0.95], between=False).toDF("_users", "_nodes", "_q")
+    return totals.join(slow, F.col("users").eqNullSafe(F.col("_users")) & F.col("nodes").eqNullSafe(F.col("_nodes")), "left").select(
+        "users", "nodes", "runs", "measured_runs", "mean_seconds", F.col("_q")[0].alias("p95_seconds"), safe_div("_energy", "measured_runs").alias("mean_energy"),
+        safe_div("_routing", "_energy").alias("routing_share"), safe_div("_energy", "_valid").alias("energy_per_valid_run"))
+
+
 # --- summaries ----------------------------------------------------------------------------
 
 def long_form(df: DataFrame, ids: list[str], metrics: list[str]) -> DataFrame:
@@ -130,32 +157,36 @@ def long_form(df: DataFrame, ids: list[str], metrics: list[str]) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
-def capped_std(s: Column, mean: Column) -> tuple[Column, Column]:
-    """(cv, std): cv = s / mean (NULL when s is NULL or mean is 0); std = s, or 0.9 * mean when cv is NULL
-    or above 0.9, and never below 0."""
+def capped_std(s: Column, mean: Column, cap: float = CV_CAP) -> tuple[Column, Column]:
+    """(cv, std): cv = s / mean (NULL when s is NULL or mean is 0); std = s, or cap * mean when cv is NULL
+    or above ``cap``, and never below 0."""
     cv = F.when(s.isNotNull() & (mean != 0), s / mean)
-    std = F.when(cv.isNull() | (cv > CV_CAP), mean * CV_CAP).otherwise(s)
+    std = F.when(cv.isNull() | (cv > cap), mean * cap).otherwise(s)
     return cv, F.greatest(std, F.lit(0.0))
 
 
-def summarize(long: DataFrame, by: list[str], capped: bool) -> DataFrame:
-    """Mean and sample deviation of ``value`` per ``by`` and metric; with ``capped`` also cv and the capped std."""
+def summarize(long: DataFrame, by: list[str], capped: bool, cap: float = CV_CAP) -> DataFrame:
+    """Mean and sample deviation of ``value`` per ``by`` and metric; with ``capped`` also cv and the std capped by ``cap``."""
     agg = long.groupBy(*by, "metric").agg(F.avg("value").alias("mean_value"),
                                           F.stddev_samp("value").alias("_s"))
     # A single value has no sample deviation.
     agg = agg.withColumn("_s", nan_to_null("_s"))
     if not capped:
         return agg.withColumnRenamed("_s", "std_value")
-    cv, std = capped_std(F.col("_s"), F.col("mean_value"))
+    cv, std = capped_std(F.col("_s"), F.col("mean_value"), cap)
     return agg.select(*by, "metric", "mean_value", std.alias("std_value"), cv.alias("cv"))
 
 
-def metric_summary(log: DataFrame) -> DataFrame:
-    """Per user count, fan-out, tool and metric of calls in load tests: mean, capped std and cv."""
+def metric_summary(log: DataFrame, metrics: Sequence[str] = tuple(SUMMARY_METRICS), labels: Mapping[str, str] | None = None,
+                   cap: float = CV_CAP) -> DataFrame:
+    """Per user count, fan-out, tool and metric of calls in load tests: mean, std capped by ``cap`` and cv.
+
+    ``labels`` gives metrics the names that a report shows; others keep their column's name.
+    """
     rows = log.where(F.col("test_run").isNotNull())
-    out = summarize(long_form(rows, ["users", "nodes", "tool_name"], SUMMARY_METRICS), ["users", "nodes", "tool_name"],
-                    capped=True)
-    return out.select("tool_name", "users", "nodes", "metric", "mean_value", "std_value", "cv")
+    out = summarize(long_form(rows, ["users", "nodes", "tool_name"], list(metrics)), ["users", "nodes", "tool_name"], capped=True, cap=cap)
+    return (out.select("tool_name", "users", "nodes", "metric", "mean_value", "std_value", "cv")
+            .replace(dict(labels or {}), subset=["metric"]))
 
 
 def metrics_unpivot(log: DataFrame) -> DataFrame:

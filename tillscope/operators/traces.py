@@ -74,11 +74,11 @@ def span_select(spans: DataFrame) -> DataFrame:
 
 
 def latest_evaluation(evals: DataFrame, key: str = "span_id") -> DataFrame:
-    """Per ``key``: label and score of the latest judge row (then higher score, smaller label, explanation)."""
+    """Per ``key``: label, score and explanation of the latest judge row (then higher score, smaller label, explanation)."""
     rows = evals.where(F.col(key).isNotNull()).select(key, "timestamp", "score", "label", "explanation").distinct()
     w = Window.partitionBy(key).orderBy(F.col("timestamp").desc_nulls_last(), F.col("score").desc_nulls_last(),
                                         F.col("label").asc_nulls_last(), F.col("explanation").asc_nulls_last())
-    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(key, "label", "score")
+    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(key, "label", "score", "explanation")
 
 
 def span_annotate(spans: DataFrame, evals: DataFrame) -> DataFrame:
@@ -126,19 +126,49 @@ def rail_label(tool: str, text: Column) -> Column:
     return F.when(F.size(found) > 0, last_label).otherwise(only)
 
 
+def verdict(tool_name, reply) -> Column:
+    """The label that a judge's reply on a step of ``tool_name`` gives by the fixed rule, or NOT_PARSABLE."""
+    parsed = F.lit(None).cast("string")
+    for tool in RAILS:
+        parsed = F.when(col(tool_name) == tool, rail_label(tool, col(reply))).otherwise(parsed)
+    return F.coalesce(parsed, F.lit(NOT_PARSABLE))
+
+
+def positive_rail(tool_name) -> Column:
+    return F.create_map(*[x for t, (p, _) in RAILS.items() for x in (F.lit(t), F.lit(p))])[col(tool_name)]
+
+
+def judged_spans(spans: DataFrame, evals: DataFrame) -> DataFrame:
+    """Each evaluated span with a logged evaluation, and the verdict that the latest one's explanation gives."""
+    rows = span_select(spans).select("span_id", "agentrun_id", "tool_name").join(latest_evaluation(evals).select("span_id", "explanation"), "span_id")
+    return rows.select("span_id", "agentrun_id", "tool_name", verdict("tool_name", "explanation").alias("verdict"))
+
+
+def judge_reliability(judged: DataFrame, passed: DataFrame) -> DataFrame:
+    """Per tool, how a judge's verdicts agree with facts: counts by verdict and fact, accuracy, and kappa, the agreement beyond chance.
+
+    ``judged`` comes from ``judged_spans``; ``passed`` has the boolean ``passed`` for each ``span_id``, and other spans
+    are left out. Spans without a verdict are counted apart. Accuracy and kappa are NULL where they are undefined.
+    """
+    rows = judged.join(passed, "span_id")
+    parsed, positive = F.col("verdict") != NOT_PARSABLE, F.col("verdict") == positive_rail("tool_name")
+    counts = rows.groupBy("tool_name").agg(
+        F.count("*").alias("judged"), F.count_if(~parsed).alias("no_verdict"),
+        F.count_if(positive & F.col("passed")).alias("true_positive"), F.count_if(positive & ~F.col("passed")).alias("false_positive"),
+        F.count_if(parsed & ~positive & F.col("passed")).alias("false_negative"), F.count_if(parsed & ~positive & ~F.col("passed")).alias("true_negative"))
+    tp, fp, fn, tn = (F.col(c).cast("double") for c in ("true_positive", "false_positive", "false_negative", "true_negative"))
+    n = tp + fp + fn + tn
+    accuracy = F.try_divide(tp + tn, n)
+    # (a - e) / (1 - e), times the square of n, so that an undefined kappa is a division by exactly 0.
+    chance = (tp + fp) * (tp + fn) + (fn + tn) * (fp + tn)
+    return counts.withColumns({"accuracy": accuracy, "kappa": F.try_divide((tp + tn) * n - chance, n * n - chance)})
+
+
 def judge_label_parse(evals: DataFrame) -> DataFrame:
     """Derive each judge reply's label by the fixed rule and its 0/1 score."""
     rows = evals.distinct().select("tool_name", "span_id", "timestamp", "explanation", "label")
-    text = F.col("explanation")
-    parsed = None
-    for tool in RAILS:
-        branch = rail_label(tool, text)
-        parsed = (F.when(F.col("tool_name") == tool, branch) if parsed is None
-                  else parsed.when(F.col("tool_name") == tool, branch))
-    parsed = F.coalesce(parsed, F.lit(NOT_PARSABLE))
-    positive = F.create_map(*[x for t, (p, _) in RAILS.items() for x in (F.lit(t), F.lit(p))])
-    rows = rows.withColumn("parsed_label", parsed)
-    score = F.when(F.col("parsed_label") == positive[F.col("tool_name")], 1).otherwise(0)
+    rows = rows.withColumn("parsed_label", verdict("tool_name", "explanation"))
+    score = F.when(F.col("parsed_label") == positive_rail("tool_name"), 1).otherwise(0)
     return rows.withColumn("parsed_score", score.cast("int"))
 
 

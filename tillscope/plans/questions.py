@@ -26,7 +26,8 @@ from pyspark.sql.types import (
 
 from tillscope.operators import consensus
 from tillscope.operators.dedup import current_lines
-from tillscope.operators.traces import clean_sql, unique_spans
+from tillscope.operators.routing import code_check
+from tillscope.operators.traces import clean_sql, judge_reliability as judged_reliability, judged_spans, unique_spans
 from tillscope.session import run_folder
 from tillscope.sources.tables import read_table
 
@@ -99,6 +100,14 @@ def candidate_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candidate_statuses(spark, tables_dir).select("span_id", "agentrun_id", "status", "rows")
 
 
+def judge_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the judge's verdicts on generated SQL and chart programs agree with whether the SQL runs and the program parses."""
+    spans = read_table(spark, tables_dir, "agent_spans")
+    passed = (candidate_queries(spark, tables_dir).select("span_id", (F.col("status") == "ok").alias("passed"))
+              .union(code_check(spans).select("span_id", F.col("label") == "parsable")))
+    return judged_reliability(judged_spans(spans, read_table(spark, tables_dir, "tool_evaluations")), passed)
+
+
 def candidate_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fan-out size of the lookup call: calls, candidates, successful ones and their rate."""
     st = candidate_statuses(spark, tables_dir).where(F.col("call_id").isNotNull())

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators import routing, telemetry, traces
+from tillscope.operators import inference, routing, telemetry, traces
 from tillscope.session import run_folder
-from tillscope.sources.tables import append_new_keys, read_table
+from tillscope.sources.schemas import EVAL_LOG
+from tillscope.sources.tables import append_new_keys, read_existing, read_table
 
 # Fan-out of the question expansion: pairs taken from a grid of ten themes by ten variations.
 FANOUT = 5
@@ -124,6 +125,34 @@ def eval_log_append(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return append_new_keys(spark, rows, out_dir, ["id_tool"], time="timestamp")
 
 
+def run_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry.run_cost_report(_t(spark, tables_dir, "tool_calls"), _t(spark, tables_dir, "emissions"), _t(spark, tables_dir, "request_log"))
+
+
+def trace_evaluation(spark: SparkSession, tables_dir: str, judge: inference.Model, out_dir: str) -> DataFrame:
+    """Judge the spans of every finished run with ``judge`` (a caller-supplied model) and append their calls to the evaluation log at ``out_dir``.
+
+    A run is finished when its ``agent_run`` span has ended. A judged span belongs to the call that its attributes name,
+    else to the call at the same place within its run and tool. A call that is logged already is neither judged nor
+    logged again; of several spans of one call the last one counts. Returns the log, one row per call.
+    """
+    spans = _t(spark, tables_dir, "agent_spans")
+    finished = traces.unique_spans(spans, "agent_run").where(F.col("end_time").isNotNull()).select("agentrun_id").distinct()
+    named = traces.unique_spans(spans, *traces.SPAN_TOOL).select("span_id", "start_time", F.col("attributes").getItem("call_id").alias("named"))
+    placed = traces.ordinal_attach(spans, _t(spark, tables_dir, "tool_calls")).select("span_id", F.col("call_id").alias("placed"))
+    links = (named.join(placed, "span_id", "left").select("span_id", "start_time", F.coalesce("named", "placed").alias("id_tool"))
+             .where(F.col("id_tool").isNotNull()))
+    logged = read_existing(spark, out_dir, EVAL_LOG)
+    if logged is not None:
+        links = links.join(logged.select("id_tool"), "id_tool", "left_anti")
+    judged = inference.judge_classify(spans.join(finished, "agentrun_id", "left_semi").join(links.select("span_id"), "span_id", "left_semi"), judge)
+    verdicts = (judged.join(links, "span_id").groupBy("id_tool")
+                .agg(F.max_by(F.struct("score", "label"), F.struct("start_time", "span_id")).alias("_v")))
+    rows = _call_log(spark, tables_dir).join(verdicts, "id_tool").select(
+        *[F.col(f"_v.{c}").alias(c) if c in ("score", "label") else F.col(c) for c in telemetry.LOG_COLUMNS])
+    return append_new_keys(spark, rows, out_dir, ["id_tool"], time="timestamp")
+
+
 def metrics_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry.metrics_unpivot(_call_log(spark, tables_dir))
 
@@ -202,6 +231,25 @@ WITH ev AS (SELECT span_id, label, score FROM (SELECT DISTINCT span_id, timestam
 SELECT s.span_id, s.tool_name, ev.label, ev.score, ev.span_id IS NOT NULL AS annotated
 FROM {_SELECT} s LEFT JOIN ev USING (span_id)"""
 
+RUN_COST_REPORT_SQL = """
+WITH e AS (SELECT source_file, arg_min(energy_consumed, row_no) AS energy FROM emissions GROUP BY 1),
+c AS (SELECT t.*, e.energy FROM tool_calls t LEFT JOIN e ON e.source_file = 'emissions_' || run_id || '_' || call_id || '.csv'),
+w AS (SELECT run_id, tool_name, row_number() OVER (PARTITION BY run_id ORDER BY step_no) AS n,
+             list_position(['lookup_sales_data', 'analyzing_data', 'create_visualization'], tool_name) AS r
+      FROM tool_calls WHERE tool_name <> 'decide_tool'),
+v AS (SELECT run_id, list(r ORDER BY n) AS path FROM w GROUP BY 1),
+s AS (SELECT test_run, CAST(split_part(MIN(scenario), '_', 1) AS INTEGER) AS users, CAST(split_part(MIN(scenario), '_', 2) AS INTEGER) AS nodes
+      FROM request_log GROUP BY 1),
+r AS (SELECT run_id, MAX(test_run) AS test_run, COUNT(energy) = COUNT(*) AS measured, SUM(energy) AS energy,
+             COALESCE(SUM(energy) FILTER (WHERE tool_name = 'decide_tool'), 0) AS routing,
+             MAX(epoch_us(started_at) / 1e6 + execution_time) - MIN(epoch_us(started_at) / 1e6) AS seconds
+      FROM c GROUP BY 1)
+SELECT users, nodes, COUNT(*) AS runs, COUNT(*) FILTER (WHERE measured) AS measured_runs, AVG(seconds) AS mean_seconds,
+       quantile_disc(seconds, 0.95) AS p95_seconds, AVG(energy) FILTER (WHERE measured) AS mean_energy,
+       SUM(routing) FILTER (WHERE measured) / SUM(energy) FILTER (WHERE measured) AS routing_share,
+       SUM(energy) FILTER (WHERE measured) / NULLIF(COUNT(*) FILTER (WHERE measured AND path IN ([1], [1, 2], [1, 3], [1, 2, 3])), 0) AS energy_per_valid_run
+FROM r LEFT JOIN v USING (run_id) LEFT JOIN s USING (test_run) GROUP BY 1, 2"""
+
 ORDINAL_ATTACH_SQL = f"""
 WITH s AS (SELECT span_id, agentrun_id, tool_name,
                   row_number() OVER (PARTITION BY agentrun_id, tool_name ORDER BY start_time, span_id) AS pos,
