@@ -177,7 +177,7 @@ def test_passed_windows_leave_the_state(spark, scratch):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2
 
 
-def test_a_failing_stream_holds_up_no_other_and_is_retried(spark, scratch):
+def test_a_broken_file_holds_up_nothing_and_is_retried(spark, scratch):
     from tillscope.sources.schemas import CALL_SAMPLES, EMISSIONS, REQUEST_LOG, TOOL_CALLS
     src, folder = os.path.join(scratch, "src"), os.path.join(scratch, "run")
     t = dt.datetime(2026, 1, 1, 10)
@@ -191,12 +191,17 @@ def test_a_failing_stream_holds_up_no_other_and_is_retried(spark, scratch):
     os.remove(os.path.join(calls, f".{os.path.basename(part)}.crc"))
     with open(part, "wb") as f:
         f.write(b"a broken file, made up for the test")
-    with pytest.raises(Exception, match="(?i)parquet"):
-        jobs.stream_call_log(spark, src, folder)
+    assert jobs.stream_call_log(spark, src, folder).collect() == []
     assert spark.read.parquet(os.path.join(folder, "landed", "call_samples")).count() == 1
+    # The stream of the broken file goes on with later ones.
+    spark.createDataFrame([("c2", "r1", None, 2, "analyzing_data", t, 2.0)], TOOL_CALLS).coalesce(1).write.mode("append").parquet(calls)
+    assert [r.id_tool for r in jobs.stream_call_log(spark, src, folder).collect()] == ["c2"]
     with open(part, "wb") as f:
         f.write(good)
-    assert [r.cpu_utilization for r in jobs.stream_call_log(spark, src, folder).collect()] == [10.0]
+    assert {r.id_tool: r.cpu_utilization for r in jobs.stream_call_log(spark, src, folder).collect()} == {"c1": 10.0, "c2": None}
+    # Only the call that something arrived for was computed again.
+    updates = spark.read.parquet(os.path.join(folder, "log", "updates"))
+    assert sorted((r.batch, r.id_tool) for r in updates.collect()) == [(1, "c2"), (2, "c1")]
 
 
 def test_appends_read_only_the_days_that_they_touch(spark, scratch):

@@ -37,6 +37,16 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     return reader.parquet(path)
 
 
+def stream_files(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Paths of a table's files as a stream; the files themselves are not opened."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.load(path).select("path")
+
+
 def read_existing(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing has been written there yet; any other fault is raised."""
     try:

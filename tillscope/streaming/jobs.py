@@ -9,6 +9,7 @@ job passes ``trigger={"processingTime": ...}`` instead.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tillscope.operators import inference, ingest, telemetry, traces
 from tillscope.sources.schemas import TABLES
-from tillscope.sources.tables import DAY, append_new_keys, read_existing, read_stream, read_table
+from tillscope.sources.tables import DAY, append_new_keys, read_existing, read_stream, read_table, stream_files
 
 # Width of the live load-test windows, in ms of request end time.
 WINDOW_MS = 10_000
@@ -139,7 +140,12 @@ WINDOW_KEY, WINDOW_VALUES = ["test_run", "label", "window_start"], ["requests",
 
 
 def final_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The last written update of each window.
+    """The last written update of each window."""
+    return latest_updates(spark, out_dir, WINDOW_KEY).select(*WINDOW_KEY, *WINDOW_VALUES)
+
+
+def latest_updates(spark: SparkSession, out_dir: str, key: list[str]) -> DataFrame:
+    """The row of the last update of each ``key``, from ``out_dir``/updates/batch=<number>.
 
     They are also stored as a snapshot, so the next call reads that and the updates after it, not all updates
     ever written. A snapshot counts once a row in ``complete`` says up to which batch it reaches.
@@ -148,69 +154,120 @@ def final_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     complete = read_existing(spark, os.path.join(out_dir, "complete"), "batch long")
     upto = -1 if complete is None else complete.agg(F.max("batch")).first()[0]
     last = updates.agg(F.max("batch")).first()[0]
+    values = [c for c in updates.columns if c not in (*key, "batch")]
     target = lambda batch: os.path.join(out_dir, "snapshots", str(batch))
     if last is not None and last > upto:
         new = updates.where(F.col("batch") > upto)
         if upto >= 0:
             new = new.unionByName(spark.read.parquet(target(upto)).withColumn("batch", F.lit(upto)))
-        latest = new.groupBy(*WINDOW_KEY).agg(F.max_by(F.struct(*WINDOW_VALUES), F.col("batch")).alias("_w"))
-        latest.select(*WINDOW_KEY, "_w.*").write.mode("overwrite").parquet(target(last))
+        latest = new.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_w"))
+        latest.select(*key, "_w.*").write.mode("overwrite").parquet(target(last))
         spark.range(last, last + 1).toDF("batch").coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "complete"))
         upto = last
-    return spark.read.parquet(target(upto)).select(*WINDOW_KEY, *WINDOW_VALUES)
+    return spark.read.parquet(target(upto)) if upto >= 0 else updates.drop("batch")
 
 
-# Streams of the per-call log; the request log is a static table.
-CALL_LOG_STREAMS = ("tool_calls", "emissions", "call_samples")
+CALL_LOG_COLUMNS = ["tool_name", "id", "id_tool", "timestamp", "test_run", "users", "nodes", "execution_time", "total_energy", "cpu_energy",
+                    "gpu_energy", "ram_energy", "emissions_rate", "cpu_utilization", "gpu_utilization"]
+# Streams of the per-call log, and the call that a row of each belongs to; the request log is a static table.
+CALL_OF = {"tool_calls": F.col, "call_samples": F.col, "emissions": lambda _: F.regexp_extract("source_file", r"_([^_]+)\.csv$", 1)}
 
 
-def land_stream(spark: SparkSession, tables_dir: str, name: str, folder: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start to copy a table's arriving rows into ``folder/<name>``, one sub-folder per micro-batch.
+class Landing:
+    """Copies of a table's arriving files in ``folder``/landed/<name>, a sub-folder for each micro-batch.
 
-    A replayed batch overwrites its own sub-folder, so the landed copy never holds a batch twice.
+    A replayed batch overwrites its own sub-folder, so no row is held twice. A file that cannot be read is set
+    aside, and the stream goes on; ``retry`` reads such files again, until they have been repaired.
     """
-    target = os.path.join(folder, name)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
 
-    return _start(read_stream(spark, tables_dir, name).writeStream.foreachBatch(land),
-                  os.path.join(folder, "_checkpoints", name), trigger)
+    def __init__(self, spark: SparkSession, tables_dir: str, name: str, folder: str):
+        self.spark, self.tables_dir, self.name, self.folder = spark, tables_dir, name, folder
+        self.target, self.aside = os.path.join(folder, "landed", name), os.path.join(folder, "aside", name)
+
+    def _land(self, files: list[str], batch: str) -> bool:
+        try:
+            self.spark.read.schema(TABLES[self.name]).parquet(*files).write.mode("overwrite").parquet(os.path.join(self.target, f"batch={batch}"))
+        except Exception:  # whatever is wrong with a file, others must not wait for it
+            return False
+        return True
+
+    def _note(self, rows: list[tuple[str, bool]]) -> None:
+        self.spark.createDataFrame(rows, "path string, landed boolean").coalesce(1).write.mode("append").parquet(self.aside)
+
+    def start(self, trigger: dict | None) -> StreamingQuery:
+        def land(batch: DataFrame, batch_id: int) -> None:
+            files = [r.path for r in batch.collect()]
+            if files and not self._land(files, str(batch_id)):
+                good = [f for i, f in enumerate(files) if self._land([f], f"{batch_id}-{i}")]
+                # The folder of a failed write of all files must hold nothing.
+                self.spark.createDataFrame([], TABLES[self.name]).write.mode("overwrite").parquet(os.path.join(self.target, f"batch={batch_id}"))
+                self._note([(f, False) for f in files if f not in good])
+
+        return _start(stream_files(self.spark, self.tables_dir, self.name).writeStream.foreachBatch(land),
+                      os.path.join(self.folder, "checkpoints", self.name), trigger)
+
+    def retry(self) -> None:
+        noted = read_existing(self.spark, self.aside, "path string, landed boolean")
+        waiting = [] if noted is None else [r.path for r in noted.groupBy("path").agg(F.max("landed").alias("landed")).where("NOT landed").collect()]
+        repaired = [(f, True) for f in waiting if self._land([f], "again-" + hashlib.sha256(f.encode()).hexdigest()[:16])]
+        if repaired:
+            self._note(repaired)
+
+    def rows(self) -> DataFrame:
+        """Everything landed, with its ``batch``."""
+        schema = StructType([*TABLES[self.name].fields, StructField("batch", StringType())])
+        found = read_existing(self.spark, self.target, schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
+
+
+def refresh_call_log(spark: SparkSession, tables_dir: str, landings: list[Landing], out_dir: str) -> DataFrame:
+    """Compute the log rows of the calls that newly landed rows belong to, store them as an update, and return the whole log."""
+    done = read_existing(spark, os.path.join(out_dir, "refreshed"), "name string, batch string, refresh long")
+    number = 0 if done is None else done.agg(F.max("refresh")).first()[0] + 1
+    held = {landing.name: landing.rows() for landing in landings}
+    seen = set() if done is None else {(r.name, r.batch) for r in done.collect()}
+    new = [(name, r.batch, number) for name, rows in held.items() for r in rows.select("batch").distinct().collect() if (name, r.batch) not in seen]
+    if new or done is None:
+        keyed = {name: rows.withColumn("_call", CALL_OF[name]("call_id")) for name, rows in held.items()}
+        touched = None
+        for name, rows in keyed.items():
+            calls = rows.where(F.col("batch").isin([b for n, b, _ in new if n == name])).select("_call")
+            touched = calls if touched is None else touched.union(calls)
+        touched = touched.distinct()
+        of = {name: rows.join(touched, "_call", "left_semi").select(*TABLES[name].fieldNames()) for name, rows in keyed.items()}
+        log = telemetry.call_energy_log(of["tool_calls"].dropDuplicates(["call_id"]), of["emissions"], of["call_samples"], read_table(spark, tables_dir, "request_log"))
+        log.write.mode("overwrite").parquet(os.path.join(out_dir, "updates", f"batch={number}"))
+        spark.createDataFrame(new or [("", "", number)], "name string, batch string, refresh long").coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "refreshed"))
+    return latest_updates(spark, out_dir, ["id_tool"])
 
 
 def stream_call_log(spark: SparkSession, tables_dir: str, folder: str, trigger: dict | None = None,
                     refresh: float = 60.0) -> DataFrame:
     """Per-call energy and utilization log from streams of calls, tracker rows and samples.
 
-    The streams run side by side, each landing its rows (checkpointed, one folder per batch). The
-    log is rebuilt from everything landed every ``refresh`` seconds and when the streams have
-    ended, one row per call, so a tracker row or sample that arrives after its call still reaches
-    it. A stream whose batch fails is started again at the next refresh, while others run; if it
-    still fails at the end, its error is raised once the log of the others' rows is written.
+    The streams run side by side, each landing its rows (see ``Landing``). Every ``refresh`` seconds, and when
+    the streams have ended, the rows of those calls are computed again that something has arrived for, so a tracker row or
+    sample that arrives after its call still reaches it. A file that cannot be read holds up nothing and is tried
+    again at each call of this job. A stream that stops for another reason is started again at
+    the next refresh; if it still fails at the end, its error is raised once the log is written.
     """
-    landing, out = os.path.join(folder, "landed"), os.path.join(folder, "log")
-    start = lambda name: land_stream(spark, tables_dir, name, landing, trigger)
-    queries = {name: start(name) for name in CALL_LOG_STREAMS}
-
-    def read(name: str) -> DataFrame:
-        found = read_existing(spark, os.path.join(landing, name), TABLES[name])
-        return spark.createDataFrame([], TABLES[name]) if found is None else found.select(*TABLES[name].fieldNames())
-
+    landings = [Landing(spark, tables_dir, name, folder) for name in CALL_OF]
+    for landing in landings:
+        landing.retry()
+    queries = [landing.start(trigger) for landing in landings]
     while True:
         until = time.monotonic() + refresh
-        while any(q.isActive for q in queries.values()) and time.monotonic() < until:
+        while any(q.isActive for q in queries) and time.monotonic() < until:
             time.sleep(0.1)
-        running = any(q.isActive for q in queries.values())
-        log = telemetry.call_energy_log(read("tool_calls").dropDuplicates(["call_id"]), read("emissions"),
-                                        read("call_samples"), read_table(spark, tables_dir, "request_log"))
-        log.write.mode("overwrite").parquet(out)
+        running = any(q.isActive for q in queries)
+        log = refresh_call_log(spark, tables_dir, landings, os.path.join(folder, "log"))
         if not running:
             break
-        queries = {name: start(name) if q.exception() else q for name, q in queries.items()}
-    for q in queries.values():
+        queries = [landing.start(trigger) if q.exception() else q for landing, q in zip(landings, queries, strict=True)]
+    for q in queries:
         if q.exception():
             raise q.exception()
-    return spark.read.schema(log.schema).parquet(out)
+    return log.select(*CALL_LOG_COLUMNS)
 
 
 # Verdicts by span, kept until their calls are known.
