@@ -147,6 +147,10 @@ def consensus_merge(frames: list[DataFrame], max_distinct: int = DEFAULT_MAX_DIS
     return current, steps
 
 
+#: Candidates that are counted in one Spark job.
+TOGETHER = 16
+
+
 def wrap_candidate(sql: str) -> str:
     """Embed one candidate as a subquery, so that only a single read-only query can parse."""
     return f"SELECT * FROM (\n{sql}\n) AS candidate"
@@ -179,6 +183,31 @@ def run_candidate(spark: SparkSession, sql: str, out_dir: str | None = None) ->
     return ("ok" if n > 0 else "empty"), n, columns
 
 
+def count_candidates(spark: SparkSession, sqls: list[str]) -> list[tuple[str, int | None, list | None]]:
+    """``run_candidate`` for several candidates whose results are not kept: one Spark job counts them all.
+
+    Those that cannot be analysed fail at once. If the job fails, one of its candidates has a run-time error, and each runs on its own.
+    """
+    found: dict[str, tuple[str, int | None, list | None]] = {}
+    counts = None
+    for i, sql in enumerate(sqls):
+        try:
+            if _FORBIDDEN.search(sql):
+                raise ValueError("not a query")
+            df = spark.sql(wrap_candidate(sql))
+            found[sql] = ("empty", 0, list(df.columns))
+            one = df.selectExpr("length(to_json(struct(*))) AS _w").agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n"), F.sum("_w").alias("w"))
+            counts = one if counts is None else counts.union(one)
+        except Exception:  # a failing candidate is an expected outcome
+            found[sql] = ("error", None, None)
+    try:
+        for row in [] if counts is None else counts.collect():
+            found[sqls[row["i"]]] = ("ok" if row["n"] else "empty", int(row["n"]), found[sqls[row["i"]]][2])
+    except Exception:
+        return [found[sql] if found[sql][0] == "error" else run_candidate(spark, sql) for sql in sqls]
+    return [found[sql] for sql in sqls]
+
+
 def read_result(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A candidate result written by ``run_candidate``, under its own column names."""
     return spark.read.parquet(path).toDF(*columns)
@@ -200,7 +229,11 @@ def run_candidates(spark: SparkSession, sqls: list[str], parallelism: int = 8,
     context_log.setLevel(logging.CRITICAL)
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(lambda a: run_candidate(spark, *a), zip(unique, paths)))
+            if out_dir is None:
+                parts = [unique[i:i + TOGETHER] for i in range(0, len(unique), TOGETHER)]
+                results = [r for part in pool.map(lambda part: count_candidates(spark, part), parts) for r in part]
+            else:
+                results = list(pool.map(lambda a: run_candidate(spark, *a), zip(unique, paths)))
     finally:
         context_log.setLevel(level)
     rows = [(s, status, n, p if status != "error" else None, cols)

@@ -12,7 +12,7 @@ import ast
 import difflib
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
@@ -51,12 +51,18 @@ def _closest_udf(words: list[str]):
     return match
 
 
-def resolve(text: Column, words: list[str] | None = None, min_ratio: float = MIN_RATIO) -> Column:
-    """Struct (word, ratio, exact, matched) of the closest route for a trimmed, lower-cased text."""
-    m = _closest_udf(words or ROUTES)(text)
-    return F.struct(m.getField("word").alias("word"), m.getField("ratio").alias("ratio"),
-                    m.getField("exact").alias("exact"),
-                    (m.getField("exact") | (m.getField("ratio") >= min_ratio)).alias("matched"))
+def with_route(rows: DataFrame, text: str, words: list[str] | None = None, min_ratio: float = MIN_RATIO) -> DataFrame:
+    """``rows`` with the struct ``_m`` (word, ratio, exact, matched) of the closest route for the trimmed, lower-case ``text``.
+
+    Most replies are a route's very name. Only the distinct other ones are compared in Python.
+    """
+    words = words or ROUTES
+    other = rows.where(F.col(text).isNotNull() & ~F.col(text).isin(words)).select(F.col(text).alias("_other")).distinct()
+    compared = other.withColumn("_c", _closest_udf(words)(F.col("_other")))
+    near = F.struct(F.col("_c.word").alias("word"), F.col("_c.ratio").alias("ratio"), F.lit(False).alias("exact"), (F.col("_c.ratio") >= min_ratio).alias("matched"))
+    same = F.struct(F.col(text).alias("word"), F.lit(1.0).alias("ratio"), F.lit(True).alias("exact"), F.lit(True).alias("matched"))
+    return (rows.join(compared, F.col(text) == F.col("_other"), "left")
+            .withColumn("_m", F.when(F.col(text).isin(words), same).when(F.col("_c").isNotNull(), near)).drop("_other", "_c"))
 
 
 def _choices(spans: DataFrame) -> DataFrame:
@@ -67,7 +73,7 @@ def _choices(spans: DataFrame) -> DataFrame:
 
 def tool_choice_resolve(spans: DataFrame) -> DataFrame:
     """Each routing reply mapped to the closest valid route, or to the default when none is close."""
-    rows = _choices(spans).where(F.col("output").isNotNull()).withColumn("_m", resolve(F.col("_text")))
+    rows = with_route(_choices(spans).where(F.col("output").isNotNull()), "_text")
     resolved = F.when(F.col("_m.matched"), F.col("_m.word")).otherwise(F.lit(DEFAULT_ROUTE))
     return rows.select("span_id", "agentrun_id", F.col("output").alias("raw"), resolved.alias("resolved"),
                        F.col("_m.exact").alias("exact"))
@@ -80,7 +86,7 @@ def route_replay(spans: DataFrame) -> DataFrame:
     taken earlier in the run (the loop guard). Steps after the first end are unreachable. All
     of it is windows over one run's routing steps, a group of a few rows.
     """
-    rows = _choices(spans).withColumn("_m", resolve(F.col("_text")))
+    rows = with_route(_choices(spans), "_text")
     choice = F.when(F.col("output").isNotNull() & F.col("_m.matched"), F.col("_m.word"))
     run = Window.partitionBy("agentrun_id").orderBy("start_time", "span_id")
     steps = rows.select("agentrun_id", "span_id", "start_time", choice.alias("choice"),

@@ -287,8 +287,7 @@ def chart_fields(reply: Column, goal: Column) -> list[Column]:
 
 def chart_config_extract(spans: DataFrame) -> DataFrame:
     """Chart type, axes and title from each chart-config reply; a default line chart when a key is missing."""
-    uniq = unique_spans(spans)
-    goals = uniq.where(F.col("name") == "agent_run").groupBy("agentrun_id").agg(F.first("input").alias("_goal"))
-    rows = uniq.where(F.col("name") == "chart_config").select("span_id", "agentrun_id", "output")
+    goals = unique_spans(spans, "agent_run").groupBy("agentrun_id").agg(F.first("input").alias("_goal"))
+    rows = unique_spans(spans, "chart_config").select("span_id", "agentrun_id", "output")
     out = rows.join(goals, "agentrun_id", "left")
     return out.select("span_id", "agentrun_id", *chart_fields(F.col("output"), F.col("_goal")))

@@ -120,7 +120,8 @@ def request_log_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out_dir = out_dir or run_folder(spark, "request_log")
     clean = loadtest.request_log_ingest(_t(spark, tables_dir, "request_log"))
-    clean.write.mode("overwrite").partitionBy("test_run").parquet(out_dir)
+    # Rows of a test are brought together, and large tests cut again, so a test has few files whatever its size.
+    clean.hint("rebalance", "test_run").write.mode("overwrite").partitionBy("test_run").parquet(out_dir)
     back = spark.read.schema(clean.schema).parquet(out_dir)
     return back.select(*clean.columns)
 
