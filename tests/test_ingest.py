@@ -67,7 +67,8 @@ def test_replaying_a_batch_is_idempotent(spark, scratch):
     raw = spark.createDataFrame([_line(1, dt.datetime(2025, 1, 2), 1, "1.00")], RETAIL_SALES)
     ingest.upsert(spark, root, raw, 0)
     ingest.upsert(spark, root, raw, 0)
-    assert ingest.committed_versions(spark, root) == [0]
+    assert ingest.latest_version(spark, root) == 0
+    assert spark.read.parquet(os.path.join(root, "commits")).where("month = ''").count() == 1
     assert ingest.read_curated(spark, root).count() == 1
 
 

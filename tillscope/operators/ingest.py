@@ -64,24 +64,27 @@ def sale_month(sold_at="sold_at") -> Column:
     return F.date_format(F.col(sold_at), "yyyy-MM")
 
 
-def _manifest(spark: SparkSession, root: str) -> list[tuple[int, str, int]]:
+def _months_at(spark: SparkSession, root: str, version: int | None = None) -> tuple[int | None, dict[str, int]]:
+    """The latest committed version (up to ``version`` if given) and, for each month, the version that holds its data then; -1 for none.
+
+    Commits are reduced to a row per month before they reach the driver, however many merges there have been.
+    """
     commits = read_existing(spark, f"{root}/commits", _COMMITS)
     if commits is None:
-        return []
-    return sorted({(r.version, r.month, r.data_version) for r in commits.collect()})
+        return None, {}
+    if version is not None:
+        commits = commits.where(F.col("version") <= version)
+    months = commits.groupBy("month").agg(F.max("version").alias("version"), F.max_by("data_version", "version").alias("data_version")).collect()
+    return max((r.version for r in months), default=None), {r.month: r.data_version for r in months}
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted({v for v, _, _ in _manifest(spark, root)})
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The last committed version; None before the first merge."""
+    return _months_at(spark, root)[0]
 
 
-def _month_paths(manifest: list[tuple[int, str, int]], root: str, version: int,
-                 months: list[str] | None = None) -> list[str]:
-    latest: dict[str, int] = {}
-    for v, month, data_version in sorted(manifest):
-        if v <= version:
-            latest[month] = data_version
-    return [f"{root}/data/version={dv}/month={m}" for m, dv in sorted(latest.items())
+def _month_paths(held: dict[str, int], root: str, months: list[str] | None = None) -> list[str]:
+    return [f"{root}/data/version={dv}/month={m}" for m, dv in sorted(held.items())
             if dv >= 0 and (months is None or m in months)]
 
 
@@ -97,54 +100,49 @@ def read_curated(spark: SparkSession, root: str, version: int | None = None,
 
     None before the first merge; reading only some months reads only their folders.
     """
-    manifest = _manifest(spark, root)
-    if not manifest:
-        return None
-    v = max(m[0] for m in manifest) if version is None else version
-    return _read_months(spark, _month_paths(manifest, root, v, months))
+    found, held = _months_at(spark, root, version)
+    return None if found is None else _read_months(spark, _month_paths(held, root, months))
 
 
 def upsert(spark: SparkSession, root: str, raw: DataFrame, version: int) -> DataFrame:
     """Merge one load into the curated table as version ``version`` and return the table at it.
 
     The starting state is the latest committed version below ``version``, so replaying a
-    version after a restart starts from the same input and writes the same result. The commit
-    list is read once per merge.
+    version after a restart starts from the same input and writes the same result.
     """
-    manifest = _manifest(spark, root)
-    versions = sorted({v for v, _, _ in manifest})
-    earlier = [v for v in versions if v < version]
+    earlier, held = _months_at(spark, root, version - 1)
     valid, invalid = validate(raw)
     known_bad = read_quarantine(spark, root)
     if known_bad is not None:  # a load that runs again brings no new bad rows
         invalid = invalid.subtract(known_bad.where(F.col("version") < version).select(*invalid.columns))
     invalid.write.mode("overwrite").parquet(f"{root}/quarantine/version={version}")
     months = valid.select(sale_month().alias("m"))
-    if earlier:
-        current = _read_months(spark, _month_paths(manifest, root, earlier[-1]))
+    if earlier is not None:
+        current = _read_months(spark, _month_paths(held, root))
         moved_from = (current.select("line_id", "sold_at")
                       .join(valid.select("line_id").distinct(), "line_id", "left_semi")
                       .select(sale_month().alias("m")))
         months = months.unionByName(moved_from)
     touched = sorted(r.m for r in months.distinct().collect() if r.m is not None)
-    before = _read_months(spark, _month_paths(manifest, root, earlier[-1], touched)) if earlier else None
+    before = _read_months(spark, _month_paths(held, root, touched)) if earlier is not None else None
     merged = merge_latest(before, valid).withColumn("month", sale_month())
     folder = f"{root}/data/version={version}"
     # Small months get one file each, large ones are shared out.
     merged.hint("rebalance", F.col("month")).write.mode("overwrite").partitionBy("month").parquet(folder)
-    if version not in versions:
+    committed, at_version = _months_at(spark, root, version)
+    if committed != version:
         stored = spark.read.schema(StructType([*RETAIL_SALES.fields, StructField("month", StringType())])).parquet(folder)
         written = {r.month for r in stored.select("month").distinct().collect()}
         # One row per touched month, plus a marker so that a merge touching nothing still counts.
         rows = [(version, m, version if m in written else -1) for m in touched] + [(version, "", -1)]
         spark.createDataFrame(rows, _COMMITS).write.mode("append").parquet(f"{root}/commits")
-        manifest = manifest + rows
-    return _read_months(spark, _month_paths(manifest, root, version))
+        at_version = held | {m: data_version for _, m, data_version in rows}
+    return _read_months(spark, _month_paths(at_version, root))
 
 
 def next_version(spark: SparkSession, root: str) -> int:
-    versions = committed_versions(spark, root)
-    return versions[-1] + 1 if versions else 0
+    latest = latest_version(spark, root)
+    return 0 if latest is None else latest + 1
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
