@@ -24,6 +24,8 @@ CASES = [
     ("revenue_trend", ["month_start"]),
     ("revenue_calendar", ["grain", "period_start", "store_number"]),
     ("basket_affinity", ["sku_a", "sku_b"]),
+    ("customer_retention", ["cohort_month", "months_after"]),
+    ("revenue_restatement", ["month_start", "days_after"]),
     ("revenue_moving_average", ["day"]),
     ("store_comparison", ["store_number"]),
     ("class_performance", ["product_class_code"]),

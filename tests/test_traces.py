@@ -23,6 +23,8 @@ CASES = [
     ("run_transcripts", ["run_id"]),
     ("trajectory_audit", ["run_id"]),
     ("run_cost_report", ["users", "nodes"]),
+    ("fanout_payoff", ["tool_name", "fanout"]),
+    ("repeated_questions", ["question"]),
     ("eval_log_scan", None),
     ("judge_label_parse", None),
     ("judge_label_agreement", ["tool_name"]),

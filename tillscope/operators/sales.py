@@ -191,6 +191,52 @@ def revenue_calendar(sales: DataFrame, grains: Sequence[str] = tuple(GRAINS)) ->
                            change("prev_revenue").alias("pct_change"), change("year_ago_revenue").alias("pct_year"))
 
 
+def customer_retention(sales: DataFrame) -> DataFrame:
+    """For each month's new customers, how many buy again in every later month, and what they spend.
+
+    Only lines of known customers with a quantity above 0 count. Every cohort has a row for each month up to
+    the last one with such a line, also where nobody came back.
+    """
+    month = F.trunc(F.to_date("sold_at"), "month")
+    lines = current_lines(sales, ["customer_id", "sold_at", "sale_value", "qty"]).where("customer_id IS NOT NULL AND qty > 0")
+    bought = lines.groupBy("customer_id", month.alias("month")).agg(F.sum("sale_value").alias("revenue"))
+    # A customer has at most one row a month here.
+    bought = bought.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    after = F.months_between("month", "cohort_month").cast("int")
+    active = bought.groupBy("cohort_month", after.alias("months_after")).agg(F.count("*").alias("active"), F.sum("revenue").alias("revenue"))
+    last = active.agg(F.max(F.add_months("cohort_month", F.col("months_after"))).alias("last"))
+    cohorts = active.where("months_after = 0").select("cohort_month", F.col("active").alias("customers"), F.explode(
+        F.sequence(F.lit(0), F.months_between(last.scalar(), "cohort_month").cast("int"))).alias("months_after"))
+    return cohorts.join(active, ["cohort_month", "months_after"], "left").select(
+        "cohort_month", "months_after", "customers", F.coalesce("active", F.lit(0)).cast("long").alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("customers")).alias("retention"), F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"))
+
+
+def revenue_restatement(sales: DataFrame, days_after: Sequence[int] = (0, 7, 30, 90)) -> DataFrame:
+    """Each month's revenue as it was known so many days after the month's end, beside what is known now.
+
+    A line belongs to the month that its version of that moment says. lines_late had no version by then,
+    lines_corrected had another value. Moments after the table's last load are left out.
+    """
+    month = lambda sold: F.trunc(F.to_date(sold), "month")
+    # A line has few versions; they are compared with one another in its own row.
+    lines = (sales.select("line_id", "loaded_at", "sold_at", "sale_value").distinct().groupBy("line_id")
+             .agg(F.array_sort(F.collect_list(F.struct("loaded_at", "sold_at", "sale_value"))).alias("versions")))
+    months = F.array_distinct(F.transform("versions", lambda v: month(v["sold_at"])))
+    cases = lines.select("versions", F.explode(months).alias("month_start")).select("*", F.explode(F.array(*map(F.lit, days_after))).alias("days_after"))
+    moment = F.date_add(F.add_months("month_start", 1), F.col("days_after")).cast("timestamp_ntz")
+    then = F.try_element_at(F.filter("versions", lambda v: v["loaded_at"] < moment), F.lit(-1))
+    states = (cases.where(moment <= sales.agg(F.max("loaded_at")).scalar())
+              .select("month_start", "days_after", then.alias("then"), F.element_at("versions", -1).alias("now")))
+    was, is_ = (F.coalesce(month(F.col(f"{s}.sold_at")) == F.col("month_start"), F.lit(False)) for s in ("then", "now"))
+    value = lambda held, s: F.coalesce(F.sum(F.when(held, F.col(f"{s}.sale_value"))), F.lit(0)).cast(MONEY)
+    out = states.groupBy("month_start", "days_after").agg(
+        value(was, "then").alias("revenue_then"), value(is_, "now").alias("revenue_now"), F.count_if(is_).alias("_lines"),
+        F.count_if(is_ & F.col("then").isNull()).alias("lines_late"), F.count_if(is_ & (F.col("then.sale_value") != F.col("now.sale_value"))).alias("lines_corrected"))
+    change = F.try_divide((F.col("revenue_now") - F.col("revenue_then")).cast("double") * 100, F.col("revenue_then").cast("double"))
+    return out.where("_lines > 0").select("month_start", "days_after", "revenue_then", "revenue_now", change.alias("pct_change"), "lines_late", "lines_corrected")
+
+
 def revenue_moving_average(sales: DataFrame, days: int = 7) -> DataFrame:
     """Trailing calendar-window mean of daily revenue over the days with sales.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.columns import LOADTEST_PATH_PATTERN, nan_to_null, safe_div, scenario_nodes, scenario_users
 from tillscope.operators.quantiles import quantiles
-from tillscope.operators.traces import ROUTER, latest_evaluation, trajectory_audit, unique_spans
+from tillscope.operators.traces import NOT_PARSABLE, ROUTER, judged_spans, latest_evaluation, positive_rail, trajectory_audit, unique_spans
 
 ENERGY_COLUMNS = ["cpu_energy", "gpu_energy", "ram_energy", "emissions_rate"]
 # Metrics of the per-scenario summary, and of the long form of the call log.
@@ -148,6 +148,46 @@ def run_cost_report(calls: DataFrame, emissions: DataFrame, requests: DataFrame)
         safe_div("_routing", "_energy").alias("routing_share"), safe_div("_energy", "_valid").alias("energy_per_valid_run"))
 
 
+def fanout_payoff(spans: DataFrame, evals: DataFrame, calls: DataFrame, emissions: DataFrame) -> DataFrame:
+    """Whether more parallel candidates pay off: judged quality beside time and energy per call, by tool and fan-out.
+
+    The fan-out is an attribute of a run's root span; runs without one form the group of NULL. Calls without a reading
+    and spans without a verdict are left out of the means and shares that need them; undefined figures are NULL.
+    """
+    fanout = unique_spans(spans, "agent_run").groupBy("agentrun_id").agg(F.max(F.col("attributes").getItem("fanout").try_cast("int")).alias("fanout"))
+    of_run = lambda rows, run: rows.join(fanout.withColumnRenamed("agentrun_id", "_run"), F.col(run) == F.col("_run"), "left")
+    cost = of_run(_with_reading(calls, emissions), "run_id").groupBy("tool_name", "fanout").agg(
+        F.count("*").alias("calls"), F.avg("execution_time").alias("mean_seconds"), F.avg("energy_consumed").alias("mean_energy"))
+    quality = of_run(judged_spans(spans, evals).where(F.col("verdict") != NOT_PARSABLE), "agentrun_id").groupBy(
+        F.col("tool_name").alias("_tool"), F.col("fanout").alias("_fanout")).agg(
+        F.count("*").alias("judged"), F.count_if(F.col("verdict") == positive_rail("tool_name")).alias("positive"))
+    share = safe_div("positive", "judged")
+    return (cost.join(quality, (F.col("tool_name") == F.col("_tool")) & F.col("fanout").eqNullSafe(F.col("_fanout")), "left")
+            .withColumns({c: F.coalesce(c, F.lit(0)).cast("long") for c in ("judged", "positive")})
+            .select("tool_name", "fanout", "calls", "mean_seconds", "mean_energy", "judged", "positive", share.alias("positive_share"),
+                    F.try_divide("mean_energy", share).alias("energy_per_positive")))
+
+
+def repeated_questions(spans: DataFrame, calls: DataFrame, emissions: DataFrame) -> DataFrame:
+    """What an answer cache would save: per question, the runs that began after another run had answered it, their time and energy.
+
+    Questions are compared in lower case with white space evened out; runs without one are left out. A run that
+    has not ended answers nothing.
+    """
+    runs = unique_spans(spans, "agent_run").groupBy("agentrun_id").agg(
+        F.min(F.struct("start_time", "span_id", "end_time", "input")).alias("root")).select("agentrun_id", "root.*")
+    text = F.trim(F.regexp_replace(F.lower("input"), r"\s+", " "))
+    asked = runs.select("agentrun_id", "start_time", "end_time", text.alias("question")).where("question <> ''")
+    answered = asked.groupBy(F.col("question").alias("_question")).agg(F.count("*").alias("runs"), F.min("end_time").alias("first_end"))
+    again = asked.join(answered, F.col("question") == F.col("_question")).where(F.col("first_end") < F.col("start_time"))
+    spent = _with_reading(calls, emissions).groupBy("run_id").agg(F.sum("execution_time").alias("seconds"), F.sum("energy_consumed").alias("energy"))
+    saved = again.join(spent, F.col("agentrun_id") == F.col("run_id"), "left").groupBy("question").agg(
+        F.count("*").alias("avoidable_runs"), F.sum("seconds").alias("seconds"), F.sum("energy").alias("energy"))
+    return answered.join(saved, F.col("question") == F.col("_question"), "left").select(
+        F.col("_question").alias("question"), "runs", F.coalesce("avoidable_runs", F.lit(0)).cast("long").alias("avoidable_runs"),
+        F.coalesce("seconds", F.lit(0.0)).alias("avoidable_seconds"), F.coalesce("energy", F.lit(0.0)).alias("avoidable_energy"))
+
+
 # --- summaries ----------------------------------------------------------------------------
 
 def long_form(df: DataFrame, ids: list[str], metrics: list[str]) -> DataFrame:

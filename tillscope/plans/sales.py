@@ -58,6 +58,14 @@ def revenue_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.revenue_calendar(_sales(spark, tables_dir))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.customer_retention(_sales(spark, tables_dir))
+
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.revenue_restatement(_sales(spark, tables_dir))
+
+
 def basket_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.basket_affinity(_sales(spark, tables_dir))
 
@@ -209,6 +217,32 @@ SELECT r.grain, r.period_start, r.store_number, r.revenue, r.units, p.revenue AS
 FROM r LEFT JOIN r AS p ON p.grain = r.grain AND p.period_start = r.before AND p.store_number IS NOT DISTINCT FROM r.store_number
 LEFT JOIN r AS y ON y.grain = r.grain AND y.period_start = r.year_ago AND y.store_number IS NOT DISTINCT FROM r.store_number"""
 
+CUSTOMER_RETENTION_SQL = _CUR + """,
+b AS (SELECT customer_id, CAST(date_trunc('month', sold_at) AS DATE) AS m, SUM(sale_value) AS revenue
+      FROM cur WHERE customer_id IS NOT NULL AND qty > 0 GROUP BY 1, 2),
+f AS (SELECT customer_id, MIN(m) AS cohort_month FROM b GROUP BY 1),
+n AS (SELECT cohort_month, COUNT(*) AS customers FROM f GROUP BY 1),
+g AS (SELECT cohort_month, customers, CAST(unnest(range(0, date_diff('month', cohort_month, (SELECT MAX(m) FROM b)) + 1)) AS INTEGER) AS months_after FROM n),
+a AS (SELECT cohort_month, date_diff('month', cohort_month, m) AS months_after, COUNT(*) AS active, SUM(revenue) AS revenue FROM b JOIN f USING (customer_id) GROUP BY 1, 2)
+SELECT cohort_month, months_after, customers, COALESCE(active, 0) AS active, COALESCE(active, 0) / customers AS retention, COALESCE(revenue, 0) AS revenue
+FROM g LEFT JOIN a USING (cohort_month, months_after)"""
+
+REVENUE_RESTATEMENT_SQL = """
+WITH v AS (SELECT DISTINCT line_id, loaded_at, CAST(date_trunc('month', sold_at) AS DATE) AS m, sale_value FROM retail_sales),
+d AS (SELECT m, days_after, m + INTERVAL 1 MONTH + days_after * INTERVAL 1 DAY AS moment
+      FROM (SELECT DISTINCT m FROM v), (SELECT unnest([0, 7, 30, 90]) AS days_after)),
+k AS (SELECT * FROM d WHERE moment <= (SELECT MAX(loaded_at) FROM retail_sales)),
+now AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC) = 1),
+past AS (SELECT k.m AS month_start, k.days_after, v.* FROM k JOIN v ON v.loaded_at < k.moment
+         QUALIFY row_number() OVER (PARTITION BY k.m, k.days_after, v.line_id ORDER BY v.loaded_at DESC) = 1),
+a AS (SELECT month_start, days_after, SUM(sale_value) AS revenue_then FROM past WHERE m = month_start GROUP BY 1, 2),
+b AS (SELECT k.m AS month_start, k.days_after, SUM(now.sale_value) AS revenue_now, COUNT(*) FILTER (WHERE past.line_id IS NULL) AS lines_late,
+             COUNT(*) FILTER (WHERE past.sale_value <> now.sale_value) AS lines_corrected
+      FROM k JOIN now ON now.m = k.m LEFT JOIN past ON past.month_start = k.m AND past.days_after = k.days_after AND past.line_id = now.line_id GROUP BY 1, 2)
+SELECT month_start, days_after, COALESCE(revenue_then, 0) AS revenue_then, revenue_now,
+       CASE WHEN revenue_then <> 0 THEN 100 * CAST(revenue_now - revenue_then AS DOUBLE) / CAST(revenue_then AS DOUBLE) END AS pct_change, lines_late, lines_corrected
+FROM b LEFT JOIN a USING (month_start, days_after)"""
+
 BASKET_AFFINITY_SQL = _CUR + """,
 i AS (SELECT DISTINCT transaction_id, sku FROM cur WHERE qty > 0),
 n AS (SELECT sku, COUNT(*) AS n FROM i GROUP BY 1),

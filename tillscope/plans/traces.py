@@ -129,6 +129,14 @@ def run_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry.run_cost_report(_t(spark, tables_dir, "tool_calls"), _t(spark, tables_dir, "emissions"), _t(spark, tables_dir, "request_log"))
 
 
+def fanout_payoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry.fanout_payoff(*[_t(spark, tables_dir, n) for n in ("agent_spans", "tool_evaluations", "tool_calls", "emissions")])
+
+
+def repeated_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return telemetry.repeated_questions(*[_t(spark, tables_dir, n) for n in ("agent_spans", "tool_calls", "emissions")])
+
+
 def trace_evaluation(spark: SparkSession, tables_dir: str, judge: inference.Model, out_dir: str) -> DataFrame:
     """Judge the spans of every finished run with ``judge`` (a caller-supplied model) and append their calls to the evaluation log at ``out_dir``.
 
@@ -464,3 +472,33 @@ SELECT tool_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE label = parsed_label)
        COUNT(*) FILTER (WHERE parsed_label = 'NOT_PARSABLE') AS parsed_unparsable,
        COUNT(*) FILTER (WHERE label = parsed_label) / COUNT(*) AS agree_rate
 FROM {_PARSED} GROUP BY tool_name"""
+
+_ENERGY = "e AS (SELECT source_file, arg_min(energy_consumed, row_no) AS energy FROM emissions GROUP BY 1)"
+
+FANOUT_PAYOFF_SQL = f"""
+WITH {_ENERGY},
+f AS (SELECT agentrun_id, MAX(TRY_CAST(attributes['fanout'] AS INTEGER)) AS fanout FROM agent_spans WHERE name = 'agent_run' GROUP BY 1),
+c AS (SELECT tool_name, fanout, COUNT(*) AS calls, AVG(execution_time) AS mean_seconds, AVG(energy) AS mean_energy
+      FROM tool_calls LEFT JOIN f ON agentrun_id = run_id LEFT JOIN e ON source_file = 'emissions_' || run_id || '_' || call_id || '.csv' GROUP BY 1, 2),
+p AS (SELECT * FROM {_PARSED} WHERE span_id IS NOT NULL),
+l AS (SELECT t.span_id, t.explanation FROM (SELECT DISTINCT span_id, timestamp, score, label, explanation FROM tool_evaluations WHERE span_id IS NOT NULL) t
+      QUALIFY row_number() OVER (PARTITION BY span_id ORDER BY timestamp DESC, score DESC, label, explanation) = 1),
+j AS (SELECT DISTINCT s.span_id, s.agentrun_id, s.tool_name, p.parsed_label FROM {_SELECT} s JOIN l USING (span_id)
+      JOIN p ON p.span_id = s.span_id AND p.explanation = l.explanation AND p.tool_name = s.tool_name WHERE p.parsed_label <> 'NOT_PARSABLE'),
+q AS (SELECT tool_name, fanout, COUNT(*) AS judged, COUNT(*) FILTER (WHERE parsed_label IN ('correct', 'clear', 'runnable')) AS positive
+      FROM j LEFT JOIN f USING (agentrun_id) GROUP BY 1, 2)
+SELECT c.*, COALESCE(judged, 0) AS judged, COALESCE(positive, 0) AS positive, positive / NULLIF(judged, 0) AS positive_share,
+       mean_energy / NULLIF(positive / NULLIF(judged, 0), 0) AS energy_per_positive
+FROM c LEFT JOIN q ON q.tool_name = c.tool_name AND q.fanout IS NOT DISTINCT FROM c.fanout"""
+
+REPEATED_QUESTIONS_SQL = f"""
+WITH {_ENERGY},
+r AS (SELECT agentrun_id, start_time, end_time, trim(regexp_replace(lower(input), '\\s+', ' ', 'g')) AS question FROM agent_spans WHERE name = 'agent_run'
+      QUALIFY row_number() OVER (PARTITION BY agentrun_id ORDER BY start_time, span_id) = 1),
+a AS (SELECT *, EXISTS (SELECT 1 FROM r AS o WHERE o.question = r.question AND o.agentrun_id <> r.agentrun_id AND o.end_time < r.start_time) AS avoidable
+      FROM r WHERE question <> ''),
+c AS (SELECT run_id, SUM(execution_time) AS seconds, SUM(energy) AS energy
+      FROM tool_calls LEFT JOIN e ON source_file = 'emissions_' || run_id || '_' || call_id || '.csv' GROUP BY 1)
+SELECT question, COUNT(*) AS runs, COUNT(*) FILTER (WHERE avoidable) AS avoidable_runs,
+       COALESCE(SUM(seconds) FILTER (WHERE avoidable), 0) AS avoidable_seconds, COALESCE(SUM(energy) FILTER (WHERE avoidable), 0) AS avoidable_energy
+FROM a LEFT JOIN c ON run_id = agentrun_id GROUP BY 1"""
