@@ -32,6 +32,14 @@ def test_repetition(docs):
         assert (5, 120, 120, False) in found and (1, 60, 0, True) in found and (3, 0, 0, False) in found
 
 
+def test_a_long_copied_passage_is_enough_to_drop_a_text(spark):
+    # Made up for the test: 110 words stand twice in 2,000, far below the limit on repeated words.
+    words = [f"w{i}" for i in range(1890)]
+    texts = [" ".join(words + words[:n]) for n in (90, 110)]
+    found = repetition.repetition(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.base_failed, r.longest_repeat, r.kept) for r in found] == [(False, 90, True), (False, 110, False)]
+
+
 def test_passages(spark, docs):
     items = spark.createDataFrame([(10, " ".join(f"W{i}" for i in range(20, 31))), (11, "chien"), (12, None), (None, "cat")], "item_id long, text string")
     found = decontamination.find_passages(docs, items)

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tillscope.llm.tables import written
 
 DAMPING = 0.85
-ROUNDS = 12
+#: Ranks have settled when the rounds between two written tables change them by no more in all; trust and distrust add up to 1 each at most.
+SETTLED = 1e-4
 #: Rounds between two written tables.
-ROUNDS_AT_ONCE = 4
+ROUNDS_AT_ONCE = 6
 #: Distrust over trust from which a host is blocked.
 MAX_DISTRUST = 2.0
 
@@ -61,7 +62,7 @@ def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
 def host_ranks(hosts: DataFrame, links: DataFrame) -> DataFrame:
     """(host, trust, distrust) from ``hosts`` (host, allowed, blocked: pages by rule) and ``links`` (source, target: addresses).
 
-    Links inside a host don't count. A rank that a host without further links holds isn't handed on.
+    Rounds are repeated until the ranks have settled. Links inside a host don't count. A rank that a host without further links holds isn't handed on.
     """
     pairs = links.select(host_and_path("source")[0].alias("a"), host_and_path("target")[0].alias("b")).where("a <> b AND a <> '' AND b <> ''")
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"))
@@ -72,11 +73,15 @@ def host_ranks(hosts: DataFrame, links: DataFrame) -> DataFrame:
     total = seeds.groupBy("kind").agg(F.sum("n").alias("all"))
     seeds = written(seeds.join(total, "kind").select("kind", "host", (F.col("n") / F.col("all")).alias("rank")), "seed-hosts")
     fixed = seeds.select("kind", "host", (F.lit(1 - DAMPING) * F.col("rank")).alias("rank"))
-    ranks = seeds
-    for i in range(1, ROUNDS + 1):
-        moved = ranks.withColumnRenamed("host", "a").join(flows, ["kind", "a"]).select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        ranks = moved.union(fixed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        ranks = ranks if i % ROUNDS_AT_ONCE else written(ranks, "host-ranks")
+    ranks, change = seeds, 1.0
+    while change > SETTLED:
+        before = ranks
+        for _ in range(ROUNDS_AT_ONCE):
+            moved = ranks.withColumnRenamed("host", "a").join(flows, ["kind", "a"]).select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
+            ranks = moved.union(fixed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = written(ranks, "host-ranks")
+        moves = ranks.union(before.select("kind", "host", -F.col("rank"))).groupBy("kind", "host").agg(F.abs(F.sum("rank")).alias("move"))
+        change = moves.agg(F.coalesce(F.sum("move"), F.lit(0.0))).first()[0]
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 
