@@ -265,6 +265,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, id_column: s
                 waiting.append((*coder.encode(part), batch.column(0)[part.rows.start:part.rows.stop].to_pylist()))
                 if sum(len(w[0]) for w in waiting) >= BLOCK_IDS:
                     yield close()
+            # A worker lives on after its task, and Arrow would keep for it what its largest batches took.
+            pa.default_memory_pool().release_unused()
         if waiting:
             yield close()
 
@@ -284,6 +286,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, id_column: s
                 row = batch.slice(i, 1).to_pylist()[0]
                 ids = np.frombuffer(row.pop("ids"), np.uint32)
                 yield pa.RecordBatch.from_pylist([row | pack(ids, shared.value)], schema)
+            pa.default_memory_pool().release_unused()
 
     blocks.drop("tokens", "times").mapInArrow(packed, BLOCKS).write.parquet(f"{folder}/blocks")
 
