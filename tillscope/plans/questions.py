@@ -159,10 +159,14 @@ def consensus_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def render_context(df: DataFrame, max_rows: int = CONTEXT_ROWS, max_chars: int = CONTEXT_CHARS) -> tuple[str, int, int]:
-    """(text, total rows, rows shown): a CSV header and the first rows, cut to ``max_chars``."""
+    """(text, total rows, rows shown): a CSV header and the first rows in the order of their text, cut to ``max_chars``."""
     total = df.count()
-    head = df.limit(max_rows).select(F.to_csv(F.struct(*[F.col(f"`{c}`").cast("string") for c in df.columns]))
-                                     .alias("line")).collect()
+    cells = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    # A row of NULLs alone has no CSV text of its own.
+    empty = F.lit("," * (len(cells) - 1))
+    line = F.when(F.coalesce(*cells).isNull(), empty).otherwise(F.to_csv(F.struct(*cells)))
+    # Rows in a fixed order, so that the same result always gives the same text.
+    head = df.select(line.alias("line")).orderBy("line").limit(max_rows).collect()
     lines = [",".join(df.columns)] + [r.line for r in head]
     text, shown = lines[0], 0
     for line in lines[1:]:
