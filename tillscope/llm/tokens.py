@@ -164,6 +164,11 @@ def encoder(tokenizer_json: str) -> Encoder:
     return _encoders[key]
 
 
+def forget_encoder() -> None:
+    """Free the memory of this process's encoder."""
+    _encoders.clear()
+
+
 class Frequencies:
     """Shares of ids, as whole numbers that add up to a power of two."""
 
@@ -265,8 +270,6 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, id_column: s
                 waiting.append((*coder.encode(part), batch.column(0)[part.rows.start:part.rows.stop].to_pylist()))
                 if sum(len(w[0]) for w in waiting) >= BLOCK_IDS:
                     yield close()
-            # A worker lives on after its task, and Arrow would keep for it what its largest batches took.
-            pa.default_memory_pool().release_unused()
         if waiting:
             yield close()
 
@@ -281,6 +284,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, id_column: s
     schema = pa.schema([*places, ("n_ids", pa.int64()), ("lanes", pa.int32()), ("states", pa.binary()), ("offsets", pa.list_(pa.int64())), ("code", pa.binary()), ("ids_crc32", pa.int64())])
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoder()  # all texts are encoded by now
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
