@@ -60,8 +60,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no ten-word window of a benchmark item. Texts without words hold none; equal rows are judged alike."""
-    found = find_passages(_whole(docs).select("row", "text"), spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return _rows(found.where(F.size("passages.runs") == 0))
+    found = find_passages(_whole(docs).select("key", "text"), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    holding = written(found.where(F.size("passages.runs") > 0).select("key").distinct(), "benchmark-copies")
+    return _rows(_whole(docs).join(holding, "key", "left_anti"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
