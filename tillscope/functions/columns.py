@@ -72,10 +72,5 @@ def trim_ws(text) -> Column:
     return F.regexp_replace(col(text), EDGE_WS, "")
 
 
-def strip_all(text) -> Column:
-    """Remove all leading and trailing white space (Java's \\s)."""
-    return F.regexp_replace(col(text), r"^\s+|\s+$", "")
-
-
 def safe_div(num, den) -> Column:
     return F.try_divide(col(num), col(den))
