@@ -79,3 +79,42 @@ def test_guard_bounds_give_the_same_decisions(spark):
         "start", "too_many_distinct", "no_shared_column", "join_too_large"]
     loose = consensus.consensus_merge(frames, max_rows=1000, row_counts=counts)
     assert [s.action for s in loose[1]][-1] == "merged" and loose[0].count() == 40
+
+
+def test_candidates_that_differ_in_a_compared_value_are_one_query(spark, scratch):
+    from tillscope.operators import consensus
+    spark.createDataFrame([(1, "a", 2), (1, "b", 3), (2, "= 'a'", None)], "store int, name string, qty int").createOrReplaceTempView("made_up_lines")
+    ask = "SELECT {} FROM made_up_lines WHERE "
+    rows = ask.format("store, SUM(qty) AS units") + "store = {} GROUP BY store"
+    expected = {
+        rows.format(1): ("ok", 1), rows.format(2): ("ok", 1), rows.format(3): ("empty", 0),
+        ask.format("COUNT(*) AS n") + "store = 1": ("ok", 1), ask.format("COUNT(*) AS n") + "store = 9": ("ok", 1),  # no row to count gives a row too
+        ask.format("*") + "name = '= ''a'''": ("ok", 1), ask.format("*") + "name LIKE '= %' AND qty = 1": ("empty", 0),
+        ask.format("*") + "name = 'a'": ("ok", 1), ask.format("*") + "name = 'b'": ("ok", 1),
+        ask.format("store = 1") + "true": ("ok", 3), ask.format("store = 2") + "true": ("ok", 3),
+        ask.format("1 / (store - 1) AS x") + "store = 1": ("error", None), ask.format("1 / (store - 1) AS x") + "store = 2": ("ok", 1),
+    }
+    assert len(consensus.candidate_groups(list(expected))) == 7
+    for folder in (None, scratch):
+        got = {r.sql: (r.status, r.rows) for r in consensus.run_candidates(spark, list(expected), 2, folder).collect()}
+        assert got == expected
+
+
+def test_stored_results_merge_like_frames(spark, scratch):
+    from tillscope.operators import consensus
+    texts = ["SELECT id AS k, id * 2 AS v FROM range(1500)", "SELECT id AS k, id AS w FROM range(10) UNION ALL SELECT NULL, 7",
+             "SELECT id AS z FROM range(5)", "SELECT IF(id % 4 = 3, NULL, id % 4) AS k, id AS u FROM range(40)", "SELECT 1.50 AS w, 'a,b' AS t", "SELECT 1.0 AS w, NULL AS k, 2 AS y"]
+    status = {r.sql: r for r in consensus.run_candidates(spark, texts, 2, scratch).collect()}
+    results = spark.createDataFrame([(r.result, r.columns) for r in status.values()], "result long, columns array<string>")
+    orders = [[1, 0, 2, 3], [3, 1, 2], [1, 3, 4, 0, 5], [4, 5], [2], [1, 1]]
+    ids = [[status[texts[i]].result for i in order] for order in orders]
+    for limit in (30, 1000):
+        merged, rows = consensus.fold_results(results, spark.read.schema(consensus.ROWS).parquet(f"{scratch}/*"), spark.createDataFrame([(i,) for i in ids], "results array<long>"), max_rows=limit)
+        got = {tuple(r.results): r for r in jobs.render_contexts(merged, rows).collect()}
+        for order, key in zip(orders, ids, strict=True):
+            frame, steps = consensus.consensus_merge([spark.sql(texts[i]) for i in order], max_rows=limit)
+            r = got[tuple(key)]
+            assert r.skipped == [f"{s.index}:{s.action}" for s in steps if s.action not in ("start", "merged")]
+            assert (r.columns, r.n, r.merged) == (frame.columns, frame.count(), len(steps) - len(r.skipped))
+            lines = sorted(",".join("" if v is None else f'"{v}"' if "," in str(v) else str(v) for v in row) for row in frame.collect())
+            assert r.context.splitlines()[1:] == lines[:50] or r.context == ",".join(frame.columns) + "\n" + "\n".join(lines[:r.shown_rows])

@@ -14,9 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tillscope.functions.columns import trim_ws
+from tillscope.llm.tables import written
 from tillscope.operators import consensus, inference
 from tillscope.operators.traces import chart_fields
 from tillscope.plans import questions
@@ -31,11 +31,6 @@ CHART_TEMPLATE = ("Give a chart config for the question below as lines 'chart_ty
 FANOUT = 5
 VARIATIONS = 10
 
-CONTEXT_SCHEMA = StructType([
-    StructField("prompt_id", LongType()), StructField("ok_candidates", IntegerType()),
-    StructField("merged_rows", LongType()), StructField("context", StringType()),
-])
-
 
 def _pairs(prompts: DataFrame, fanout: int) -> DataFrame:
     usable = prompts.where(F.col("prompt").isNotNull() & (F.length(F.trim("prompt")) > 0))
@@ -58,14 +53,12 @@ def answer_questions(spark: SparkSession, prompts: DataFrame, sales: DataFrame,
     questions.register_sales_lines(spark, sales)
     names_table = F.lower(F.col("sql")).contains(questions.SALES_VIEW)
     texts = [r.sql for r in cands.where(names_table).select("sql").distinct().collect()]
-    status = consensus.run_candidates(spark, texts, questions.PARALLELISM, run_folder(spark, "answer_candidates"))
+    folder = run_folder(spark, "answer_candidates")
+    status = consensus.run_candidates(spark, texts, questions.PARALLELISM, folder)
     ok = cands.join(status.where(F.col("status") == "ok"), "sql")
 
-    rows = []
-    for prompt_id, merged, steps in questions.fold_results(spark, ok, "prompt_id", ["pair_no"]):
-        text, total, _ = questions.render_context(merged)
-        rows.append((prompt_id, len(steps), total, text))
-    contexts = spark.createDataFrame(rows, CONTEXT_SCHEMA)
+    merged = questions.merged_results(spark, written(ok, "answer-results"), "prompt_id", ["pair_no"], folder)
+    contexts = written(questions.render_contexts(*merged).select("prompt_id", F.size("results").alias("ok_candidates"), F.col("n").alias("merged_rows"), "context"), "contexts")
     asked = (cands.groupBy("prompt_id", "prompt").agg(F.count(F.lit(1)).alias("candidates"))
              .join(contexts, "prompt_id", "left")
              .withColumn("_context", F.coalesce("context", F.lit("(no result)"))))
