@@ -100,6 +100,24 @@ def test_candidates_that_differ_in_a_compared_value_are_one_query(spark, scratch
         assert got == expected
 
 
+def test_candidates_that_differ_in_their_condition_read_the_lines_once(spark, scratch):
+    from tillscope.operators import consensus
+    spark.createDataFrame([(1, "a", 2), (1, "b", 3), (2, "c", None)], "store int, name string, qty int").createOrReplaceTempView("made_up_lines")
+    by_store, total, every = "SELECT store, SUM(qty) AS units FROM made_up_lines WHERE {} GROUP BY store", "SELECT COUNT(*) AS n FROM made_up_lines WHERE {}", "SELECT * FROM made_up_lines WHERE {}"
+    expected = {
+        by_store.format("qty >= 2 AND qty < 3"): ("ok", 1), by_store.format("qty IS NULL OR name LIKE '%a%'"): ("ok", 2), by_store.format("qty > 5"): ("empty", 0),
+        total.format("name LIKE 'a%'"): ("ok", 1), total.format("qty > 5"): ("ok", 1),  # no row to count gives a row too
+        total.format("qty > 1) AND (qty < 3"): ("error", None), total.format("1 / (store - 1) > 0"): ("error", None),
+        every.format("qty > 2"): ("ok", 1), every.format("qty > 1"): ("ok", 2),
+    }
+    groups = consensus.candidate_groups(list(expected))
+    assert sorted(map(len, groups)) == [1, 1, 3, 4]
+    assert {r["result"]: r["n"] for r in consensus.analysed(spark, groups[0])[0].groupBy("result").agg({"*": "count"}).toDF("result", "n").collect()} == {0: 1, 1: 2}
+    for folder in (None, scratch):
+        got = {r.sql: (r.status, r.rows) for r in consensus.run_candidates(spark, list(expected), 2, folder).collect()}
+        assert got == expected
+
+
 def test_stored_results_merge_like_frames(spark, scratch):
     from tillscope.operators import consensus
     texts = ["SELECT id AS k, id * 2 AS v FROM range(1500)", "SELECT id AS k, id AS w FROM range(10) UNION ALL SELECT NULL, 7",
