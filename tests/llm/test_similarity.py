@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tillscope.llm import similarity
+from tillscope.llm import components, similarity
 
 
 def made_up_texts():
@@ -51,3 +51,18 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
     found = {r.id: (r.n_ngrams, r.component_id) for r in similarity.similar_documents(docs, size, percent).collect()}
     assert found == {i: (len(s), root(i)) for i, s in enumerate(sets)} and links > 50
+
+
+def test_only_ids_that_choose_texts_are_broadcast(spark, monkeypatch):
+    plans, write = [], similarity.written
+
+    def noted(rows, job):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, job)
+
+    monkeypatch.setattr(similarity, "written", noted)
+    monkeypatch.setattr(components, "written", noted)
+    docs = spark.createDataFrame(list(enumerate(made_up_texts())), "doc_id long, text string")
+    noted(similarity.similar_documents(docs), "similar")
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line]
+    assert joins and [line for line in joins if "Broadcast" in line and "LeftSemi" not in line] == []

@@ -13,17 +13,18 @@ def components(edges: DataFrame) -> DataFrame:
 
     Larger and smaller neighbours are hung in turn on the smallest one that a node knows. A node
     with very many neighbours is only a join key, never one group, and the rounds grow with the
-    logarithm of the longest path. Loops and NULLs are left out.
+    logarithm of the longest path. Loops and NULLs are left out. All joins are sort-merge joins, since
+    a table of nodes that is broadcast has to fit in the driver's memory.
     """
     edges = written(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = both.join(lowest, "a").where("b > a AND b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(lowest.where("a <> m")).distinct()
+        larger = both.join(lowest.hint("merge"), "a").where("b > a AND b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(lowest.where("a <> m")).distinct()
         larger = written(larger, "edges")
         lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(lowest, "a").where("b <> m").select("b", "m").union(lowest.select("a", "m")).distinct()
+        smaller = larger.join(lowest.hint("merge"), "a").where("b <> m").select("b", "m").union(lowest.select("a", "m")).distinct()
         edges = written(smaller.toDF("a", "b"), "edges")
         now = edges.select(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:

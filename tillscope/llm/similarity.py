@@ -6,6 +6,9 @@ least one of them; how many follows from the rows' sizes. Only rows that are equ
 First every row meets the lowest one of its block. Where that leaves rows of one block in different
 groups, their overlaps are summed up as a product of the block's rows, and pairs below the bound that
 their sizes set are dropped. Links inside a known group need no counting, so copies never make pairs.
+
+Tables of documents and groups grow with the corpus, so they meet in sort-merge joins: a broadcast one would
+have to fit in the driver's memory. Only the ids that choose texts may be broadcast while they are few, as texts are costly to shuffle.
 """
 
 from __future__ import annotations
@@ -161,7 +164,7 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: int = 80, id_c
     blocks = written(blocks.withColumns(ends).where("low <> high").select("key", "node", "low"), "equal-blocks")
 
     # Sets of the documents that meet any other; one document stands for all with an equal set.
-    meeting = blocks.select("node").distinct().join(sizes.groupBy("node").agg(F.min("id").alias("id")), "node")
+    meeting = blocks.select("node").distinct().join(sizes.groupBy("node").agg(F.min("id").alias("id")).hint("merge"), "node")
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,22 +177,22 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: int = 80, id_c
                    .dropDuplicates(["node"]), "meeting-sets")
     pairs = blocks.where("node <> low").select("node", "low").distinct()
     both = F.size(F.array_intersect("ngrams", "others"))
-    links = (pairs.join(sets, "node").join(sets.select(F.col("node").alias("low"), F.col("ngrams").alias("others")), "low")
+    links = (pairs.join(sets.hint("merge"), "node").join(sets.select(F.col("node").alias("low"), F.col("ngrams").alias("others")).hint("merge"), "low")
              .where(100 * both >= similarity * (F.size("ngrams") + F.size("others") - both)).select(F.col("node").alias("a"), F.col("low").alias("b")))
     links = written(links, "links")
     known = written(components(links), "groups")
 
-    grouped = blocks.join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    grouped = blocks.join(known.hint("merge"), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     open_ = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows"))
              .where("low <> high AND rows > 2").select("key", "low"))
-    open_ = written(grouped.join(open_, "key").select("node", "component", "low").distinct(), "open-blocks")
+    open_ = written(grouped.join(open_.hint("merge"), "key").select("node", "component", "low").distinct(), "open-blocks")
     # Blocks that share a group are looked at together, so each set is read once. Parts i and j of a large cluster meet in the task (i, j).
     near = components(open_.select(F.col("component").alias("a"), F.col("low").alias("b"))).toDF("component", "cluster")
-    members = written(open_.select("node", "component").distinct().join(near, "component"), "open-clusters")
+    members = written(open_.select("node", "component").distinct().join(near.hint("merge"), "component"), "open-clusters")
     parts = members.groupBy("cluster").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    dealt = (members.join(parts, "cluster").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component").join(sets, "node"))
+    dealt = (members.join(parts.hint("merge"), "cluster").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component").join(sets.hint("merge"), "node"))
 
     def compared(block: pd.DataFrame) -> pd.DataFrame:
         group = block["component"].to_numpy()
@@ -198,11 +201,11 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: int = 80, id_c
 
     # Links between whole groups, each of which counts as one node from here on.
     joined = written(components(dealt.groupBy("cluster", "i", "j").applyInPandas(compared, "a long, b long")), "joined-groups")
-    found = (known.join(joined.toDF("component", "joined"), "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
+    found = (known.join(joined.toDF("component", "joined").hint("merge"), "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
              .union(joined).distinct())
-    named = sizes.where("n > 0").join(found, "node", "left").select("id", "node", "n", F.coalesce("component", "node").alias("component"))
+    named = sizes.where("n > 0").join(found.hint("merge"), "node", "left").select("id", "node", "n", F.coalesce("component", "node").alias("component"))
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    return (named.join(lowest, "component").select("id", F.col("n").alias("n_ngrams"), "component_id")
+    return (named.join(lowest.hint("merge"), "component").select("id", F.col("n").alias("n_ngrams"), "component_id")
             .union(sizes.where("n = 0").select("id", "n", F.col("id").alias("component_id"))))
 
 
