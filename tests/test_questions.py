@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from tillscope.operators import consensus
 from tillscope.plans import questions as jobs
 from tillscope.sources.schemas import AGENT_SPANS, RETAIL_SALES
 
@@ -136,3 +137,19 @@ def test_stored_results_merge_like_frames(spark, scratch):
             assert (r.columns, r.n, r.merged) == (frame.columns, frame.count(), len(steps) - len(r.skipped))
             lines = sorted(",".join("" if v is None else f'"{v}"' if "," in str(v) else str(v) for v in row) for row in frame.collect())
             assert r.context.splitlines()[1:] == lines[:50] or r.context == ",".join(frame.columns) + "\n" + "\n".join(lines[:r.shown_rows])
+
+
+def test_lines_are_repeated_only_for_conditions_that_they_meet(spark):
+    spark.range(4).createOrReplaceTempView("numbered")
+    lines = consensus.lines_by_condition("numbered", {3: "id < 2", 5: "id = 1", 8: "id > 200", 9: "id > NULL"})
+    got = [tuple(r) for r in spark.sql(f"SELECT id, met_condition FROM {lines} ORDER BY ALL").collect()]
+    assert got == [(0, 3), (1, 3), (1, 5), (2, None), (3, None)]
+
+
+def test_broken_texts_that_differ_in_a_value_are_parsed_once(spark, monkeypatch):
+    # Made-up broken texts.
+    tried, analysed = [], consensus.analysed
+    monkeypatch.setattr(consensus, "analysed", lambda spark, group: tried.append(group) or analysed(spark, group))
+    texts = [f"Here is the query: SELECT id FROM numbered WHERE id = {i}" for i in range(40)]
+    assert {r.status for r in consensus.run_candidates(spark, texts).collect()} == {"error"}
+    assert len(tried) == 1
