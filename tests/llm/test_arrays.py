@@ -121,3 +121,14 @@ def test_probabilities_of_all_words_in_the_tree_add_up_to_one():
     logs = scoring.predicted(near, far, place, np.arange(len(place)) < len(of.code), given, tree)
     total = (10 ** logs[len(of.code):]).sum()
     assert total == pytest.approx(1)
+
+
+def test_equal_steps_are_predicted_once(monkeypatch):
+    part = next(texts(pa.array(["a b c d " * 50] * 20)))
+    of = scoring.word_symbols(part)
+    tree = scoring.build_tree(*np.unique(of.code, return_counts=True))
+    steps, log10 = [], scoring.Mixer.log10
+    monkeypatch.setattr(scoring.Mixer, "log10", lambda mixer, counts, *way: steps.append(len(counts[0][0])) or log10(mixer, counts, *way))
+    given = scoring.Given(*(np.zeros(0, k) for k in (np.uint64, np.int32, np.int64)))
+    logs = scoring.predicted(of.near, of.far, tree.place[tree.find(of.code)[0]], np.ones(len(of.code), bool), given, tree)
+    assert len(logs) == len(of.code) == 4020 and (logs < 0).all() and sum(steps) < 50

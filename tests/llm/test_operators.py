@@ -133,6 +133,14 @@ def test_text_scores_know_every_word_and_the_word_before(spark, monkeypatch):
     assert few[102] > few[103] + 0.5
 
 
+def test_text_scores_leave_no_shuffle_files_of_written_tables(docs, monkeypatch):
+    name, seen, written = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", {}, scoring.written
+    monkeypatch.setattr(scoring, "written", lambda rows, job: seen.setdefault(job, docs.sparkSession.conf.get(name)) and written(rows, job))
+    before = docs.sparkSession.conf.get(name)
+    scoring.score_texts(docs, "doc_id IS NOT NULL").collect()
+    assert {"token-counts", "text-scores"} <= set(seen) and set(seen.values()) == {"true"} and docs.sparkSession.conf.get(name) == before
+
+
 def test_every_declared_language_is_learned(spark):
     # Made up for the test: 230 languages of ten words each; the last one has the fewest texts.
     codes = [a + b for a in "abcdefghij" for b in "abcdefghijklmnopqrstuvw"]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm.folds import fold
-from tillscope.llm.tables import written
+from tillscope.llm.tables import shuffles_freed, written
 from tillscope.llm.words import SPACED_LOWER, Texts, mixed, texts, words
 from tillscope.sources.tables import table_path
 
@@ -37,6 +37,7 @@ BATCH = 4096
 END, ESCAPE = np.uint64(1), np.uint64(2)
 _PLACE = np.uint64((1 << 18) - 1)
 _HALF = np.uint64(32)
+_OTHER = np.uint64((1 << 31) - 1)
 _STEPS = 33
 
 
@@ -93,12 +94,25 @@ def build_tree(codes: np.ndarray, counts: np.ndarray) -> Tree:
 
 
 class Symbols(NamedTuple):
-    """Symbols of each text and an end after it. near, far: codes of the shorter and the longer context, which contains it; text: its text."""
+    """Symbols of each text and an end after it. text: its text; contexts: of one value for each symbol, those of the shorter context and of what the longer one has before it."""
 
     code: np.ndarray
-    near: np.ndarray
-    far: np.ndarray
     text: np.ndarray
+    contexts: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+    @property
+    def near(self) -> np.ndarray:
+        """Codes of the shorter contexts."""
+        return self.contexts(self.code)[0]
+
+    @property
+    def far(self) -> np.ndarray:
+        """Codes of the longer contexts."""
+        return joined(*self.contexts(self.code))
+
+
+def joined(near: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return mixed(near + (before << _HALF | before >> _HALF))
 
 
 def word_symbols(part: Texts) -> Symbols:
@@ -106,9 +120,16 @@ def word_symbols(part: Texts) -> Symbols:
     found, n = words(part, SPACED_LOWER), len(part.offsets) - 1
     code = np.full(len(found.codes) + n, END)
     code[np.arange(len(found.codes)) + found.text_of()] = found.codes
-    near = np.concatenate(([END], code[:-1]))
-    before = np.where(near == END, END, np.concatenate(([END], near[:-1])))
-    return Symbols(code, near, mixed(near + np.uint64(3) * before), np.repeat(np.arange(n), np.diff(found.first) + 1))
+    starts = found.first[:-1] + np.arange(n)
+
+    def contexts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        end = values[-1:]
+        near = np.concatenate((end, values[:-1]))
+        before = np.concatenate((end, near[:-1]))
+        before[starts] = end
+        return near, before
+
+    return Symbols(code, np.repeat(np.arange(n), np.diff(found.first) + 1), contexts)
 
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -122,38 +143,52 @@ def byte_symbols(part: Texts) -> Symbols:
     code = np.full(len(text), np.uint64(32))
     code[np.arange(len(part.data)) + np.repeat(np.arange(len(n)), n - 1)] = _LOWER[part.data]
     i = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
-    near, far = np.zeros(len(text), np.uint64), np.zeros(len(text), np.uint64)
-    for k in range(1, 6):
-        far[k:] += np.where(i[k:] >= k, code[:-k], np.uint64(0)) << np.uint64(8 * k)
-        near = far.copy() if k == 3 else near
-    return Symbols(code, mixed(near), mixed(far + np.uint64(1)), text)
+
+    def contexts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        near, before = np.zeros(len(values), np.uint64), np.zeros(len(values), np.uint64)
+        for k in range(1, 6):
+            to, at = (near, k - 1) if k < 4 else (before, k - 4)
+            to[k:] += np.where(i[k:] >= k, values[:-k] + np.uint64(1), np.uint64(0)) << np.uint64(9 * at)
+        return near, before
+
+    return Symbols(code, text, contexts)
 
 
 class _Order:
-    """Symbols sorted by context and leaf: those of a context below a node stand together at every depth."""
+    """Leaves that follow each context, sorted and once each: those of a context below a node stand together at every depth.
+
+    entry: number of each symbol's leaf; symbol: one symbol of each leaf.
+    """
 
     def __init__(self, context: np.ndarray, place: np.ndarray, weight: np.ndarray, tree: Tree) -> None:
         # 46 bits of the code tell the contexts of one task apart.
         key = (context & ~_PLACE) | place.astype(np.uint64)
-        self.by = np.argsort(key)
-        self.context, place = key[self.by] & ~_PLACE, place[self.by]
-        self.bits, self.depth, self.weight = tree.bits[place], tree.depth[place], weight[self.by].astype(np.float64)
-
-    def level(self, depth: int) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
-        """Symbols that take a step at this depth, the way of each, and how often its context took either way from the node."""
-        on = self.depth > depth
-        if not on.all():
-            self.by, self.context, self.bits, self.depth, self.weight = (x[on] for x in (self.by, self.context, self.bits, self.depth, self.weight))
-        if not len(self.by):
-            return self.by, self.by, (np.zeros(0, np.float32), np.zeros(0, np.float32))
-        new = self.context[1:] != self.context[:-1]
-        if depth:
-            new |= (self.bits[1:] ^ self.bits[:-1]) >> np.uint64(64 - depth) != 0
-        start = np.concatenate(([0], np.flatnonzero(new) + 1))
-        way = (self.bits >> np.uint64(63 - depth) & np.uint64(1)).astype(np.int8)
-        one, times = np.add.reduceat(self.weight * way, start), np.diff(np.append(start, len(way)))
-        zero = np.add.reduceat(self.weight, start) - one
-        return self.by, way, (np.repeat(zero.astype(np.float32), times), np.repeat(one.astype(np.float32), times))
+        by = np.argsort(key)
+        key = key[by]
+        new = np.concatenate(([True], key[1:] != key[:-1]))
+        start = np.flatnonzero(new)
+        self.symbol, self.entry = by[start], np.empty(len(by), np.int64)
+        self.entry[by] = np.cumsum(new) - 1
+        self.weight = np.add.reduceat(weight[by].astype(np.float64), start)
+        context, place = key[start] & ~_PLACE, place[self.symbol]
+        self.on, self.bits, self.depth = np.arange(len(start)), tree.bits[place], tree.depth[place]
+        # Steps shared with the leaf before; the mask keeps the highest bit from being rounded up.
+        differ = self.bits[1:] ^ self.bits[:-1]
+        shared = 64 - np.frexp((differ & ~(differ >> np.uint64(1))).astype(np.float64))[1]
+        self.shared = np.concatenate(([-1], np.where(context[1:] == context[:-1], shared, -1))).astype(np.int8)
+
+    def level(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Leaves below this depth with the number of each one's node in its context, and how often the context took either way from each node."""
+        below = np.flatnonzero(self.depth > depth)
+        if len(below) < len(self.on):
+            self.on, self.bits, self.depth, self.shared, self.weight = (x.take(below) for x in (self.on, self.bits, self.depth, self.shared, self.weight))
+        new = self.shared < depth
+        start = np.flatnonzero(new)
+        one = np.add.reduceat(self.weight * self.way(depth), start)
+        return np.cumsum(new) - 1, start, (np.add.reduceat(self.weight, start) - one).astype(np.float32), one.astype(np.float32)
+
+    def way(self, depth: int) -> np.ndarray:
+        return (self.bits >> np.uint64(63 - depth) & np.uint64(1)).astype(np.int64)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -181,24 +216,25 @@ class Mixer:
     def _bin(mix: np.ndarray) -> np.ndarray:
         return np.rint((np.clip(mix, -8, 8) + 8) * 2).astype(np.int64)
 
-    def learn(self, counts: list[tuple[np.ndarray, np.ndarray]], way: np.ndarray) -> None:
-        """One pass over steps that the counts hold; a step doesn't count for itself."""
-        odds, gate = self.inputs([(np.maximum(zero - (1 - way), 0), np.maximum(one - way, 0)) for zero, one in counts])
+    def learn(self, counts: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """One pass over the steps that the last counts hold, equal ones together; a step doesn't count for itself."""
+        taken = [np.flatnonzero(n) for n in counts[-1]]
+        way, weight = np.repeat((0, 1), [len(x) for x in taken]), np.concatenate([n.take(x) for n, x in zip(counts[-1], taken, strict=True)])
+        odds, gate = self.inputs([tuple(np.concatenate([np.maximum(n.take(x) - np.float32(own == side), 0) for own, x in enumerate(taken)]) for side, n in enumerate(pair)) for pair in counts])
         parts = -(-len(way) // BATCH)
-        way = way.astype(np.int64)
         for i in range(parts):  # each batch is spread over all contexts
-            own, g, w = [x[i::parts] for x in odds], gate[i::parts], way[i::parts]
+            own, g, w, times = [x[i::parts] for x in odds], gate[i::parts], way[i::parts], weight[i::parts]
             mix = self.mix(own, g)
-            error, n = w - _sigmoid(mix), np.maximum(np.bincount(g, minlength=16), 50)
+            error, n = (w - _sigmoid(mix)) * times, np.maximum(np.bincount(g, times, 16), 50)
             for k, x in enumerate(own):
                 self.weights[:, k] += RATE * np.bincount(g, error * x, 16) / n
-            self.map += np.bincount(self._bin(mix) + w * _STEPS, minlength=2 * _STEPS).reshape(2, -1)
+            self.map += np.bincount(self._bin(mix) + w * _STEPS, times, 2 * _STEPS).reshape(2, -1)
 
-    def log10(self, counts: list[tuple[np.ndarray, np.ndarray]], way: np.ndarray) -> np.ndarray:
-        """Log-probability of the way that each step took."""
+    def log10(self, counts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Log-probabilities of both ways from each node."""
         mix = self.mix(*self.inputs(counts))
         one = (_sigmoid(mix) + (self.map[1] / self.map.sum(0)).astype(np.float32).take(self._bin(mix))) / 2
-        return np.log10(np.where(way == 1, one, 1 - one))
+        return np.log(np.stack([1 - one, one])) * np.float32(1 / np.log(10))
 
 
 class Given(NamedTuple):
@@ -209,49 +245,46 @@ class Given(NamedTuple):
     n: np.ndarray
 
 
-def predicted(near: np.ndarray, far: np.ndarray, place: np.ndarray, train: np.ndarray, given: Given, tree: Tree, trained: bool = True) -> np.ndarray:
-    """Log-probability of each symbol, given all symbols of its contexts; those of ``train`` are counted, and get 0 unless ``trained``."""
+def predicted(near: np.ndarray, far: np.ndarray, place: np.ndarray, train: np.ndarray, given: Given, tree: Tree) -> np.ndarray:
+    """Log-probability of each symbol, given all symbols of its contexts; those of ``train`` are counted.
+
+    Symbols with the same contexts and leaf have the same steps, which are taken once.
+    """
+    if not len(place):
+        return np.zeros(0)
     counted = train & ~np.isin(near, given.near)
-    orders = (_Order(np.concatenate((near, given.near)), np.concatenate((place, given.place)), np.concatenate((counted, given.n)), tree), _Order(far, place, train, tree))
-    logs, first = np.zeros(len(place)), tree.first[place]
-    short = [np.zeros(len(place) + len(given.n), np.float32) for _ in range(2)]
-    for depth in range(int(tree.depth[place].max(initial=0))):
-        by, _, counts = orders[0].level(depth)
-        for to, n in zip(short, counts, strict=True):
-            to[by] = n
-        by, way, counts = orders[1].level(depth)
-        step = first.take(by) + depth
-        counts = [(tree.zero.take(step), tree.one.take(step)), (short[0].take(by), short[1].take(by)), counts]
-        mixer, known = Mixer(), np.flatnonzero(train.take(by))
-        if len(known):
-            mixer.learn([(zero.take(known), one.take(known)) for zero, one in counts], way.take(known))
-        if not trained:
-            new = np.flatnonzero(~train.take(by))
-            by, way, counts = by.take(new), way.take(new), [(zero.take(new), one.take(new)) for zero, one in counts]
-        logs[by] += mixer.log10(counts, way)
-    return logs
-
-
-def _width(kind: type) -> int:
-    """Bytes of a value in a blob. Of a 64-bit code the upper six are kept, which hold all that tells contexts apart."""
-    return 6 if kind is np.uint64 else np.dtype(kind).itemsize
+    short = _Order(np.concatenate((near, given.near)), np.concatenate((place, given.place)), np.concatenate((counted, given.n)), tree)
+    long = _Order(far, place, train, tree)
+    logs, after, first, node = np.zeros(len(long.on)), short.entry[long.symbol], tree.first[place[long.symbol]], np.zeros(len(short.on), np.int64)
+    for depth in range(int(tree.depth[place].max())):
+        node_of, _, *seen = short.level(depth)
+        node[short.on] = node_of
+        node_of, start, *own = long.level(depth)
+        some = long.on.take(start)
+        step, before = first.take(some) + depth, node.take(after.take(some))
+        counts = [(tree.zero.take(step), tree.one.take(step)), (seen[0].take(before), seen[1].take(before)), tuple(own)]
+        mixer = Mixer()
+        mixer.learn(counts)
+        logs[long.on] += mixer.log10(counts).ravel().take(node_of + long.way(depth) * len(start))
+    return logs[long.entry]
 
 
 def _blob(*columns: np.ndarray) -> bytes:
     """Columns by byte of their values, the lowest first: upper bytes are much alike and take little room once compressed."""
-    return b"".join(c.view(np.uint8).reshape(len(c), c.itemsize)[:, -_width(c.dtype.type):].T.tobytes() for c in columns)
+    return b"".join(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns)
 
 
 def _columns(blobs: list[bytes], *kinds: type) -> list[np.ndarray]:
     """The columns of all blobs, one after another."""
-    sizes = [len(b) // sum(map(_width, kinds)) for b in blobs]
-    found = [np.zeros((sum(sizes), np.dtype(k).itemsize), np.uint8) for k in kinds]
+    widths = [np.dtype(k).itemsize for k in kinds]
+    sizes = [len(b) // sum(widths) for b in blobs]
+    found = [np.zeros((sum(sizes), w), np.uint8) for w in widths]
     to = 0
     for blob, n in zip(blobs, sizes, strict=True):
         at = 0
-        for k, column in zip(kinds, found, strict=True):
-            column[to:to + n, -_width(k):] = np.frombuffer(blob, np.uint8, n * _width(k), at).reshape(-1, n).T if n else 0
-            at += n * _width(k)
+        for w, column in zip(widths, found, strict=True):
+            column[to:to + n] = np.frombuffer(blob, np.uint8, n * w, at).reshape(w, n).T
+            at += n * w
         to += n
     return [c.reshape(-1).view(k) for c, k in zip(found, kinds, strict=True)]
 
@@ -276,26 +309,31 @@ def model_logs(rows: DataFrame, symbols: Callable[[Texts], Symbols], tree: Tree,
     def task_keys(near: np.ndarray, share: np.ndarray) -> np.ndarray:
         return mixed(near + share * np.uint64(0x9E3779B97F4A7C15))
 
-    def places(codes: np.ndarray) -> np.ndarray:
-        at, inside = shared.value.find(codes)
+    def places(at: np.ndarray, inside: np.ndarray) -> np.ndarray:
         return shared.value.place[np.where(inside, at, np.searchsorted(shared.value.codes, ESCAPE))].astype(np.int32)
 
+    def short_names(codes: np.ndarray, at: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        """Small numbers for what the tree knows, which take little room, and 31 bits of any other code: enough to tell the contexts of one task apart."""
+        return np.where(inside, shared.value.place[at].astype(np.uint64), codes & _OTHER | _OTHER + np.uint64(1))
+
     def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             train = batch.column(2).fill_null(False).to_numpy(zero_copy_only=False)
             for part in texts(batch.column(1), SLICE):
                 of, size = symbols(part), len(part.offsets) - 1
-                at, many = is_large(of.near)
+                found, inside = shared.value.find(of.code)
+                near, before = of.contexts(short_names(of.code, found, inside))
+                context = of.near
+                at, many = is_large(context)
                 share = np.zeros(len(at), np.uint64)
-                share[many] = of.far[many] % shares[at[many]]
-                key = task_keys(of.near, share)
-                by = np.argsort(key)
-                task = (key[by] >> _HALF) * tasks >> _HALF
+                share[many] = mixed(before[many]) % shares[at[many]]
+                task = (task_keys(context, share) >> _HALF) * tasks >> _HALF
+                by = np.argsort(task << _HALF | near)
+                task = task[by]
                 cut = np.concatenate(([0], np.flatnonzero(np.diff(task)) + 1, [len(task)]))
-                columns = [x[by] for x in (of.near, of.far, places(of.code), (of.text * 2 + train[part.rows][of.text]).astype(np.int32))]
+                columns = [x[by] for x in (near.astype(np.uint32), before.astype(np.uint32), places(found, inside), (of.text * 2 + train[part.rows][of.text]).astype(np.int32))]
                 start = batch.column(3)[part.rows.start].as_py()
                 blobs = [_blob(*(c[a:b] for c in columns)) for a, b in zip(cut[:-1], cut[1:], strict=True)]
-                found, inside = shared.value.find(of.code)
                 count = np.where(inside & (of.code != ESCAPE), shared.value.count[found], 0)
                 rest = np.flatnonzero(~inside)
                 ends = np.concatenate(([0], np.cumsum(np.bincount(of.text[rest], minlength=size)))).astype(np.int32)
@@ -312,7 +350,7 @@ def model_logs(rows: DataFrame, symbols: Callable[[Texts], Symbols], tree: Tree,
             for part in texts(batch.column(0), SLICE):
                 of = symbols(part)
                 at, many = is_large(of.near)
-                pair, n = np.unique((at[many] << 18) + places(of.code[many]), return_counts=True)
+                pair, n = np.unique((at[many] << 18) + places(*shared.value.find(of.code[many])), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pair >> 18), pa.array(pair & int(_PLACE)), pa.array(n)], ["context", "place", "n"])
 
     def copied(found: pa.Table) -> pa.Table:
@@ -320,22 +358,23 @@ def model_logs(rows: DataFrame, symbols: Callable[[Texts], Symbols], tree: Tree,
         context = found["context"][0].as_py()
         share = np.arange(int(shares[context]), dtype=np.uint64)
         to = np.unique((task_keys(np.full(len(share), large[context]), share) >> _HALF) * tasks >> _HALF)
-        blob = _blob(np.full(len(found), large[context]), found["n"].to_numpy(), found["place"].to_numpy().astype(np.int32))
+        name = short_names(large[[context]], *shared.value.find(large[[context]])).astype(np.uint32)
+        blob = _blob(np.repeat(name, len(found)), found["n"].to_numpy(), found["place"].to_numpy().astype(np.int32))
         return pa.table({"task": pa.array(to.astype(np.int64)), "start": pa.array(np.full(len(to), -1)), "data": pa.array([blob] * len(to), pa.binary())})
 
     def scored(found: pa.Table) -> pa.Table:
         start, blobs = found["start"].to_numpy(), found["data"].to_pylist()
-        given = Given(*(_columns([b for s, b in zip(start, blobs, strict=True) if s < 0], np.uint64, np.int64, np.int32)[i] for i in (0, 2, 1)))
+        given = Given(*(_columns([b for s, b in zip(start, blobs, strict=True) if s < 0], np.uint32, np.int64, np.int32)[i] for i in (0, 2, 1)))
         own = [i for i, s in enumerate(start) if s >= 0]
-        kinds = (np.uint64, np.uint64, np.int32, np.int32)
-        near, far, place, text = _columns([blobs[i] for i in own], *kinds)
-        size = sum(map(_width, kinds))
-        logs, at, out = predicted(near, far, place, (text & 1).astype(bool), given, shared.value, trained), 0, []
+        near, before, place, text = _columns([blobs[i] for i in own], np.uint32, np.uint32, np.int32, np.int32)
+        near, given = mixed(near.astype(np.uint64)), given._replace(near=mixed(given.near.astype(np.uint64)))
+        logs, at, out = predicted(near, joined(near, before.astype(np.uint64)), place, (text & 1).astype(bool), given, shared.value), 0, []
         for i in own:
-            to = at + len(blobs[i]) // size
+            to = at + len(blobs[i]) // 16
             chosen = slice(at, to) if trained else at + np.flatnonzero(text[at:to] & 1 == 0)
-            which, back = np.unique(text[chosen] >> 1, return_inverse=True)
-            out.append(_blob(which, np.bincount(back, logs[chosen], len(which)).astype(np.float32)))
+            of = text[chosen] >> 1
+            which = np.flatnonzero(np.bincount(of))
+            out.append(_blob(which.astype(np.int32), np.bincount(of, logs[chosen])[which].astype(np.float32)))
             at = to
         found = found.take(pa.array(own, pa.int64()))
         return found.set_column(2, found.schema.field(2), pa.array(out, pa.binary()))
@@ -383,15 +422,19 @@ def score_texts(docs: DataFrame, train: str, id_column: str = "doc_id", text_col
             train = batch.column(1).to_numpy(zero_copy_only=False)
             for part in texts(batch.column(0), SLICE):
                 found, size = words(part, SPACED_LOWER), len(part.offsets) - 1
-                code, first, back, n = np.unique(found.codes, return_index=True, return_inverse=True, return_counts=True)
-                known = np.bincount(back, train[part.rows][found.text_of()], len(code)).astype(np.int64)
+                by = np.argsort(found.codes)
+                code = found.codes[by]
+                start = np.flatnonzero(np.concatenate((code[:1] == code[:1], code[1:] != code[:-1])))
+                code, first, n = code[start], by[start], np.diff(start, append=len(code))
+                known = np.add.reduceat(train[part.rows][found.text_of()[by]].astype(np.int64), start) if len(start) else n
                 data = part.data.tobytes()
                 word = [data[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(np.append(code, END).view(np.int64)), pa.array(np.append(known, int(train[part.rows].sum()))), pa.array(np.append(n, size)),
                                                   pa.array([*word, b""], pa.binary())], ["code", "n", "times", "word"])
 
-    counts = written(rows.select("text", "train").mapInArrow(counted, "code long, n long, times long, word binary").groupBy("code")
-                     .agg(F.sum("n").alias("n"), F.sum("times").alias("times"), F.first("word").alias("word")), "token-counts")
+    with shuffles_freed(docs.sparkSession):
+        counts = written(rows.select("text", "train").mapInArrow(counted, "code long, n long, times long, word binary").groupBy("code")
+                         .agg(F.sum("n").alias("n"), F.sum("times").alias("times"), F.first("word").alias("word")), "token-counts")
     sums = counts.select(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("n", "times")), F.expr("count_if(n > 0)"), F.expr("count_if(n = 1)"), F.coalesce(F.sum(F.length("word") + 1), F.lit(0)), F.expr("count_if(n = 0)")).first()
     total, times, different, once, n_bytes, n_new = sums
     top = counts.where(f"n > 1 OR code = {END} AND n > 0").orderBy(F.desc("n"), "code").select("code", "n").limit(TREE_WORDS).toPandas()
@@ -401,13 +444,16 @@ def score_texts(docs: DataFrame, train: str, id_column: str = "doc_id", text_col
     codes, n = np.append(codes, ESCAPE), np.append(n, rest + new)
     tree = build_tree(*((codes, n) if END in codes else (np.append(codes, END), np.append(n, 0))))
     common = {r["code"] % (1 << 64): r["times"] for r in counts.where(F.col("times") > TOGETHER).select("code", "times").collect()}
-    done = written(model_logs(rows, word_symbols, tree, times, common), "text-scores").withColumn("row", F.monotonically_increasing_id())
+    with shuffles_freed(docs.sparkSession):
+        done = written(model_logs(rows, word_symbols, tree, times, common), "text-scores").withColumn("row", F.monotonically_increasing_id())
 
     escaped = F.log10(F.when(F.col("n") > 0, F.col("n")).otherwise(new) / F.lit(float(rest + new)))
     known = counts.select("code", "n", escaped.alias("escaped"))
     if n_new:
         spelled = counts.where("word <> X''").select(F.col("code").alias("id"), F.col("word").cast("string").alias("text"), (F.col("n") > 0).alias("train"))
-        logs = model_logs(spelled, byte_symbols, _byte_tree(spelled.where("train").select("text")), n_bytes, {}, trained=False).where("score < 0").select(F.col("id").alias("code"), F.col("score").alias("bytes"))
+        tree = _byte_tree(spelled.where("train").select("text"))
+        with shuffles_freed(docs.sparkSession):
+            logs = written(model_logs(spelled, byte_symbols, tree, n_bytes, {}, trained=False).where("score < 0").select(F.col("id").alias("code"), F.col("score").alias("bytes")), "new-words")
         known = known.join(logs, "code", "left").select("code", "n", (F.col("escaped") + F.when(F.col("n") > 0, 0.0).otherwise(F.coalesce("bytes", F.lit(0.0)))).alias("escaped"))
     # Words outside the tree get their counts and probabilities by a join, once for each text that has them.
     others = done.select("row", F.explode("others").alias("code")).groupBy("row", "code").agg(F.count("*").alias("times"))
