@@ -178,7 +178,7 @@ class _Order:
         self.shared = np.concatenate(([-1], np.where(context[1:] == context[:-1], shared, -1))).astype(np.int8)
 
     def level(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Leaves below this depth with the number of each one's node in its context, and how often the context took either way from each node."""
+        """For the leaves below this depth, the number of each one's node in its context; for each node, its first leaf and how often the context took either way."""
         below = np.flatnonzero(self.depth > depth)
         if len(below) < len(self.on):
             self.on, self.bits, self.depth, self.shared, self.weight = (x.take(below) for x in (self.on, self.bits, self.depth, self.shared, self.weight))
